@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpareto.plans import product_abc as pabc
 from stockpareto.plans.warehouse import Warehouse
@@ -27,3 +28,435 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pareto classes of each company's products per year, by sales and by profit."""
     return pabc.product_abc(warehouse(spark, data_dir))
+
+
+def _groups(spark: SparkSession, data_dir: str):
+    from stockpareto.plans.analysis_abc import GroupAnalysis
+    return GroupAnalysis(warehouse(spark, data_dir))
+
+
+def analysis_abc(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per company, group and year: sales, monthly flow and stock, inventory KPIs and classes."""
+    return _groups(spark, data_dir).analysis_abc(as_of)
+
+
+def _as_ts(value) -> dt.datetime:
+    from stockpareto.functions.expressions import as_timestamp
+    return as_timestamp(value)
+
+
+def _warehouse_as_extracted(spark: SparkSession, data_dir: str, cutoff: dt.datetime) -> Warehouse:
+    """The warehouse as a load at ``cutoff`` saw it: later extraction batches are unseen."""
+    from stockpareto.operators.versions import versions_up_to
+    src = SourceTables(spark, data_dir)
+    seen = src.override(**{t: versions_up_to(getattr(src, t), cutoff)
+                           for t in ("producto", "movimiento", "movimientodetalle")})
+    return Warehouse(seen)
+
+
+# -- product classes ------------------------------------------------------------
+
+def product_abc_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product classes per year ranked over all companies together (scope 'TODO')."""
+    return pabc.product_abc_pooled(warehouse(spark, data_dir))
+
+
+def product_abc_sales_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product classes where amounts count only uncanceled sales, like the totals."""
+    return pabc.product_abc(warehouse(spark, data_dir), sales_only=True)
+
+
+def product_abc_rank_each_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product classes with profit shares accumulated in profit order."""
+    return pabc.product_abc_rank_each_measure(warehouse(spark, data_dir))
+
+
+def product_abc_incremental(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                            prev_as_of=DEFAULT_PREV_AS_OF) -> DataFrame:
+    """Product result rows a nightly run writes when results from ``prev_as_of`` are stored."""
+    as_of, prev_as_of = _as_ts(as_of), _as_ts(prev_as_of)
+    stored = pabc.stamped(pabc.product_abc(_warehouse_as_extracted(spark, data_dir, prev_as_of)), prev_as_of)
+    fresh = pabc.product_abc(warehouse(spark, data_dir))
+    return pabc.rows_to_write_products(fresh, stored, as_of, ["enterprise", "product_id", "year"])
+
+
+def abc_class_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of each product's sales and profit class."""
+    return pabc.class_migration(pabc.product_abc(warehouse(spark, data_dir)))
+
+
+def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncanceled sales and profit per company and pooled per year (the Pareto denominators)."""
+    return pabc.yearly_totals(warehouse(spark, data_dir))
+
+
+def product_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount, profit and quantity of every product in every active year since its creation."""
+    return pabc.product_year_sales(warehouse(spark, data_dir)).select(
+        "enterprise", "product_id", F.col("year").cast("int"), "amount", "profit", "quantity")
+
+
+def activity_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years with document headers and with document lines, per company and pooled."""
+    from stockpareto.plans.facts import with_pooled_scope
+    wh = warehouse(spark, data_dir)
+    line_years = wh.lines_current.select("enterprise", F.year("fecha").alias("year")).distinct()
+    h = with_pooled_scope(wh.header_years).withColumn("basis", F.lit("headers"))
+    ln = with_pooled_scope(line_years).withColumn("basis", F.lit("lines"))
+    return h.unionByName(ln).select("scope", "basis", F.col("year").cast("int"))
+
+
+# -- group analysis -------------------------------------------------------------
+
+def analysis_abc_pooled(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Group analysis ranked over all companies together (scope 'TODO')."""
+    return _groups(spark, data_dir).analysis_abc(_as_ts(as_of), pooled=True)
+
+
+def analysis_abc_sales_only(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Group analysis whose monthly sales count only uncanceled sales."""
+    return _groups(spark, data_dir).analysis_abc(_as_ts(as_of), sales_only=True)
+
+
+def analysis_abc_elapsed_closings(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Group analysis whose current-year average inventory uses only elapsed months."""
+    return _groups(spark, data_dir).analysis_abc(_as_ts(as_of), elapsed_closings=True)
+
+
+def analysis_abc_incremental(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                             prev_as_of=DEFAULT_PREV_AS_OF) -> DataFrame:
+    """Group result rows a nightly run writes when results from ``prev_as_of`` are stored."""
+    from stockpareto.plans.analysis_abc import GroupAnalysis, rows_to_write_groups
+    as_of, prev_as_of = _as_ts(as_of), _as_ts(prev_as_of)
+    stored = GroupAnalysis(_warehouse_as_extracted(spark, data_dir, prev_as_of)).analysis_abc(prev_as_of)
+    stored = stored.withColumn("last_update", F.lit(prev_as_of).cast("timestamp_ntz"))
+    fresh = _groups(spark, data_dir).analysis_abc(as_of)
+    return rows_to_write_groups(fresh, stored, as_of)
+
+
+def complete_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups with catalog, family and subfamily, and the first year any member existed."""
+    return _groups(spark, data_dir).complete_groups().select(
+        "enterprise", "catalog", "family_id", "subfamily_id",
+        F.col("first_year").cast("int"), F.col("n_products").cast("bigint"))
+
+
+def group_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncanceled sales, profit and units per group and year."""
+    return _groups(spark, data_dir).group_year_sales().drop("units_sold_exact")
+
+
+def group_monthly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and amount moved per group and month over documents applied to stock."""
+    return _groups(spark, data_dir).group_monthly_flow()
+
+
+def group_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end stock in units and value per group, over all history."""
+    return _groups(spark, data_dir).group_stock_ledger()
+
+
+def group_inventory_kpis(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Year-end stock, monthly averages, days of inventory and monthly ROI per group-year."""
+    return _groups(spark, data_dir).group_values(_as_ts(as_of)).select(
+        "enterprise", "catalog", "family_id", "subfamily_id", "year", "inventory_close_u",
+        "inventory_close_p", "actual_inventory", "sold_average_month", "profit_average_month",
+        "average_selling_cost", "inventory_average_u", "inventory_average_p", "inventory_days",
+        "monthly_roi")
+
+
+def group_profit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit margin of uncanceled sales per group and year, in percent."""
+    from stockpareto.plans.analysis_abc import profit_margin
+    return profit_margin(_groups(spark, data_dir).group_year_sales())
+
+
+def _stored_group_results(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> DataFrame:
+    """Company and pooled group results stacked with a scope column."""
+    ga = _groups(spark, data_dir)
+    company = ga.analysis_abc(as_of)
+    pooled = ga.analysis_abc(as_of, pooled=True)
+    return company.withColumn("scope", F.col("enterprise")).unionByName(pooled)
+
+
+def group_performance_bands(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Traffic-light bands of each group result's profit figures."""
+    from stockpareto.plans.analysis_abc import performance_bands
+    return performance_bands(_stored_group_results(spark, data_dir, _as_ts(as_of)))
+
+
+def catalog_year_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Sales, profit, units and year-end stock per catalog and year, with yearly totals."""
+    from stockpareto.plans.analysis_abc import catalog_year_rollup as rollup
+    ga = _groups(spark, data_dir)
+    company = ga.analysis_abc(_as_ts(as_of))
+    rows = company.withColumn("scope", F.col("enterprise")).unionByName(
+        company.withColumn("scope", F.lit("TODO")))
+    return rollup(rows)
+
+
+# -- warehouse tables -----------------------------------------------------------
+
+def dimension_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse family, subfamily and brand rows after a full sync."""
+    return warehouse(spark, data_dir).dimensions
+
+
+def product_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse product table after a full load (products merged by code)."""
+    return warehouse(spark, data_dir).product
+
+
+def product_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products rejected by a full load because their family or subfamily is unknown."""
+    return warehouse(spark, data_dir).product_quarantine
+
+
+def movement_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse document-header table after a full load."""
+    return warehouse(spark, data_dir).movements
+
+
+def movement_detail_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse document-line table after a full load."""
+    return warehouse(spark, data_dir).lines
+
+
+def payment_method_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment-form label of each current document header."""
+    from stockpareto.functions.expressions import payment_method_label
+    return warehouse(spark, data_dir).movimiento_current.select(
+        "enterprise", F.col("poliza_ptr_id").alias("id_admin"),
+        payment_method_label(F.col("metodo_pago")).alias("payment_method"))
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source rows that would break warehouse keys, required values or foreign keys."""
+    from stockpareto.plans.sync import constraint_violations as violations
+    return violations(warehouse(spark, data_dir))
+
+
+# -- catalogs ---------------------------------------------------------------------
+
+def catalog_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog names of the uploaded mapping, one per case/accent class."""
+    from stockpareto.plans import catalog as cat
+    return cat.catalog_names(SourceTables(spark, data_dir).catalog_codes)
+
+
+def catalog_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product codes listed under each catalog of the uploaded mapping."""
+    from stockpareto.plans import catalog as cat
+    return cat.catalog_code_lists(SourceTables(spark, data_dir).catalog_codes)
+
+
+def product_catalog_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog of each warehouse product after applying the uploaded mapping."""
+    return _groups(spark, data_dir).product_links
+
+
+def catalog_upload(spark: SparkSession, data_dir: str, upload_path: str | None = None,
+                   store_root: str | None = None) -> DataFrame:
+    """Validate and clean an uploaded mapping file, replace the stored mapping, return it.
+
+    The upload defaults to the folder's ``catalog_codes`` table; CSV, JSON and
+    Parquet files are accepted.  A bad file raises ``CatalogFileError`` and the
+    stored mapping is left as it was.
+    """
+    from stockpareto.sources.catalog_file import store_mapping, read_upload
+    from stockpareto.sources.erp import table_path
+    upload = read_upload(spark, upload_path or table_path(data_dir, "catalog_codes"))
+    return store_mapping(spark, upload, store_root)
+
+
+# -- reports ------------------------------------------------------------------------
+
+DEFAULT_REPORT_START = "2024-01-01"
+DEFAULT_REPORT_END = "2024-06-30"
+
+
+def _product_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    from stockpareto.plans.reports import stacked_product_results
+    wh = warehouse(spark, data_dir)
+    return stacked_product_results(pabc.product_abc(wh), pabc.product_abc_pooled(wh))
+
+
+def min_movement_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest document header date over all companies."""
+    from stockpareto.plans import reports
+    return reports.min_movement_date(warehouse(spark, data_dir))
+
+
+def validate_report_range(spark: SparkSession, data_dir: str, start: str = DEFAULT_REPORT_START) -> DataFrame:
+    """Whether a report start date is present and not before the first document date."""
+    from stockpareto.plans import reports
+    return reports.validate_report_range(warehouse(spark, data_dir), start)
+
+
+def group_range_totals(spark: SparkSession, data_dir: str, start: str = DEFAULT_REPORT_START,
+                       end: str = DEFAULT_REPORT_END) -> DataFrame:
+    """Uncanceled sales, profit and units per group between two dates."""
+    from stockpareto.functions.expressions import as_date
+    from stockpareto.plans import reports
+    ga = _groups(spark, data_dir)
+    return reports.group_range_totals(ga.members, ga.complete_groups(), ga.wh, as_date(start), as_date(end))
+
+
+def product_abc_report(spark: SparkSession, data_dir: str, start: str = DEFAULT_REPORT_START,
+                       end: str | None = DEFAULT_REPORT_END, company: str | None = "", family: str = "",
+                       subfamily: str = "", brand: str = "", catalog: str = "", page=1, per_page: int = 10,
+                       grain: str = "group") -> DataFrame:
+    """Filtered, paged product report with the group's range totals and yearly statistics."""
+    from stockpareto.plans import reports
+    ga = _groups(spark, data_dir)
+    wh = ga.wh
+    results = reports.stacked_product_results(pabc.product_abc(wh), pabc.product_abc_pooled(wh))
+    return reports.product_abc_report(wh, results, ga.product_links, ga.members, ga.complete_groups(),
+                                      start, end, company, family, subfamily, brand, catalog,
+                                      page, per_page, grain)
+
+
+def product_abc_report_product_grain(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """The product report with each product's own range totals instead of its group's."""
+    return product_abc_report(spark, data_dir, grain="product", **params)
+
+
+def analysis_abc_report(spark: SparkSession, data_dir: str, company: str | None = "", year=None,
+                        family: str = "", subfamily: str = "", top_product: str = "", page=1,
+                        per_page: int = 10, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Filtered, paged group report over stored group results."""
+    from stockpareto.plans import reports
+    results = _stored_group_results(spark, data_dir, _as_ts(as_of))
+    return reports.analysis_abc_report(warehouse(spark, data_dir), results, company, year, family,
+                                       subfamily, top_product, page, per_page)
+
+
+def product_catalog_report(spark: SparkSession, data_dir: str, company: str | None = "", family: str = "",
+                           subfamily: str = "", brand: str = "", catalog: str = "", description: str = "",
+                           page=1, per_page: int = 10) -> DataFrame:
+    """Filtered, paged product search."""
+    from stockpareto.plans import reports
+    ga = _groups(spark, data_dir)
+    return reports.product_catalog_report(ga.wh, ga.product_links, company, family, subfamily, brand,
+                                          catalog, description, page, per_page)
+
+
+def group_drilldown_products(spark: SparkSession, data_dir: str, enterprise: str | None = None,
+                             catalog: str | None = None) -> DataFrame:
+    """Products shown when a group row is opened: its company's products in catalogs containing its name.
+
+    Without arguments the group with the most member products is opened.
+    """
+    ga = _groups(spark, data_dir)
+    if enterprise is None or catalog is None:
+        top = (ga.complete_groups().orderBy(F.col("n_products").desc(), "enterprise", "catalog",
+                                            "family_id", "subfamily_id").select("enterprise", "catalog").first())
+        if top is None:
+            return product_catalog_report(spark, data_dir, company=None, page=1, per_page=1000).where(F.lit(False))
+        enterprise, catalog = top["enterprise"], top["catalog"]
+    return product_catalog_report(spark, data_dir, company=enterprise, catalog=catalog, page=1, per_page=1000)
+
+
+def product_abc_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored year of each product's classes and shares, as one map per product and scope."""
+    from stockpareto.plans import reports
+    return reports.product_history(_product_results(spark, data_dir))
+
+
+def product_abc_history_wide(spark: SparkSession, data_dir: str, years=(2022, 2023, 2024)) -> DataFrame:
+    """Product classes and shares of several years side by side."""
+    from stockpareto.plans import reports
+    return reports.product_history_wide(_product_results(spark, data_dir), years)
+
+
+def report_json_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                       out_path: str | None = None) -> DataFrame:
+    """Stored group results as JSON documents (and written to ``out_path`` when given)."""
+    from stockpareto.plans import reports
+    as_of = _as_ts(as_of)
+    rows = _stored_group_results(spark, data_dir, as_of).withColumn(
+        "last_update", F.lit(as_of).cast("timestamp_ntz"))
+    cols = ["scope", "enterprise", "catalog", "family_id", "subfamily_id", "year"]
+    rows = rows.select(*cols, *[c for c in rows.columns if c not in cols])
+    docs = reports.json_documents(rows, cols)
+    if out_path:
+        docs.select("json").write.mode("overwrite").text(out_path)
+    return docs
+
+
+# -- facets ---------------------------------------------------------------------------
+
+def facet_families(spark: SparkSession, data_dir: str, company: str | None = "") -> DataFrame:
+    """Family names used by at least one product of the chosen company."""
+    from stockpareto.plans import reports
+    return reports.facet_families(warehouse(spark, data_dir), company)
+
+
+def facet_subfamilies(spark: SparkSession, data_dir: str, company: str | None = "",
+                      family: str | None = "") -> DataFrame:
+    """Subfamily names of products whose family name matches the family term."""
+    from stockpareto.plans import reports
+    ga = _groups(spark, data_dir)
+    return reports.facet_subfamilies(ga.wh, ga.product_links, company, family)
+
+
+def facet_brands(spark: SparkSession, data_dir: str, company: str | None = "") -> DataFrame:
+    """Every brand name of the chosen company, used or not."""
+    from stockpareto.plans import reports
+    return reports.facet_brands(warehouse(spark, data_dir), company)
+
+
+def facet_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog names shared by all companies."""
+    from stockpareto.plans import reports
+    return reports.facet_catalogs(catalog_names(spark, data_dir))
+
+
+def facet_top_flags(spark: SparkSession, data_dir: str, company: str | None = "", year=None,
+                    family: str = "", subfamily: str = "") -> DataFrame:
+    """Top-product flag values present among the stored product results matching the filters."""
+    from stockpareto.plans import reports
+    return reports.facet_top_flags(warehouse(spark, data_dir), _product_results(spark, data_dir),
+                                   company, year, family, subfamily)
+
+
+def facet_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies a user can choose."""
+    return SourceTables(spark, data_dir).tenants.select("display_name", "schema_name")
+
+
+# -- incremental loads and the load log -------------------------------------------------
+
+def last_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest load per company and table, and whether the next load is a full one."""
+    from stockpareto.plans import sync
+    src = SourceTables(spark, data_dir)
+    return sync.last_load_time(src.tenants, src.table_update)
+
+
+def changed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products created or modified after the company's last product load."""
+    from stockpareto.plans import sync
+    wh = warehouse(spark, data_dir)
+    return sync.changed_products(wh.producto_current, wh.src.table_update)
+
+
+def lookback_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headers dated after the last header load minus five days."""
+    from stockpareto.plans import sync
+    wh = warehouse(spark, data_dir)
+    return sync.lookback_headers(wh.headers, wh.src.table_update)
+
+
+def lookback_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines dated after the last line load minus five days."""
+    from stockpareto.plans import sync
+    wh = warehouse(spark, data_dir)
+    return sync.lookback_lines(wh.lines_current, wh.src.table_update)
+
+
+def load_log_after_sync(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The load log after a full sync of every company at ``as_of``."""
+    from stockpareto.plans import sync
+    wh = warehouse(spark, data_dir)
+    return sync.load_log_after_sync(wh.src.table_update, wh, _as_ts(as_of))

@@ -17,11 +17,21 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+_SHARED = ("warehouse_views", "group_views")
+
+
 def available() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                  if p.name.endswith(".sql") and p.name != "warehouse_views.sql")
+                  if p.name.endswith(".sql") and p.name[:-4] not in _SHARED)
 
 
 def reference_sql(name: str) -> str:
-    """Full statement for ``name``: the warehouse views followed by the query."""
-    return "WITH " + _read("warehouse_views") + "\n" + _read(name)
+    """Full statement for ``name``: the shared views it uses followed by the query.
+
+    A query file whose first line names ``group_views`` also gets the group views.
+    """
+    body = _read(name)
+    parts = [_read("warehouse_views")]
+    if body.lstrip().startswith("-- uses group_views") or "gsales" in body or "grp" in body:
+        parts.append(_read("group_views"))
+    return "WITH " + "\n".join(parts) + "\n" + body
