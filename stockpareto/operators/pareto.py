@@ -89,25 +89,25 @@ def classify(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Colum
 
     ``measures`` holds (value column, total column, share name, prefix) tuples;
     the output gains ``<share name>``, ``acc_<share name>`` and ``<prefix>_abc``.
-    Rows that are not ranked get share 0, running share 100 and class C.
-    Shares are rounded to 5 places.
+    Rows that are not ranked get share 0, running share 100 and class C.  They
+    sort after every ranked row of their partition, so the running sums of
+    ranked rows include ranked rows only.  Shares are rounded to 5 places.
     """
     value_cols = [m[0] for m in measures]
-    ranked = df.where(is_ranked)
-    others = df.where(~is_ranked)
-    ranked = running_sums(ranked, partition_cols, order, value_cols, n_blocks)
+    flagged = df.withColumn("_ranked", F.coalesce(is_ranked, F.lit(False)))
+    out = running_sums(flagged, partition_cols, [F.col("_ranked").desc(), *order], value_cols, n_blocks)
+    ranked = F.col("_ranked")
     for value, total, share_name, prefix in measures:
         running = F.col(f"{value}_running")
-        ranked = (ranked
-                  .withColumn(share_name, F.round(share(F.col(value), F.col(total)), 5))
-                  .withColumn(f"acc_{share_name}", F.round(share(running, F.col(total)), 5))
-                  .withColumn(f"{prefix}_abc", abc_class(running, F.col(total), cuts))
-                  .drop(f"{value}_running"))
-        others = (others
-                  .withColumn(share_name, F.lit(0.0))
-                  .withColumn(f"acc_{share_name}", F.lit(100.0))
-                  .withColumn(f"{prefix}_abc", F.lit("C")))
-    return ranked.unionByName(others)
+        out = (out
+               .withColumn(share_name, F.when(ranked, F.round(share(F.col(value), F.col(total)), 5))
+                                        .otherwise(F.lit(0.0)))
+               .withColumn(f"acc_{share_name}", F.when(ranked, F.round(share(running, F.col(total)), 5))
+                                                  .otherwise(F.lit(100.0)))
+               .withColumn(f"{prefix}_abc", F.when(ranked, abc_class(running, F.col(total), cuts))
+                                              .otherwise(F.lit("C")))
+               .drop(f"{value}_running"))
+    return out.drop("_ranked")
 
 
 def top_flag(sold_abc: Column, profit_abc: Column) -> Column:

@@ -14,6 +14,7 @@ per calendar month, so that window is bounded by the calendar, not the data.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from stockpareto.operators import pareto
 from stockpareto.plans import catalog as cat
 from stockpareto.plans.facts import TODO_SCOPE
 from stockpareto.plans.warehouse import Warehouse
+from stockpareto.session import materialize
 
 GROUP = ["enterprise", "catalog", "family_id", "subfamily_id"]
 GROUP_YEAR = [*GROUP, "year"]
@@ -46,13 +48,14 @@ class GroupAnalysis:
     def __init__(self, wh: Warehouse, mapping: DataFrame | None = None):
         self.wh = wh
         self.mapping = mapping if mapping is not None else wh.src.catalog_codes
+        self._values: dict[tuple, DataFrame] = {}
 
     # -- groups -------------------------------------------------------------
-    @property
+    @cached_property
     def product_links(self) -> DataFrame:
-        return cat.product_catalogs(self.wh.product, self.mapping)
+        return materialize(cat.product_catalogs(self.wh.product, self.mapping))
 
-    @property
+    @cached_property
     def members(self) -> DataFrame:
         return cat.product_groups(self.wh.product, self.product_links)
 
@@ -61,27 +64,36 @@ class GroupAnalysis:
                 .agg(F.min(F.year("create_date")).alias("first_year"),
                      F.count("*").alias("n_products")))
 
-    def group_years(self, pooled: bool = False) -> DataFrame:
-        """Each group with each line year of its company (any company when pooled) >= first_year."""
+    @cached_property
+    def _pooled_group_years(self) -> DataFrame:
         g = self.complete_groups().select(*GROUP, "first_year")
-        if pooled:
-            y = F.broadcast(self.wh.line_years.select("year").distinct())
-            gy = g.join(y, F.col("year") >= F.col("first_year"), "inner")
-        else:
-            y = F.broadcast(self.wh.line_years)
-            gy = g.join(y, ["enterprise"], "inner").where(F.col("year") >= F.col("first_year"))
+        y = F.broadcast(self.wh.line_years.select("year").distinct())
+        gy = g.join(y, F.col("year") >= F.col("first_year"), "inner")
         return gy.select(*GROUP, F.col("year").cast("int").alias("year"))
 
+    def group_years(self, pooled: bool = False) -> DataFrame:
+        """Each group with each line year of its company (any company when pooled) >= first_year."""
+        gy = self._pooled_group_years
+        return gy if pooled else self.company_rows(gy)
+
+    def company_rows(self, df: DataFrame) -> DataFrame:
+        """Rows of group-years whose year is a line year of the group's own company."""
+        return df.join(F.broadcast(self.wh.line_years), ["enterprise", "year"], "left_semi")
+
     # -- monthly facts per group ---------------------------------------------
-    def group_month_facts(self) -> DataFrame:
+    @cached_property
+    def _group_month_facts(self) -> DataFrame:
         m = self.members.select("enterprise", "product_id", "catalog", "family_id", "subfamily_id")
         f = self.wh.facts.where(F.col("product_id").isNotNull())
-        return (f.join(m, ["enterprise", "product_id"], "inner")
+        return materialize(f.join(m, ["enterprise", "product_id"], "inner")
                  .groupBy(*GROUP, "year", "month")
                  .agg(*[F.sum(c).alias(c) for c in
                         ("sale_amount", "sale_profit", "sale_qty", "flow_qty", "flow_amount",
                          "stock_qty", "stock_value")]))
 
+    def group_month_facts(self) -> DataFrame:
+        return self._group_month_facts
+
     def group_year_sales(self, pooled: bool = False, _gmf: DataFrame | None = None) -> DataFrame:
         gmf = _gmf if _gmf is not None else self.group_month_facts()
         yearly = (gmf.groupBy(*GROUP_YEAR)
@@ -137,7 +149,19 @@ class GroupAnalysis:
     # -- yearly values --------------------------------------------------------
     def group_values(self, as_of: dt.datetime, pooled: bool = False, sales_only: bool = False,
                      elapsed_closings: bool = False) -> DataFrame:
-        """All non-ranking columns of a group-year (see ``inventory_kpis``)."""
+        """All non-ranking columns of a group-year (see ``inventory_kpis``).
+
+        Computed once over the pooled group-years, a superset of each company's,
+        and stored; a group-year's values do not depend on the ranking scope.
+        """
+        key = (as_of, sales_only, elapsed_closings)
+        if key not in self._values:
+            self._values[key] = materialize(self._group_values(as_of, sales_only, elapsed_closings))
+        values = self._values[key]
+        return values if pooled else self.company_rows(values)
+
+    def _group_values(self, as_of: dt.datetime, sales_only: bool, elapsed_closings: bool) -> DataFrame:
+        pooled = True
         gmf = self.group_month_facts()
         sales = self.group_year_sales(pooled, _gmf=gmf)
         flow = self.group_monthly_flow(pooled, sales_only=sales_only, _gmf=gmf)

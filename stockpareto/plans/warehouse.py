@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from stockpareto.functions.expressions import base_quantity, payment_method_label
 from stockpareto.plans import facts as _facts
+from stockpareto.session import materialize
 from stockpareto.operators.versions import distinct_keys, latest_versions
 from stockpareto.sources.erp import VERSION_KEYS, SourceTables
 
@@ -205,9 +206,10 @@ class Warehouse:
         return product_table(self.producto_current, self.src.linea, self.src.sublinea,
                              self.src.productomarca)
 
-    @property
+    @cached_property
     def product(self) -> DataFrame:
-        return self._products[0]
+        """The product table, stored once per run: every job joins to it."""
+        return materialize(self._products[0])
 
     @property
     def product_quarantine(self) -> DataFrame:
@@ -234,9 +236,9 @@ class Warehouse:
     @cached_property
     def facts(self) -> DataFrame:
         """Monthly product facts with warehouse product ids (NULL for unknown products)."""
-        return _facts.resolve_products(
+        return materialize(_facts.resolve_products(
             _facts.month_facts(_facts.lines_with_headers(self.lines_current, self.headers)),
-            self.product)
+            self.product))
 
     @cached_property
     def header_years(self) -> DataFrame:

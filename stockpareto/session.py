@@ -66,3 +66,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def materialize(df, name: str = "stage"):
+    """Write an intermediate result as Parquet under the shared checkpoint folder and read it back.
+
+    Used at natural table boundaries (monthly facts, product table, group-year
+    values) so later plans read a small stored table instead of re-deriving
+    it: the plan is computed once, lineage is cut, a lost executor re-reads the
+    files instead of re-running the extracts, and the stored table carries
+    exact size statistics for the join planner.
+    """
+    spark = df.sparkSession
+    base = checkpoint_dir(spark).rstrip("/")
+    import uuid
+    path = f"{base}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
