@@ -7,7 +7,9 @@ company's whole catalog in one task; instead the rows are range-partitioned on
 (partition, order) into blocks, each block computes its local running sum, and
 the sums of all earlier blocks of the same partition are added as an offset.
 The offsets table holds one row per (block, partition) that has rows, so its
-size is bounded by blocks + partitions and it is broadcast.
+size is bounded by blocks + partitions and it is broadcast.  The block
+assignment is stored before the two passes read it, so they agree even though
+range bounds are sampled at run time.
 
 ``classify`` turns running sums into classes: with T the partition total, a row
 is A when 100 x running <= 80 x T, B when <= 95 x T, else C.  The comparison is
@@ -23,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockpareto.session import materialize
+
 # Exact decimal for the class comparison: sums of decimal(25,5) values stay far
 # below 10^28, and x 100 then fits decimal(37,5).
 _CMP = T.DecimalType(33, 5)
@@ -40,8 +44,11 @@ def running_sums(df: DataFrame, partition_cols: Sequence[str], order: Sequence[C
     spark = df.sparkSession
     n = n_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = [F.col(c) for c in partition_cols]
-    blocked = (df.repartitionByRange(n, *part, *order)
-                 .withColumn("_block", F.spark_partition_id()))
+    # The block of a row comes from a range exchange whose bounds are sampled;
+    # a second execution of that exchange could draw other bounds, so the
+    # assignment is stored once and both passes below read the same blocks.
+    blocked = materialize(df.repartitionByRange(n, *part, *order)
+                            .withColumn("_block", F.spark_partition_id()), "ranking_blocks")
     keys = ["_block", *partition_cols]
 
     w_local = (Window.partitionBy(*keys).orderBy(*order)

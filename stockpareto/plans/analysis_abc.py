@@ -39,7 +39,8 @@ VALUE_COLUMNS = ["total_amount", "profit", "units_sold", "months", "inventory_cl
                  "inventory_close_p", "actual_inventory", "sold_average_month",
                  "profit_average_month", "average_selling_cost", "inventory_average_u",
                  "inventory_average_p", "inventory_days", "monthly_roi"]
-ZERO = F.lit(0).cast(SUM5)
+def _zero():
+    return F.lit(0).cast(SUM5)
 
 
 class GroupAnalysis:
@@ -101,10 +102,10 @@ class GroupAnalysis:
                           F.sum("sale_qty").alias("sq")))
         return (self.group_years(pooled).join(yearly, GROUP_YEAR, "left")
                 .select(*GROUP_YEAR,
-                        F.coalesce(F.col("sa"), ZERO).cast(SUM5).alias("total_amount"),
-                        F.coalesce(F.col("sp"), ZERO).cast(SUM5).alias("profit"),
-                        round_half_away_int(F.coalesce(F.col("sq"), ZERO)).alias("units_sold"),
-                        F.coalesce(F.col("sq"), ZERO).cast(SUM5).alias("units_sold_exact")))
+                        F.coalesce(F.col("sa"), _zero()).cast(SUM5).alias("total_amount"),
+                        F.coalesce(F.col("sp"), _zero()).cast(SUM5).alias("profit"),
+                        round_half_away_int(F.coalesce(F.col("sq"), _zero())).alias("units_sold"),
+                        F.coalesce(F.col("sq"), _zero()).cast(SUM5).alias("units_sold_exact")))
 
     def _month_spine(self, group_years: DataFrame) -> DataFrame:
         return group_years.select(*GROUP_YEAR, F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
@@ -118,8 +119,8 @@ class GroupAnalysis:
         return (spine.join(gmf.select(*GROUP_YEAR, "month", F.col(u).alias("_u"), F.col(a).alias("_a")),
                            [*GROUP_YEAR, "month"], "left")
                 .select(*GROUP_YEAR, F.col("month").cast("int"),
-                        F.coalesce(F.col("_u"), ZERO).cast(SUM5).alias("units"),
-                        F.coalesce(F.col("_a"), ZERO).cast(SUM5).alias("amount")))
+                        F.coalesce(F.col("_u"), _zero()).cast(SUM5).alias("units"),
+                        F.coalesce(F.col("_a"), _zero()).cast(SUM5).alias("amount")))
 
     def group_stock_ledger(self, pooled: bool = False, _gmf: DataFrame | None = None) -> DataFrame:
         """Month-end stock (units, value) per group-month, summed over all earlier history.
@@ -131,7 +132,7 @@ class GroupAnalysis:
         gmf = _gmf if _gmf is not None else self.group_month_facts()
         flows = gmf.where(F.col("stock_qty").isNotNull() | F.col("stock_value").isNotNull()).select(
             *GROUP, (F.col("year") * 12 + F.col("month") - 1).alias("ym"), F.lit(0).alias("is_out"),
-            F.coalesce(F.col("stock_qty"), ZERO).alias("dq"), F.coalesce(F.col("stock_value"), F.lit(0)).alias("dv"),
+            F.coalesce(F.col("stock_qty"), _zero()).alias("dq"), F.coalesce(F.col("stock_value"), F.lit(0)).alias("dv"),
             F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"))
         spine = self._month_spine(self.group_years(pooled)).select(
             *GROUP, (F.col("year") * 12 + F.col("month") - 1).alias("ym"), F.lit(1).alias("is_out"),

@@ -59,8 +59,14 @@ def month_facts(lines_hdr: DataFrame) -> DataFrame:
                  F.sum(F.when(sale, qty)).alias("sale_qty"),
                  F.sum(F.when(stock, qty)).alias("flow_qty"),
                  F.sum(F.when(stock, amount)).alias("flow_amount"),
-                 F.sum(F.when(stock, sign * qty)).alias("stock_qty"),
-                 F.sum(F.when(stock, sign * times(qty, cost))).alias("stock_value")))
+                 F.sum(F.when(stock, signed(sign, qty))).alias("stock_qty"),
+                 F.sum(F.when(stock, signed(sign, times(qty, cost)))).alias("stock_value")))
+
+
+def signed(sign, value):
+    """value, -value or 0 by sign; branches keep the decimal scale exact (a product
+    with an integer sign would widen the type and drop digits)."""
+    return F.when(sign == 1, value).when(sign == -1, -value).otherwise(F.lit(0).cast("decimal(1,0)"))
 
 
 def resolve_products(facts: DataFrame, product_keys: DataFrame) -> DataFrame:

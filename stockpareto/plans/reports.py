@@ -23,7 +23,8 @@ from stockpareto.plans.warehouse import Warehouse
 
 STAT_FIELDS = ["sales_percentage", "acc_sales_percentage", "sold_abc", "profit_percentage",
                "acc_profit_percentage", "profit_abc", "top_products"]
-ZERO = F.lit(0).cast(SUM5)
+def _zero():
+    return F.lit(0).cast(SUM5)
 
 
 class InvalidReportRange(ValueError):
@@ -98,7 +99,7 @@ def product_range_totals(wh: Warehouse, start: dt.date, end: dt.date | None) ->
     """Per (enterprise, product_id): sale amount, profit and units in the range."""
     if end is None or end < start:
         return wh.product.select("enterprise", F.col("id_admin").alias("product_id")).where(F.lit(False)) \
-                 .withColumn("total_amount", ZERO).withColumn("profit", ZERO).withColumn("units_sold", ZERO)
+                 .withColumn("total_amount", _zero()).withColumn("profit", _zero()).withColumn("units_sold", _zero())
     pk = wh.product.select("enterprise", F.col("id_admin").alias("producto_id"))
     return (range_sale_lines(wh, start, end)
             .groupBy("enterprise", "producto_id")
@@ -115,16 +116,16 @@ def group_range_totals(members: DataFrame, groups: DataFrame, wh: Warehouse,
     keys = ["enterprise", "catalog", "family_id", "subfamily_id"]
     g = groups.select(*keys)
     if end < start:
-        return g.select(*keys, ZERO.alias("total_amount"), ZERO.alias("profit"), ZERO.alias("units_sold"))
+        return g.select(*keys, _zero().alias("total_amount"), _zero().alias("profit"), _zero().alias("units_sold"))
     per_product = product_range_totals(wh, start, end)
     sums = (per_product.join(members.select("enterprise", "product_id", *keys[1:]),
                              ["enterprise", "product_id"], "inner")
             .groupBy(*keys)
             .agg(F.sum("total_amount").alias("a"), F.sum("profit").alias("p"), F.sum("units_sold").alias("u")))
     return g.join(sums, keys, "left").select(
-        *keys, F.coalesce(F.col("a"), ZERO).cast(SUM5).alias("total_amount"),
-        F.coalesce(F.col("p"), ZERO).cast(SUM5).alias("profit"),
-        F.coalesce(F.col("u"), ZERO).cast(SUM5).alias("units_sold"))
+        *keys, F.coalesce(F.col("a"), _zero()).cast(SUM5).alias("total_amount"),
+        F.coalesce(F.col("p"), _zero()).cast(SUM5).alias("profit"),
+        F.coalesce(F.col("u"), _zero()).cast(SUM5).alias("units_sold"))
 
 
 # -- validation ---------------------------------------------------------------------
@@ -205,10 +206,10 @@ def product_abc_report(wh: Warehouse, results: DataFrame, links: DataFrame, memb
             F.col("total_amount").alias("_a"), F.col("profit").alias("_p"), F.col("units_sold").alias("_u"))
         rows = rows.join(totals, ["enterprise", "catalog_name", "family_id", "subfamily_id"], "left")
     else:
-        rows = rows.withColumn("_a", ZERO).withColumn("_p", ZERO).withColumn("_u", ZERO)
-    rows = (rows.withColumn("total_amount", F.coalesce(F.col("_a"), ZERO).cast(SUM5))
-                .withColumn("profit", F.coalesce(F.col("_p"), ZERO).cast(SUM5))
-                .withColumn("units_sold", F.coalesce(F.col("_u"), ZERO).cast(SUM5)))
+        rows = rows.withColumn("_a", _zero()).withColumn("_p", _zero()).withColumn("_u", _zero())
+    rows = (rows.withColumn("total_amount", F.coalesce(F.col("_a"), _zero()).cast(SUM5))
+                .withColumn("profit", F.coalesce(F.col("_p"), _zero()).cast(SUM5))
+                .withColumn("units_sold", F.coalesce(F.col("_u"), _zero()).cast(SUM5)))
     last_year = end_d.year if end_d is not None else start_d.year
     hist = product_history(results, list(range(start_d.year, last_year + 1)) if last_year >= start_d.year else [])
     rows = rows.join(hist, ["scope", "enterprise", "product_id"], "left").withColumn(

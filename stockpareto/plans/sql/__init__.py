@@ -35,3 +35,4 @@ def reference_sql(name: str) -> str:
     if body.lstrip().startswith("-- uses group_views") or "gsales" in body or "grp" in body:
         parts.append(_read("group_views"))
     return "WITH " + "\n".join(parts) + "\n" + body
+

@@ -40,7 +40,7 @@ ml AS (
 gsales AS (
   SELECT gy.enterprise, gy.catalog, gy.family_id, gy.subfamily_id, gy.year,
          CAST(coalesce(sum(ml.amount), 0) AS DECIMAL(38,5)) AS total_amount,
-         CAST(coalesce(sum(ml.line_profit), 0) AS DECIMAL(38,5)) AS profit,
+         CAST(CASE WHEN coalesce(sum(ml.line_profit), 0) < 0 THEN -round(-(coalesce(sum(ml.line_profit), 0)), 5) ELSE round(coalesce(sum(ml.line_profit), 0), 5) END AS DECIMAL(38,5)) AS profit,
          coalesce(sum(ml.quantity), 0) AS units_exact
   FROM gy LEFT JOIN ml ON ml.enterprise = gy.enterprise AND ml.catalog = gy.catalog
      AND ml.family_id = gy.family_id AND ml.subfamily_id = gy.subfamily_id
@@ -68,8 +68,8 @@ gsaleflow AS (
 ),
 gledger AS (
   SELECT gym.enterprise, gym.catalog, gym.family_id, gym.subfamily_id, gym.year, gym.month,
-         CAST(coalesce(sum(ml.sign * ml.quantity), 0) AS DECIMAL(38,5)) AS closing_units,
-         CAST(coalesce(sum(ml.sign * CAST(ml.quantity AS DECIMAL(18,5)) * CAST(ml.cost_of_sale AS DECIMAL(18,5))), 0)
+         CAST(coalesce(sum(CASE ml.sign WHEN 1 THEN ml.quantity WHEN -1 THEN -ml.quantity ELSE 0 END), 0) AS DECIMAL(38,5)) AS closing_units,
+         CAST(CASE WHEN coalesce(sum(CASE ml.sign WHEN 1 THEN ml.stock_value WHEN -1 THEN -ml.stock_value ELSE 0 END), 0) < 0 THEN -round(-(coalesce(sum(CASE ml.sign WHEN 1 THEN ml.stock_value WHEN -1 THEN -ml.stock_value ELSE 0 END), 0)), 5) ELSE round(coalesce(sum(CASE ml.sign WHEN 1 THEN ml.stock_value WHEN -1 THEN -ml.stock_value ELSE 0 END), 0), 5) END
               AS DECIMAL(38,5)) AS closing_value
   FROM gym LEFT JOIN ml ON ml.enterprise = gym.enterprise AND ml.catalog = gym.catalog
      AND ml.family_id = gym.family_id AND ml.subfamily_id = gym.subfamily_id AND ml.is_stock

@@ -44,6 +44,7 @@ lines AS (
          d.fecha AS movement_detail_date, d.cantidad AS quantity, d.importe AS amount,
          d.costo_venta AS cost_of_sale,
          d.importe - CAST(d.costo_venta AS DECIMAL(18,5)) * CAST(d.cantidad AS DECIMAL(18,5)) AS line_profit,
+         CAST(d.cantidad AS DECIMAL(18,5)) * CAST(d.costo_venta AS DECIMAL(18,5)) AS stock_value,
          h.poliza_ptr_id IS NOT NULL AS has_header,
          coalesce(h.tipo_movimiento = 2 AND NOT h.cancelado, false) AS is_sale,
          coalesce(h.pendiente, false) AS is_stock,
