@@ -460,3 +460,46 @@ def load_log_after_sync(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     from stockpareto.plans import sync
     wh = warehouse(spark, data_dir)
     return sync.load_log_after_sync(wh.src.table_update, wh, _as_ts(as_of))
+
+
+# -- nightly jobs -------------------------------------------------------------------------
+
+def _default_company(spark: SparkSession, data_dir: str) -> str | None:
+    """The first registered company (by schema name) that has products."""
+    src = SourceTables(spark, data_dir)
+    row = (src.tenants.join(src.producto.select(F.col("enterprise").alias("schema_name")).distinct(),
+                            ["schema_name"], "left_semi")
+           .orderBy("schema_name").select("schema_name").first())
+    return row[0] if row else None
+
+
+def refresh_tenant(spark: SparkSession, data_dir: str, company: str | None = None, update_all: bool = False,
+                   as_of=DEFAULT_AS_OF, state_root: str | None = None) -> DataFrame:
+    """Incremental nightly sync of one company into the warehouse store under ``state_root``.
+
+    Without a store, one is started from what the past loads in the load log
+    had seen.  Returns rows written per warehouse table.
+    """
+    from stockpareto.plans.pipeline import ExtractStore, refresh_tenant as refresh
+    from stockpareto.session import scratch_path
+    root = state_root or scratch_path(spark, "warehouse")
+    company = company if company is not None else _default_company(spark, data_dir)
+    return refresh(spark, SourceTables(spark, data_dir), ExtractStore(spark, root), company,
+                   update_all, _as_ts(as_of))
+
+
+def full_rebuild(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Nightly rebuild: sync every company, recompute all classes, switch the result tables."""
+    from stockpareto.plans.pipeline import full_rebuild as rebuild
+    from stockpareto.session import scratch_path
+    return rebuild(spark, SourceTables(spark, data_dir), root or scratch_path(spark, "nightly"), _as_ts(as_of))
+
+
+def approx_product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product sales classes with a running share accurate to half a point, without a full sort."""
+    return pabc.approx_product_abc(warehouse(spark, data_dir))
+
+
+def approx_active_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct products sold per company and year, and pooled."""
+    return pabc.approx_active_products(warehouse(spark, data_dir))

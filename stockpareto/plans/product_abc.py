@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpareto.functions.expressions import SUM5
@@ -215,3 +215,73 @@ def class_migration(abc: DataFrame) -> DataFrame:
                        "prev_sold_abc", "sold_abc", "prev_profit_abc", "profit_abc",
                        ((F.col("sold_abc") != F.col("prev_sold_abc"))
                         | (F.col("profit_abc") != F.col("prev_profit_abc"))).alias("changed")))
+
+
+def approx_product_abc(wh: Warehouse, ratio: float = 1.01, max_error: float = 0.5,
+                       n_blocks: int | None = None) -> DataFrame:
+    """Sales classes with a running share accurate to ``max_error`` points, without a full sort.
+
+    Sellers are bucketed by amount on a geometric grid (bucket edges a factor
+    ``ratio`` apart).  A per-bucket table, bounded by the number of grid cells
+    and not by the number of products, gives each bucket's total and the sum of
+    all buckets before it.  A product's running sum lies between the sum before
+    its bucket plus its own amount and the sum through its bucket; the midpoint
+    is off by at most half the bucket's share.  Buckets whose share could
+    exceed 2 x ``max_error`` are ranked exactly inside the bucket, so every
+    estimate stays within ``max_error`` points.  Classes follow the estimate.
+    """
+    rows = product_year_sales(wh)
+    totals = company_totals(wh).withColumnRenamed("total_amount", "t_amount").drop("total_profit")
+    seller = F.coalesce(F.col("amount") != 0, F.lit(False))
+    a = F.col("amount").cast("double")
+    cell = F.signum(a) * F.pow(F.lit(ratio), F.floor(F.log(ratio, F.abs(a))))
+    sellers = rows.where(seller).withColumn("cell", cell)
+    part = ["enterprise", "year"]
+    cells = (sellers.groupBy(*part, "cell").agg(F.sum("amount").alias("cell_sum"))
+             .join(F.broadcast(totals), part, "left"))
+    w = Window.partitionBy(*part).orderBy(F.col("cell").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    cells = (cells.withColumn("before", F.coalesce(F.sum("cell_sum").over(w), F.lit(0)))
+                  .withColumn("heavy", (F.col("t_amount") > 0)
+                              & (F.abs(F.col("cell_sum")).cast("double") * 100.0
+                                 > F.col("t_amount").cast("double") * (2 * max_error))))
+    placed = sellers.join(cells, [*part, "cell"], "inner")
+    heavy = running_sums_in_cells(placed.where(F.col("heavy")), part, n_blocks)
+    light = placed.where(~F.col("heavy")).withColumn(
+        "running", F.col("before") + (F.col("cell_sum") + F.col("amount")) / 2)
+    est = heavy.unionByName(light.select(*heavy.columns))
+    est = (est.withColumn("acc_sales_percentage", F.round(pareto.share(F.col("running"), F.col("t_amount")), 5))
+              .withColumn("sold_abc", pareto.abc_class(F.col("running"), F.col("t_amount"))))
+    others = rows.where(~seller).select(*part, "product_id",
+                                        F.lit(100.0).alias("acc_sales_percentage"), F.lit("C").alias("sold_abc"))
+    return (est.select(*part, "product_id", "acc_sales_percentage", "sold_abc").unionByName(others)
+               .select("enterprise", "product_id", F.col("year").cast("int"), "acc_sales_percentage", "sold_abc"))
+
+
+def running_sums_in_cells(placed: DataFrame, part: list[str], n_blocks: int | None) -> DataFrame:
+    """Exact running sums inside heavy cells, offset by the sum of earlier cells."""
+    order = [F.col("amount").desc(), F.lower(F.col("description")).asc(), F.col("product_id").asc()]
+    ranked = pareto.running_sums(placed, [*part, "cell"], order, ["amount"], n_blocks, suffix="_in_cell")
+    return ranked.withColumn("running", F.col("before") + F.col("amount_in_cell")).drop("amount_in_cell")
+
+
+def approx_active_products(wh: Warehouse, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+    """Approximate distinct products with an uncanceled sale per (scope, year), companies and 'TODO'.
+
+    Uses HyperLogLog++ sketches (``approx_count_distinct``) over the monthly
+    facts, so per-scope counts merge sketches instead of shuffling product ids.
+    Scopes whose estimate is below ``exact_below`` are small by definition and
+    are counted exactly, so small counts carry no estimation error.
+    """
+    sold = (wh.facts.where(F.col("product_id").isNotNull() & (F.col("sale_lines") > 0))
+              .select("enterprise", "product_id", "year"))
+    scoped = (sold.withColumn("scope", F.col("enterprise"))
+                  .unionByName(sold.withColumn("scope", F.lit(TODO_SCOPE))))
+    est = (scoped.groupBy("scope", "year")
+                 .agg(F.approx_count_distinct(F.struct("enterprise", "product_id"), rsd).alias("n_est")))
+    small = est.where(F.col("n_est") < exact_below).select("scope", "year")
+    exact = (scoped.join(F.broadcast(small), ["scope", "year"], "left_semi")
+                   .groupBy("scope", "year")
+                   .agg(F.count_distinct("enterprise", "product_id").alias("n_exact")))
+    return (est.join(exact, ["scope", "year"], "left")
+               .select("scope", F.col("year").cast("int"),
+                       F.coalesce(F.col("n_exact"), F.col("n_est")).cast("bigint").alias("n_products")))
