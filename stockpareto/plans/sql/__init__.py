@@ -32,7 +32,7 @@ def reference_sql(name: str) -> str:
     """
     body = _read(name)
     parts = [_read("warehouse_views")]
-    if body.lstrip().startswith("-- uses group_views") or "gsales" in body or "grp" in body:
+    if body.lstrip().startswith("-- uses group_views"):
         parts.append(_read("group_views"))
     return "WITH " + "\n".join(parts) + "\n" + body
 

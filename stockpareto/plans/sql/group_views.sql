@@ -75,4 +75,26 @@ gledger AS (
      AND ml.family_id = gym.family_id AND ml.subfamily_id = gym.subfamily_id AND ml.is_stock
      AND ml.movement_detail_date < (make_date(gym.year, gym.month, 1) + INTERVAL 1 MONTH)
   GROUP BY ALL
+),
+gvals AS (
+  SELECT s.enterprise, s.catalog, s.family_id, s.subfamily_id, s.year,
+         s.total_amount, s.profit, CAST(round(s.units_exact) AS INTEGER) AS units_sold,
+         list(struct_pack(month_sale_u := f.units, month_sale_p := f.amount,
+                          inventory_close_u := l.closing_units, inventory_close_p := l.closing_value)
+              ORDER BY f.month) AS months,
+         list(struct_pack(month_sale_u := sf.units, month_sale_p := sf.amount,
+                          inventory_close_u := l.closing_units, inventory_close_p := l.closing_value)
+              ORDER BY f.month) AS months_sales_only,
+         max(CASE WHEN f.month = 12 THEN l.closing_units END) AS inventory_close_u,
+         max(CASE WHEN f.month = 12 THEN l.closing_value END) AS inventory_close_p,
+         sum(l.closing_units) AS scu, sum(l.closing_value) AS scv,
+         sum(CASE WHEN f.month <= s.d THEN l.closing_units END) AS ecu,
+         sum(CASE WHEN f.month <= s.d THEN l.closing_value END) AS ecv,
+         s.d
+  FROM (SELECT *, CASE WHEN year < 2024 THEN 12 WHEN year = 2024 THEN 6 ELSE 0 END AS d FROM gsales) s
+  JOIN gflow f USING (enterprise, catalog, family_id, subfamily_id, year)
+  JOIN gsaleflow sf USING (enterprise, catalog, family_id, subfamily_id, year, month)
+  JOIN gledger l USING (enterprise, catalog, family_id, subfamily_id, year, month)
+  GROUP BY s.enterprise, s.catalog, s.family_id, s.subfamily_id, s.year, s.total_amount, s.profit,
+           s.units_exact, s.d
 )

@@ -61,6 +61,10 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if type(v).__name__ == "NaTType":
+        return None
+    if hasattr(v, "to_pydatetime"):
+        return v.to_pydatetime()
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

@@ -1,26 +1,66 @@
 """Spark jobs against independent DuckDB statements of the same rules."""
 
+import os
+
 import duckdb
 import pytest
 
 from stockpareto import jobs
-from stockpareto.plans.sql import reference_sql
+from stockpareto.plans.sql import available, reference_sql
 
 from helpers import assert_same_rows, duckdb_views
 
-CASES = {
+GROUP = ["enterprise", "catalog", "family_id", "subfamily_id"]
+KEYS = {
     "product_abc": ["enterprise", "product_id", "year"],
-    "analysis_abc": ["enterprise", "catalog", "family_id", "subfamily_id", "year"],
+    "product_abc_sales_only": ["enterprise", "product_id", "year"],
+    "product_abc_rank_each_measure": ["enterprise", "product_id", "year"],
+    "product_abc_pooled": ["scope", "enterprise", "product_id", "year"],
+    "product_year_sales": ["enterprise", "product_id", "year"],
+    "analysis_abc": [*GROUP, "year"],
+    "analysis_abc_sales_only": [*GROUP, "year"],
+    "analysis_abc_elapsed_closings": [*GROUP, "year"],
+    "analysis_abc_pooled": ["scope", *GROUP, "year"],
+    "group_year_sales": [*GROUP, "year"],
+    "group_inventory_kpis": [*GROUP, "year"],
+    "group_profit_margin": [*GROUP, "year"],
+    "group_monthly_flow": [*GROUP, "year", "month"],
+    "group_stock_ledger": [*GROUP, "year", "month"],
+    "group_range_totals": GROUP,
+    "complete_groups": GROUP,
+    "activity_years": ["scope", "basis", "year"],
+    "yearly_totals": ["scope", "year"],
+    "dimension_snapshot": ["kind", "enterprise", "id_admin"],
+    "product_snapshot": ["enterprise", "id_admin"],
+    "product_catalog_assignment": ["enterprise", "id_admin"],
+    "movement_snapshot": ["enterprise", "id_admin"],
+    "movement_detail_snapshot": ["enterprise", "id_admin"],
+    "payment_method_labels": ["enterprise", "id_admin"],
+    "changed_products": ["enterprise", "id"],
+    "lookback_headers": ["enterprise", "id_admin"],
+    "lookback_lines": ["enterprise", "id"],
+    "last_load_time": ["enterprise", "table_name"],
+    "catalog_names": ["name"],
+    "catalog_code_lists": ["catalog"],
+    "facet_tenants": ["schema_name"],
+    "facet_brands": ["name"],
+    "facet_families": ["name"],
+    "facet_catalogs": ["name"],
+    "min_movement_date": [],
+    "validate_report_range": [],
 }
 
 
+def test_every_statement_has_a_key():
+    assert set(available()) <= set(KEYS)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("name", sorted(KEYS))
 def test_job_matches_reference_sql(spark, data_root, folder, name):
-    import os
     base = os.path.join(data_root, folder)
     con = duckdb.connect()
     duckdb_views(con, base)
     expected = con.sql(reference_sql(name)).df().to_dict("records")
     got = [r.asDict(recursive=True) for r in getattr(jobs, name)(spark, base).collect()]
-    assert_same_rows(got, expected, CASES[name])
+    assert_same_rows(got, expected, KEYS[name])
