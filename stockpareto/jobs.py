@@ -22,22 +22,34 @@ DEFAULT_PREV_AS_OF = dt.datetime(2024, 7, 1)
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Warehouse(SourceTables(spark, data_dir))
+    """The warehouse of an extract folder, shared by the jobs of one session."""
+    return Warehouse.shared(spark, data_dir)
 
 
 def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pareto classes of each company's products per year, by sales and by profit."""
-    return pabc.product_abc(warehouse(spark, data_dir))
+    from stockpareto.session import materialize
+    wh = warehouse(spark, data_dir)
+    return wh.memo("product_abc", lambda: materialize(pabc.product_abc(wh), "product_abc"))
 
 
 def _groups(spark: SparkSession, data_dir: str):
     from stockpareto.plans.analysis_abc import GroupAnalysis
-    return GroupAnalysis(warehouse(spark, data_dir))
+    wh = warehouse(spark, data_dir)
+    return wh.memo("groups", lambda: GroupAnalysis(wh))
 
 
 def analysis_abc(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per company, group and year: sales, monthly flow and stock, inventory KPIs and classes."""
-    return _groups(spark, data_dir).analysis_abc(as_of)
+    return _group_result(spark, data_dir, _as_ts(as_of), pooled=False)
+
+
+def _group_result(spark: SparkSession, data_dir: str, as_of: dt.datetime, pooled: bool) -> DataFrame:
+    """Group classes of the companies or of the pooled scope, stored once per warehouse and as_of."""
+    from stockpareto.session import materialize
+    ga = _groups(spark, data_dir)
+    name = "analysis_abc_pooled" if pooled else "analysis_abc"
+    return ga.wh.memo((name, as_of), lambda: materialize(ga.analysis_abc(as_of, pooled=pooled), name))
 
 
 def _as_ts(value) -> dt.datetime:
@@ -58,7 +70,9 @@ def _warehouse_as_extracted(spark: SparkSession, data_dir: str, cutoff: dt.datet
 
 def product_abc_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product classes per year ranked over all companies together (scope 'TODO')."""
-    return pabc.product_abc_pooled(warehouse(spark, data_dir))
+    from stockpareto.session import materialize
+    wh = warehouse(spark, data_dir)
+    return wh.memo("product_abc_pooled", lambda: materialize(pabc.product_abc_pooled(wh), "product_abc_pooled"))
 
 
 def product_abc_sales_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +90,13 @@ def product_abc_incremental(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     """Product result rows a nightly run writes when results from ``prev_as_of`` are stored."""
     as_of, prev_as_of = _as_ts(as_of), _as_ts(prev_as_of)
     stored = pabc.stamped(pabc.product_abc(_warehouse_as_extracted(spark, data_dir, prev_as_of)), prev_as_of)
-    fresh = pabc.product_abc(warehouse(spark, data_dir))
+    fresh = product_abc(spark, data_dir)
     return pabc.rows_to_write_products(fresh, stored, as_of, ["enterprise", "product_id", "year"])
 
 
 def abc_class_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year change of each product's sales and profit class."""
-    return pabc.class_migration(pabc.product_abc(warehouse(spark, data_dir)))
+    return pabc.class_migration(product_abc(spark, data_dir))
 
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +124,7 @@ def activity_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_abc_pooled(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Group analysis ranked over all companies together (scope 'TODO')."""
-    return _groups(spark, data_dir).analysis_abc(_as_ts(as_of), pooled=True)
+    return _group_result(spark, data_dir, _as_ts(as_of), pooled=True)
 
 
 def analysis_abc_sales_only(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -130,7 +144,7 @@ def analysis_abc_incremental(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     as_of, prev_as_of = _as_ts(as_of), _as_ts(prev_as_of)
     stored = GroupAnalysis(_warehouse_as_extracted(spark, data_dir, prev_as_of)).analysis_abc(prev_as_of)
     stored = stored.withColumn("last_update", F.lit(prev_as_of).cast("timestamp_ntz"))
-    fresh = _groups(spark, data_dir).analysis_abc(as_of)
+    fresh = analysis_abc(spark, data_dir, as_of)
     return rows_to_write_groups(fresh, stored, as_of)
 
 
@@ -172,10 +186,9 @@ def group_profit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_group_results(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> DataFrame:
-    """Company and pooled group results stacked with a scope column."""
-    ga = _groups(spark, data_dir)
-    company = ga.analysis_abc(as_of)
-    pooled = ga.analysis_abc(as_of, pooled=True)
+    """Company and pooled group results stacked with a scope column (stored once per as_of)."""
+    company = _group_result(spark, data_dir, as_of, pooled=False)
+    pooled = _group_result(spark, data_dir, as_of, pooled=True)
     return company.withColumn("scope", F.col("enterprise")).unionByName(pooled)
 
 
@@ -188,8 +201,7 @@ def group_performance_bands(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
 def catalog_year_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Sales, profit, units and year-end stock per catalog and year, with yearly totals."""
     from stockpareto.plans.analysis_abc import catalog_year_rollup as rollup
-    ga = _groups(spark, data_dir)
-    company = ga.analysis_abc(_as_ts(as_of))
+    company = analysis_abc(spark, data_dir, _as_ts(as_of))
     rows = company.withColumn("scope", F.col("enterprise")).unionByName(
         company.withColumn("scope", F.lit("TODO")))
     return rollup(rows)
@@ -276,9 +288,10 @@ DEFAULT_REPORT_END = "2024-06-30"
 
 
 def _product_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company and pooled product classes stacked with a scope column (stored once)."""
     from stockpareto.plans.reports import stacked_product_results
-    wh = warehouse(spark, data_dir)
-    return stacked_product_results(pabc.product_abc(wh), pabc.product_abc_pooled(wh))
+    from stockpareto.session import materialize
+    return stacked_product_results(product_abc(spark, data_dir), product_abc_pooled(spark, data_dir))
 
 
 def min_movement_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +323,7 @@ def product_abc_report(spark: SparkSession, data_dir: str, start: str = DEFAULT_
     from stockpareto.plans import reports
     ga = _groups(spark, data_dir)
     wh = ga.wh
-    results = reports.stacked_product_results(pabc.product_abc(wh), pabc.product_abc_pooled(wh))
+    results = _product_results(spark, data_dir)
     return reports.product_abc_report(wh, results, ga.product_links, ga.members, ga.complete_groups(),
                                       start, end, company, family, subfamily, brand, catalog,
                                       page, per_page, grain)

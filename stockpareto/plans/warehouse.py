@@ -14,6 +14,7 @@ line grain.  Dimension tables are small and fixed-size; AQE broadcasts them.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,20 @@ from stockpareto.operators.versions import distinct_keys, latest_versions
 from stockpareto.sources.erp import VERSION_KEYS, SourceTables
 
 DEC38_5 = T.DecimalType(38, 5)
+_SHARED: dict = {}
+
+
+def _folder_signature(data_dir: str):
+    """(name, size, mtime) of the extract files of a local folder; None when not local."""
+    path = data_dir[len("file:"):] if data_dir.startswith("file:") else data_dir
+    if "://" in path or not os.path.isdir(path):
+        return None
+    entries = []
+    for name in sorted(os.listdir(path)):
+        if name.endswith(".parquet"):
+            st = os.stat(os.path.join(path, name))
+            entries.append((name, st.st_size, st.st_mtime_ns))
+    return tuple(entries)
 
 DIMENSION_SOURCES = {"family": "linea", "subfamily": "sublinea", "brand": "productomarca"}
 
@@ -188,6 +203,32 @@ class Warehouse:
 
     def __init__(self, src: SourceTables):
         self.src = src
+        self._memo: dict = {}
+
+    @classmethod
+    def shared(cls, spark, data_dir: str) -> "Warehouse":
+        """One warehouse per session and extract folder, reused while the files are unchanged.
+
+        The stored tables (product table, monthly facts and what jobs memoize
+        on the warehouse) are then built once per load, the way a nightly
+        warehouse serves all reports.  A changed, added or removed extract
+        file gives a new warehouse.
+        """
+        key = (id(spark), os.path.abspath(data_dir), _folder_signature(data_dir))
+        if key[2] is None:
+            return cls(SourceTables(spark, data_dir))
+        wh = _SHARED.get(key)
+        if wh is None:
+            wh = cls(SourceTables(spark, data_dir))
+            _SHARED.clear()
+            _SHARED[key] = wh
+        return wh
+
+    def memo(self, key, build):
+        """A result derived from this warehouse, built once."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     @cached_property
     def producto_current(self) -> DataFrame:
@@ -199,7 +240,8 @@ class Warehouse:
 
     @cached_property
     def lines_current(self) -> DataFrame:
-        return current(self.src.movimientodetalle, "movimientodetalle")
+        """Current line versions: the warehouse line table before key resolution, stored once."""
+        return materialize(current(self.src.movimientodetalle, "movimientodetalle"), "lines_current")
 
     @cached_property
     def _products(self) -> tuple[DataFrame, DataFrame]:
@@ -218,7 +260,7 @@ class Warehouse:
     @cached_property
     def headers(self) -> DataFrame:
         """Current headers with a ledger entry (source column names plus movement_date)."""
-        return header_core(self.movimiento_current, self.src.poliza)
+        return materialize(header_core(self.movimiento_current, self.src.poliza), "headers")
 
     @cached_property
     def movements(self) -> DataFrame:
