@@ -147,3 +147,31 @@ def as_timestamp(value: str | dt.date | dt.datetime) -> dt.datetime:
     if isinstance(value, dt.date):
         return dt.datetime(value.year, value.month, value.day)
     return dt.datetime.fromisoformat(str(value).strip())
+
+
+def surrogate_key(tenant_no: Column, id_admin: Column) -> Column:
+    """A stable warehouse id: the company number in the high 32 bits, the source id below."""
+    return tenant_no.cast("bigint") * F.lit(1 << 32) + id_admin.cast("bigint")
+
+
+def utc_from_zone(ts: Column, zone: str) -> Column:
+    """A local wall-clock timestamp of ``zone`` as UTC (without zone)."""
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), ts)
+
+
+def iso_text(ts: Column) -> Column:
+    """ISO 8601 text of a timestamp."""
+    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+
+
+def years_in_range(start: Column, end: Column) -> Column:
+    """Years from the start date's through the end date's ('YYYY-MM-DD' text).
+
+    Only the start year when the end is blank; empty when reversed or malformed.
+    """
+    sy = F.try_to_number(F.substring(F.trim(start), 1, 4), F.lit("9999"))
+    ey = F.try_to_number(F.substring(F.trim(end), 1, 4), F.lit("9999"))
+    blank_end = end.isNull() | (F.trim(end) == "")
+    last = F.when(blank_end, sy).otherwise(ey)
+    ok = sy.isNotNull() & last.isNotNull() & (last >= sy)
+    return F.when(ok, F.sequence(sy.cast("int"), last.cast("int"))).otherwise(F.array().cast("array<int>"))

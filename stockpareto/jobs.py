@@ -85,13 +85,34 @@ def product_abc_rank_each_measure(spark: SparkSession, data_dir: str) -> DataFra
     return pabc.product_abc_rank_each_measure(warehouse(spark, data_dir))
 
 
+def _result_table(spark: SparkSession, results_root: str | None, name: str, stored: DataFrame):
+    """The stored result table to upsert into; a fresh one holding ``stored`` when no root is given."""
+    from stockpareto.operators.merge import SnapshotTable
+    from stockpareto.session import scratch_path
+    table = SnapshotTable(spark, results_root or scratch_path(spark, "results"), name)
+    if table.read() is None:
+        table.write(stored)
+    return table
+
+
 def product_abc_incremental(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                            prev_as_of=DEFAULT_PREV_AS_OF) -> DataFrame:
-    """Product result rows a nightly run writes when results from ``prev_as_of`` are stored."""
+                            prev_as_of=DEFAULT_PREV_AS_OF, results_root: str | None = None) -> DataFrame:
+    """Product result rows a nightly run writes when results from ``prev_as_of`` are stored.
+
+    The rows are upserted into the product result table under ``results_root``
+    (started from the ``prev_as_of`` results when it does not exist yet) and
+    returned.
+    """
+    from stockpareto.operators.merge import upsert_into
+    from stockpareto.session import materialize
     as_of, prev_as_of = _as_ts(as_of), _as_ts(prev_as_of)
+    keys = ["enterprise", "product_id", "year"]
     stored = pabc.stamped(pabc.product_abc(_warehouse_as_extracted(spark, data_dir, prev_as_of)), prev_as_of)
+    table = _result_table(spark, results_root, "product_abc", stored)
     fresh = product_abc(spark, data_dir)
-    return pabc.rows_to_write_products(fresh, stored, as_of, ["enterprise", "product_id", "year"])
+    written = materialize(pabc.rows_to_write_products(fresh, table.read(), as_of, keys), "product_rows_written")
+    upsert_into(table, written, keys)
+    return written
 
 
 def abc_class_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,14 +159,23 @@ def analysis_abc_elapsed_closings(spark: SparkSession, data_dir: str, as_of=DEFA
 
 
 def analysis_abc_incremental(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                             prev_as_of=DEFAULT_PREV_AS_OF) -> DataFrame:
-    """Group result rows a nightly run writes when results from ``prev_as_of`` are stored."""
-    from stockpareto.plans.analysis_abc import GroupAnalysis, rows_to_write_groups
+                             prev_as_of=DEFAULT_PREV_AS_OF, results_root: str | None = None) -> DataFrame:
+    """Group result rows a nightly run writes when results from ``prev_as_of`` are stored.
+
+    The rows are upserted into the group result table under ``results_root``
+    and returned.
+    """
+    from stockpareto.operators.merge import upsert_into
+    from stockpareto.plans.analysis_abc import GROUP_YEAR, GroupAnalysis, rows_to_write_groups
+    from stockpareto.session import materialize
     as_of, prev_as_of = _as_ts(as_of), _as_ts(prev_as_of)
     stored = GroupAnalysis(_warehouse_as_extracted(spark, data_dir, prev_as_of)).analysis_abc(prev_as_of)
     stored = stored.withColumn("last_update", F.lit(prev_as_of).cast("timestamp_ntz"))
+    table = _result_table(spark, results_root, "analysis_abc", stored)
     fresh = analysis_abc(spark, data_dir, as_of)
-    return rows_to_write_groups(fresh, stored, as_of)
+    written = materialize(rows_to_write_groups(fresh, table.read(), as_of), "group_rows_written")
+    upsert_into(table, written, GROUP_YEAR)
+    return written
 
 
 def complete_groups(spark: SparkSession, data_dir: str) -> DataFrame:

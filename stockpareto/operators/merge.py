@@ -83,3 +83,11 @@ class SnapshotTable:
         """Append-only tables (the load log) write the old rows plus the new ones."""
         old = self.read()
         return self.write(df if old is None else old.unionByName(df))
+
+
+def upsert_into(table: SnapshotTable, rows: DataFrame, keys: Sequence[str],
+                partition_by: Sequence[str] = ()) -> DataFrame:
+    """Upsert ``rows`` into a snapshot table by ``keys`` and return the new state."""
+    new_state = upsert(table.read(), rows, keys)
+    table.write(new_state, partition_by)
+    return table.read()

@@ -285,3 +285,15 @@ def catalog_year_rollup(rows: DataFrame) -> DataFrame:
                 .where(F.col("_g") <= 1)
                 .select("scope", "catalog", "year", "total_amount", "profit", "units_sold",
                         "actual_inventory"))
+
+
+MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july", "august",
+               "september", "october", "november", "december"]
+
+
+def monthly_wide(rows: DataFrame) -> DataFrame:
+    """The twelve month structs as 48 columns <measure>_<english month>, as the result table stores them."""
+    cols = [F.col("months")[i][m].alias(f"{m}_{name}")
+            for m in ("month_sale_u", "month_sale_p", "inventory_close_u", "inventory_close_p")
+            for i, name in enumerate(MONTH_NAMES)]
+    return rows.select(*[c for c in rows.columns if c != "months"], *cols)

@@ -86,3 +86,14 @@ def product_groups(products: DataFrame, links: DataFrame) -> DataFrame:
                     .where(F.col("catalog").isNotNull())
                     .select("enterprise", F.col("id_admin").alias("product_id"), "catalog",
                             "family_id", "subfamily_id", "create_date"))
+
+
+def insert_catalog_names(catalog: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The catalog name table after adding the mapping's names that are not yet present.
+
+    Presence ignores case and accents; new names come in their canonical spelling.
+    """
+    new = catalog_names(mapping)
+    absent = new.join(catalog.select(ci_ai(F.col("name")).alias("_k")),
+                      ci_ai(new["name"]) == F.col("_k"), "left_anti")
+    return catalog.select("name").unionByName(absent.select("name"))

@@ -141,3 +141,13 @@ class SourceTables:
         other = SourceTables(self.spark, self.base_dir)
         other._frames = {**self._frames, **frames}
         return other
+
+
+def union_tenants(frames: dict[str, DataFrame]) -> DataFrame:
+    """Stack per-company frames into one table tagged with ``enterprise`` (the schema name)."""
+    from pyspark.sql import functions as F
+    tagged = [df.withColumn("enterprise", F.lit(name)) for name, df in frames.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
