@@ -87,7 +87,16 @@ def _close(a, b, tol):
 
 
 def assert_same_rows(got_rows, exp_rows, keys, tol=2e-5):
-    """Rows keyed by ``keys`` must match column by column, numbers within ``tol``."""
+    """Rows keyed by ``keys`` must match column by column, numbers within ``tol``.
+
+    With ``keys`` None the rows are compared as multisets (tables that may hold
+    repeated rows).
+    """
+    if keys is None:
+        def bag(rows):
+            return sorted(tuple(repr(_norm(v)) for _, v in sorted(r.items())) for r in rows)
+        assert bag(got_rows) == bag(exp_rows)
+        return
     def keyed(rows):
         out = {}
         for r in rows:

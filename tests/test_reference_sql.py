@@ -47,6 +47,14 @@ KEYS = {
     "facet_families": ["name"],
     "facet_catalogs": ["name"],
     "min_movement_date": [],
+    "constraint_violations": ["rule", "enterprise", "id"],
+    "load_log_after_sync": None,
+    "facet_subfamilies": ["name"],
+    "abc_class_migration": ["enterprise", "product_id", "year"],
+    "group_performance_bands": ["scope", *GROUP, "year"],
+    "catalog_year_rollup": ["scope", "catalog", "year"],
+    "product_abc_incremental": ["enterprise", "product_id", "year"],
+    "analysis_abc_incremental": [*GROUP, "year"],
     "validate_report_range": [],
 }
 
