@@ -67,6 +67,10 @@ def _norm(v):
         return v.to_pydatetime()
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict) and set(v) == {"key", "value"}:
+        return tuple(sorted((int(k), _norm(x)) for k, x in zip(v["key"], v["value"])))
+    if isinstance(v, dict) and v and all(isinstance(k, int) for k in v):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):

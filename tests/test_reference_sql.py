@@ -47,6 +47,10 @@ KEYS = {
     "facet_families": ["name"],
     "facet_catalogs": ["name"],
     "min_movement_date": [],
+    "product_abc_report": ["scope", "enterprise", "product_id", "year"],
+    "product_catalog_report": ["enterprise", "product_id"],
+    "group_drilldown_products": ["enterprise", "product_id"],
+    "analysis_abc_report": ["scope", *GROUP, "year"],
     "constraint_violations": ["rule", "enterprise", "id"],
     "load_log_after_sync": None,
     "facet_subfamilies": ["name"],
