@@ -9,11 +9,11 @@ writes an identical snapshot.  The merge is a union plus one shuffle on the key.
 
 from __future__ import annotations
 
-import json
-import os
+import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,44 +39,63 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
 
 
 class SnapshotTable:
-    """A table stored as immutable snapshot folders plus a pointer file.
-
-    ``write`` materializes a DataFrame into a new folder and then replaces the
-    pointer (a small JSON file written to a temporary name and renamed), so the
-    switch is atomic on a POSIX or HDFS-like file system.  ``read`` returns the
-    current snapshot, or None before the first write.
+    """A table stored as immutable snapshot folders plus an append-only manifest.
+
+    ``write`` materializes a DataFrame into a new folder and only then appends
+    one manifest row (version, part, path) with Spark, so the switch to the new
+    snapshot happens in a single file commit on any file system Spark writes
+    to; readers see the previous snapshot or the new one, never a partial one.
+    A table may be split into named parts (for example one per company) that
+    are replaced independently; ``read`` returns the newest snapshot of every
+    part, or of one part.  Old snapshots are left in place for readers still
+    using them.
     """
 
+    MANIFEST_SCHEMA = "version long, part string, path string"
+    _last_version = 0
+
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
 
     @property
-    def _pointer(self) -> str:
-        return f"{self.root}/{self.name}.current.json"
-
-    def current_path(self) -> str | None:
-        if not os.path.exists(self._pointer):
+    def _manifest(self) -> str:
+        return f"{self.root}/{self.name}/_manifest"
+
+    def _entries(self) -> DataFrame | None:
+        try:
+            entries = self.spark.read.schema(self.MANIFEST_SCHEMA).json(self._manifest)
+            return entries if entries.take(1) else None
+        except AnalysisException:
             return None
-        with open(self._pointer, encoding="utf-8") as fh:
-            return json.load(fh)["path"]
 
-    def read(self) -> DataFrame | None:
-        path = self.current_path()
-        return None if path is None else self.spark.read.parquet(path)
+    def current_paths(self, part: str | None = None) -> list[str]:
+        """Path of the newest snapshot of each part (or of ``part``)."""
+        entries = self._entries()
+        if entries is None:
+            return []
+        if part is not None:
+            entries = entries.where(F.col("part") == part)
+        newest = entries.groupBy("part").agg(F.max_by("path", "version").alias("path"))
+        return sorted(r["path"] for r in newest.collect())
+
+    def read(self, part: str | None = None) -> DataFrame | None:
+        paths = self.current_paths(part)
+        if not paths:
+            return None
+        return self.spark.read.option("mergeSchema", "false").parquet(*paths)
 
-    def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        path = f"{self.root}/{self.name}/snapshot={uuid.uuid4().hex}"
+    def write(self, df: DataFrame, partition_by: Sequence[str] = (), part: str = "") -> str:
+        version = max(time.time_ns(), SnapshotTable._last_version + 1)
+        SnapshotTable._last_version = version
+        path = f"{self.root}/{self.name}/snapshot={version}-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        os.makedirs(self.root, exist_ok=True)
-        tmp = f"{self._pointer}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            json.dump({"path": path}, fh)
-        os.replace(tmp, self._pointer)
+        entry = self.spark.createDataFrame([(version, part, path)], self.MANIFEST_SCHEMA)
+        entry.coalesce(1).write.mode("append").json(self._manifest)
         return path
 
     def append(self, df: DataFrame) -> str:

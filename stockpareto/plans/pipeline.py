@@ -1,7 +1,8 @@
 """Nightly jobs: incremental sync of one company and the full rebuild.
 
 The warehouse keeps, per versioned landing table, the newest extract row of
-every key it has read (``ExtractStore``); the warehouse tables are derived from
+every key it has read (``ExtractStore``), one snapshot per company, so a
+company's refresh rewrites only that company's rows.  The warehouse tables are derived from
 those rows with the full-load rules (``plans.warehouse``), so an incremental
 load and a full load apply the same matching logic.  Every stored table is
 written as a new snapshot and switched atomically; rerunning a load merges the
@@ -33,8 +34,9 @@ class ExtractStore:
         self.tables = {t: SnapshotTable(spark, root, f"extract_{t}") for t in LOG_TABLE}
         self.log = SnapshotTable(spark, root, "table_update")
 
-    def read(self, table: str) -> DataFrame | None:
-        return self.tables[table].read()
+    def read(self, table: str, company: str | None = None) -> DataFrame | None:
+        """Stored rows of ``table``: every company's newest snapshot, or one company's."""
+        return self.tables[table].read(company)
 
     def sources(self, base: SourceTables) -> SourceTables:
         """Landing tables where the versioned ones are the stored extracts."""
@@ -56,7 +58,9 @@ def _seed(store: ExtractStore, seen: SourceTables) -> None:
                     .groupBy("enterprise").agg(F.max("created_at").alias("_since")))
         rows = (getattr(seen, table).join(F.broadcast(since), ["enterprise"], "inner")
                 .where(F.col("extracted_at") <= F.col("_since")).drop("_since"))
-        store.tables[table].write(latest_versions(rows, VERSION_KEYS[table]))
+        for company in [r["enterprise"] for r in since.select("enterprise").collect()]:
+            store.tables[table].write(latest_versions(rows.where(F.col("enterprise") == company),
+                                                      VERSION_KEYS[table]), part=company)
     if store.log.read() is None:
         store.log.write(seen.table_update)
 
@@ -105,8 +109,9 @@ def refresh_tenant(spark: SparkSession, base: SourceTables, store: ExtractStore,
     for table, rows in changes.items():
         rows = rows.cache()
         counts[LOG_TABLE[table]] = rows.count()
-        merged = latest_versions(store.read(table).unionByName(rows), VERSION_KEYS[table])
-        store.tables[table].write(merged)
+        previous = store.read(table, scope)
+        merged = rows if previous is None else latest_versions(previous.unionByName(rows), VERSION_KEYS[table])
+        store.tables[table].write(merged, part=scope)
         rows.unpersist()
     entries = [(scope, t, as_of, n) for t, n in counts.items() if n > 0]
     if entries:

@@ -21,8 +21,8 @@ state, and upserts them into the result table.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +48,11 @@ class ChangeLog:
 
     def read(self, table: str) -> DataFrame:
         path = self.folder(table)
-        if not os.path.exists(path.removeprefix("file:")):
+        try:
+            return (self.spark.read.schema(SCHEMAS[table]).option("basePath", path)
+                    .parquet(f"{path}/batch_id=*").select(*SCHEMAS[table].fieldNames()))
+        except AnalysisException:
             return self.spark.createDataFrame([], SCHEMAS[table])
-        return (self.spark.read.schema(SCHEMAS[table]).option("basePath", path)
-                .parquet(path).select(*SCHEMAS[table].fieldNames()))
 
 
 def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -75,9 +75,9 @@ def test_rebuild_twice_gives_identical_results(spark, small):
 
 
 def _snapshots(root, name):
-    import json
-    with open(os.path.join(root, "results", f"{name}.current.json"), encoding="utf-8") as fh:
-        return [json.load(fh)["path"]]
+    from stockpareto.operators.merge import SnapshotTable
+    from pyspark.sql import SparkSession
+    return SnapshotTable(SparkSession.getActiveSession(), os.path.join(root, "results"), name).current_paths()
 
 
 def test_block_count_does_not_change_the_ranking(spark, small):
