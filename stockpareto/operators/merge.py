@@ -63,22 +63,16 @@ class SnapshotTable:
     def _manifest(self) -> str:
         return f"{self.root}/{self.name}/_manifest"
 
-    def _entries(self) -> DataFrame | None:
+    def current_paths(self, part: str | None = None) -> list[str]:
+        """Path of the newest snapshot of each part (or of ``part``)."""
         try:
             entries = self.spark.read.schema(self.MANIFEST_SCHEMA).json(self._manifest)
-            return entries if entries.take(1) else None
+            if part is not None:
+                entries = entries.where(F.col("part") == part)
+            newest = entries.groupBy("part").agg(F.max_by("path", "version").alias("path")).collect()
         except AnalysisException:
-            return None
-
-    def current_paths(self, part: str | None = None) -> list[str]:
-        """Path of the newest snapshot of each part (or of ``part``)."""
-        entries = self._entries()
-        if entries is None:
             return []
-        if part is not None:
-            entries = entries.where(F.col("part") == part)
-        newest = entries.groupBy("part").agg(F.max_by("path", "version").alias("path"))
-        return sorted(r["path"] for r in newest.collect())
+        return sorted(r["path"] for r in newest)
 
     def read(self, part: str | None = None) -> DataFrame | None:
         paths = self.current_paths(part)
@@ -98,6 +92,28 @@ class SnapshotTable:
         entry.coalesce(1).write.mode("append").json(self._manifest)
         return path
 
+    def write_parts(self, df: DataFrame, part_col: str, parts: Sequence[str]) -> str:
+        """Replace the named parts at once: one partitioned write, one manifest commit.
+
+        ``parts`` lists the values of ``part_col`` being replaced (a part with no
+        rows becomes empty).  Each part's files keep ``part_col`` as a column.
+        """
+        version = max(time.time_ns(), SnapshotTable._last_version + 1)
+        SnapshotTable._last_version = version
+        path = f"{self.root}/{self.name}/snapshot={version}-{uuid.uuid4().hex}"
+        df.withColumn("_part", F.col(part_col)).write.mode("errorifexists").partitionBy("_part").parquet(path)
+        schema = df.schema
+        rows = []
+        for value in parts:
+            folder = f"{path}/_part={value}"
+            try:
+                self.spark.read.parquet(folder).schema
+            except AnalysisException:
+                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
+            rows.append((version, value, folder))
+        self.spark.createDataFrame(rows, self.MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(self._manifest)
+        return path
+
     def append(self, df: DataFrame) -> str:
         """Append-only tables (the load log) write the old rows plus the new ones."""
         old = self.read()

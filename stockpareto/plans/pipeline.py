@@ -52,16 +52,15 @@ def _seed(store: ExtractStore, seen: SourceTables) -> None:
     """Start a store from what past loads saw: rows extracted up to each company's last load."""
     log = seen.table_update
     for table, log_name in LOG_TABLE.items():
-        if store.read(table) is not None:
+        if store.tables[table].current_paths():
             continue
         since = (log.where(F.col("table_name") == log_name)
                     .groupBy("enterprise").agg(F.max("created_at").alias("_since")))
         rows = (getattr(seen, table).join(F.broadcast(since), ["enterprise"], "inner")
                 .where(F.col("extracted_at") <= F.col("_since")).drop("_since"))
-        for company in [r["enterprise"] for r in since.select("enterprise").collect()]:
-            store.tables[table].write(latest_versions(rows.where(F.col("enterprise") == company),
-                                                      VERSION_KEYS[table]), part=company)
-    if store.log.read() is None:
+        companies = [r["enterprise"] for r in since.select("enterprise").collect()]
+        store.tables[table].write_parts(latest_versions(rows, VERSION_KEYS[table]), "enterprise", companies)
+    if not store.log.current_paths():
         store.log.write(seen.table_update)
 
 
@@ -104,7 +103,10 @@ def refresh_tenant(spark: SparkSession, base: SourceTables, store: ExtractStore,
     seen = base.override(**{t: versions_up_to(getattr(base, t), as_of) for t in LOG_TABLE})
     _seed(store, seen)
     since = _company_since(store.log.read(), scope)
-    changes = read_changes(seen, scope, since, update_all)
+    # Only the company's rows are read: the filter reaches the Parquet scans.
+    own = seen.override(**{t: getattr(seen, t).where(F.col("enterprise") == scope)
+                           for t in (*LOG_TABLE, "poliza")})
+    changes = read_changes(own, scope, since, update_all)
     counts: dict[str, int] = {}
     for table, rows in changes.items():
         rows = rows.cache()
@@ -120,9 +122,9 @@ def refresh_tenant(spark: SparkSession, base: SourceTables, store: ExtractStore,
         kept = log.join(new.select("enterprise", "table_name", "created_at"),
                         ["enterprise", "table_name", "created_at"], "left_anti")
         store.log.write(kept.unionByName(new))
-    wh = Warehouse(store.sources(seen))
-    for kind in ("family", "subfamily", "brand"):
-        counts[kind] = wh.dimensions.where((F.col("kind") == kind) & (F.col("enterprise") == scope)).count()
+    dims = Warehouse(own).dimensions.where(F.col("enterprise") == scope)
+    for r in dims.groupBy("kind").count().collect():
+        counts[r["kind"]] = r["count"]
     rows = [(t, int(n)) for t, n in counts.items()]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
