@@ -97,11 +97,6 @@ def pct5(x: Column) -> Column:
     return F.round(x.cast("double"), 5)
 
 
-def sum5(x: Column) -> Column:
-    """Sum cast to decimal(38,5) (rounding half up)."""
-    return F.sum(x).cast(SUM5)
-
-
 def months_elapsed(year: Column, as_of: dt.date) -> Column:
     """12 for a past year, completed months of the current year, 0 for a future one."""
     return (F.when(year < F.lit(as_of.year), F.lit(12))

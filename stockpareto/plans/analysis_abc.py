@@ -18,7 +18,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stockpareto.functions.expressions import (SUM5, months_elapsed, pct5, round_half_away_int,
                                                safe_div)
@@ -32,9 +31,6 @@ GROUP = ["enterprise", "catalog", "family_id", "subfamily_id"]
 GROUP_YEAR = [*GROUP, "year"]
 RANK_COLUMNS = ["sales_percentage", "acc_sales_percentage", "profit_percentage",
                 "acc_profit_percentage", "sold_abc", "profit_abc", "top_products"]
-MONTH_STRUCT = T.StructType([
-    T.StructField("month_sale_u", SUM5), T.StructField("month_sale_p", SUM5),
-    T.StructField("inventory_close_u", SUM5), T.StructField("inventory_close_p", SUM5)])
 VALUE_COLUMNS = ["total_amount", "profit", "units_sold", "months", "inventory_close_u",
                  "inventory_close_p", "actual_inventory", "sold_average_month",
                  "profit_average_month", "average_selling_cost", "inventory_average_u",
@@ -249,11 +245,6 @@ def rank_groups(values: DataFrame, pooled: bool = False, n_blocks: int | None =
     return ranked.select(*cols)
 
 
-def with_company_years(pooled_values: DataFrame, wh: Warehouse) -> DataFrame:
-    """Restrict pooled group-years to the years of the group's own company."""
-    return pooled_values.join(F.broadcast(wh.line_years), ["enterprise", "year"], "left_semi")
-
-
 def rows_to_write_groups(new_rows: DataFrame, stored: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Group rows a nightly run writes: not stored, or stored in a year not later than the row's."""
     s = stored.select(*GROUP_YEAR, F.year("last_update").alias("_stored_year"))

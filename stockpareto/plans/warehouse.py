@@ -43,8 +43,6 @@ def _folder_signature(data_dir: str):
             entries.append((name, st.st_size, st.st_mtime_ns))
     return tuple(entries)
 
-DIMENSION_SOURCES = {"family": "linea", "subfamily": "sublinea", "brand": "productomarca"}
-
 
 def current(df: DataFrame, table: str) -> DataFrame:
     return latest_versions(df, VERSION_KEYS[table])

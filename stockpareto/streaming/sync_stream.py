@@ -30,9 +30,6 @@ from stockpareto.operators.merge import SnapshotTable
 from stockpareto.plans.warehouse import Warehouse
 from stockpareto.sources.erp import SCHEMAS, SourceTables
 
-STREAMED = ("movimiento", "movimientodetalle")
-
-
 class ChangeLog:
     """Append-only store of streamed extract rows, one folder per table and batch."""
 
@@ -153,7 +150,6 @@ class YearlyTotalsStream(SyncStream):
     def __init__(self, *args, **kwargs):
         super().__init__(*args, **kwargs)
         self.result = SnapshotTable(self.spark, self.root, "yearly_totals")
-        self._pending_keys: DataFrame | None = None
 
     def _touched(self, batch_id: int) -> DataFrame:
         """(enterprise, year) pairs whose totals a batch can change.
