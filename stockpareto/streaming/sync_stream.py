@@ -14,8 +14,9 @@ rules as a full load (``plans.warehouse``).  No watermark is used: a late
 correction must still be applied.
 
 ``YearlyTotalsStream`` keeps the yearly sales and profit per company current:
-each batch recomputes only the (company, year) pairs its rows touch, from the
-state, and upserts them into the result table.
+each batch recomputes only the (company, year) pairs its rows touch (current
+versions of just the lines and headers involved), replaces those rows of the
+result table and re-sums the pooled rows from the company rows.
 """
 
 from __future__ import annotations
@@ -25,10 +26,13 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from stockpareto.functions.expressions import SUM5, is_sale, line_profit
 from stockpareto.operators.merge import SnapshotTable
-from stockpareto.plans.warehouse import Warehouse
-from stockpareto.sources.erp import SCHEMAS, SourceTables
+from stockpareto.operators.versions import latest_versions
+from stockpareto.plans.warehouse import Warehouse, header_core
+from stockpareto.sources.erp import SCHEMAS, VERSION_KEYS, SourceTables
 
 class ChangeLog:
     """Append-only store of streamed extract rows, one folder per table and batch."""
@@ -144,6 +148,10 @@ class SyncStream:
         return state_warehouse(self.static, self.log)
 
 
+# Company sums are kept unrounded so the pooled rows add exact values.
+EXACT = T.DecimalType(38, 10)
+
+
 class YearlyTotalsStream(SyncStream):
     """Keeps yearly sales and profit per company (and pooled) current per batch."""
 
@@ -170,28 +178,55 @@ class YearlyTotalsStream(SyncStream):
         return (all_lines.join(keys.distinct(), ["enterprise", "id"], "left_semi")
                          .select("enterprise", F.year("fecha").alias("year")).distinct())
 
+    def _company_totals(self, touched: DataFrame) -> DataFrame:
+        """Yearly sale totals of the touched (enterprise, year) pairs, from the current state.
+
+        Only lines with some version in a touched pair get their current version
+        computed, and only the headers those lines name, so the work follows the
+        batch rather than the whole history (the log is read as a narrow key scan).
+        """
+        pairs = F.broadcast(touched)
+        log_lines = self.log.read("movimientodetalle")
+        keys = (log_lines.select("enterprise", "id", F.year("fecha").alias("year"))
+                .join(pairs, ["enterprise", "year"], "left_semi").select("enterprise", "id").distinct())
+        lines = latest_versions(log_lines.join(keys, ["enterprise", "id"], "left_semi"), VERSION_KEYS["movimientodetalle"])
+        lines = lines.withColumn("year", F.year("fecha")).join(pairs, ["enterprise", "year"], "left_semi")
+        named = lines.select("enterprise", F.col("movimiento_id").alias("poliza_ptr_id")).distinct()
+        heads = latest_versions(self.log.read("movimiento").join(named, ["enterprise", "poliza_ptr_id"], "left_semi"),
+                                VERSION_KEYS["movimiento"])
+        heads = header_core(heads, self.static.poliza).select(
+            "enterprise", F.col("poliza_ptr_id").alias("movimiento_id"), "tipo_movimiento", "cancelado")
+        sales = (lines.join(heads, ["enterprise", "movimiento_id"], "inner")
+                      .where(is_sale(F.col("tipo_movimiento"), heads["cancelado"])))
+        return (sales.groupBy(F.col("enterprise").alias("scope"), "year")
+                     .agg(F.sum("importe").alias("exact_amount"),
+                          F.sum(line_profit(F.col("importe"), F.col("costo_venta"), F.col("cantidad")))
+                           .cast(EXACT).alias("exact_profit"))
+                     .select("scope", F.col("year").cast("int"), F.col("exact_amount").cast(EXACT),
+                             "exact_profit"))
+
     def after_batch(self, batch_id: int) -> None:
-        from stockpareto.plans.product_abc import yearly_totals
-        wh = self.warehouse()
-        touched = self._touched(batch_id)
-        fresh = yearly_totals(wh)
-        company = fresh.where(F.col("scope") != "TODO").join(
-            touched.withColumnRenamed("enterprise", "scope"), ["scope", "year"], "left_semi")
-        pooled = fresh.where(F.col("scope") == "TODO").join(
-            touched.select("year").distinct(), ["year"], "left_semi")
-        changed = company.unionByName(pooled)
-        touched_scopes = (touched.select(F.col("enterprise").alias("scope"), "year")
-                          .unionByName(touched.select(F.lit("TODO").alias("scope"), "year")).distinct())
+        touched = self._touched(batch_id).cache()
+        changed = self._company_totals(touched)
+        touched_scopes = touched.select(F.col("enterprise").alias("scope"), "year")
         old = self.result.read()
-        if old is None:
-            new_state = changed
-        else:
-            new_state = old.join(touched_scopes, ["scope", "year"], "left_anti").unionByName(changed)
-        self.result.write(new_state.coalesce(1))
+        company = changed if old is None else (
+            old.where(F.col("scope") != "TODO").join(touched_scopes, ["scope", "year"], "left_anti")
+               .unionByName(changed))
+        company = company.cache()
+        pooled = (company.groupBy("year")
+                         .agg(F.sum("exact_amount").cast(EXACT).alias("exact_amount"),
+                              F.sum("exact_profit").cast(EXACT).alias("exact_profit"))
+                         .select(F.lit("TODO").alias("scope"), "year", "exact_amount", "exact_profit"))
+        self.result.write(company.unionByName(pooled).coalesce(1))
+        company.unpersist()
+        touched.unpersist()
 
     def totals(self) -> DataFrame:
+        """The maintained totals, rounded to 5 places (the stored sums are exact)."""
         current = self.result.read()
         if current is None:
             return self.spark.createDataFrame(
                 [], "scope string, year int, total_amount decimal(38,5), total_profit decimal(38,5)")
-        return current
+        return current.select("scope", "year", F.col("exact_amount").cast(SUM5).alias("total_amount"),
+                              F.col("exact_profit").cast(SUM5).alias("total_profit"))
