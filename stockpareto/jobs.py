@@ -13,9 +13,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpareto.functions.expressions import as_date, as_timestamp, payment_method_label
+from stockpareto.operators.merge import SnapshotTable, upsert_into
+from stockpareto.operators.versions import versions_up_to
+from stockpareto.plans import analysis_abc as analysis
+from stockpareto.plans import catalog as cat
+from stockpareto.plans import facts, pipeline, reports, sync
 from stockpareto.plans import product_abc as pabc
 from stockpareto.plans.warehouse import Warehouse
-from stockpareto.sources.erp import SourceTables
+from stockpareto.session import materialize, scratch_path
+from stockpareto.sources.catalog_file import read_upload, store_mapping
+from stockpareto.sources.erp import SourceTables, table_path
 
 DEFAULT_AS_OF = dt.datetime(2024, 7, 15)
 DEFAULT_PREV_AS_OF = dt.datetime(2024, 7, 1)
@@ -28,15 +36,13 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pareto classes of each company's products per year, by sales and by profit."""
-    from stockpareto.session import materialize
     wh = warehouse(spark, data_dir)
     return wh.memo("product_abc", lambda: materialize(pabc.product_abc(wh), "product_abc"))
 
 
 def _groups(spark: SparkSession, data_dir: str):
-    from stockpareto.plans.analysis_abc import GroupAnalysis
     wh = warehouse(spark, data_dir)
-    return wh.memo("groups", lambda: GroupAnalysis(wh))
+    return wh.memo("groups", lambda: analysis.GroupAnalysis(wh))
 
 
 def analysis_abc(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -46,20 +52,17 @@ def analysis_abc(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAUL
 
 def _group_result(spark: SparkSession, data_dir: str, as_of: dt.datetime, pooled: bool) -> DataFrame:
     """Group classes of the companies or of the pooled scope, stored once per warehouse and as_of."""
-    from stockpareto.session import materialize
     ga = _groups(spark, data_dir)
     name = "analysis_abc_pooled" if pooled else "analysis_abc"
     return ga.wh.memo((name, as_of), lambda: materialize(ga.analysis_abc(as_of, pooled=pooled), name))
 
 
 def _as_ts(value) -> dt.datetime:
-    from stockpareto.functions.expressions import as_timestamp
     return as_timestamp(value)
 
 
 def _warehouse_as_extracted(spark: SparkSession, data_dir: str, cutoff: dt.datetime) -> Warehouse:
     """The warehouse as a load at ``cutoff`` saw it: later extraction batches are unseen."""
-    from stockpareto.operators.versions import versions_up_to
     src = SourceTables(spark, data_dir)
     seen = src.override(**{t: versions_up_to(getattr(src, t), cutoff)
                            for t in ("producto", "movimiento", "movimientodetalle")})
@@ -70,7 +73,6 @@ def _warehouse_as_extracted(spark: SparkSession, data_dir: str, cutoff: dt.datet
 
 def product_abc_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product classes per year ranked over all companies together (scope 'TODO')."""
-    from stockpareto.session import materialize
     wh = warehouse(spark, data_dir)
     return wh.memo("product_abc_pooled", lambda: materialize(pabc.product_abc_pooled(wh), "product_abc_pooled"))
 
@@ -87,8 +89,6 @@ def product_abc_rank_each_measure(spark: SparkSession, data_dir: str) -> DataFra
 
 def _result_table(spark: SparkSession, results_root: str | None, name: str, stored: DataFrame):
     """The stored result table to upsert into; a fresh one holding ``stored`` when no root is given."""
-    from stockpareto.operators.merge import SnapshotTable
-    from stockpareto.session import scratch_path
     table = SnapshotTable(spark, results_root or scratch_path(spark, "results"), name)
     if table.read() is None:
         table.write(stored)
@@ -103,8 +103,6 @@ def product_abc_incremental(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     (started from the ``prev_as_of`` results when it does not exist yet) and
     returned.
     """
-    from stockpareto.operators.merge import upsert_into
-    from stockpareto.session import materialize
     as_of, prev_as_of = _as_ts(as_of), _as_ts(prev_as_of)
     keys = ["enterprise", "product_id", "year"]
     stored = pabc.stamped(pabc.product_abc(_warehouse_as_extracted(spark, data_dir, prev_as_of)), prev_as_of)
@@ -133,11 +131,10 @@ def product_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years with document headers and with document lines, per company and pooled."""
-    from stockpareto.plans.facts import with_pooled_scope
     wh = warehouse(spark, data_dir)
     line_years = wh.lines_current.select("enterprise", F.year("fecha").alias("year")).distinct()
-    h = with_pooled_scope(wh.header_years).withColumn("basis", F.lit("headers"))
-    ln = with_pooled_scope(line_years).withColumn("basis", F.lit("lines"))
+    h = facts.with_pooled_scope(wh.header_years).withColumn("basis", F.lit("headers"))
+    ln = facts.with_pooled_scope(line_years).withColumn("basis", F.lit("lines"))
     return h.unionByName(ln).select("scope", "basis", F.col("year").cast("int"))
 
 
@@ -165,16 +162,13 @@ def analysis_abc_incremental(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     The rows are upserted into the group result table under ``results_root``
     and returned.
     """
-    from stockpareto.operators.merge import upsert_into
-    from stockpareto.plans.analysis_abc import GROUP_YEAR, GroupAnalysis, rows_to_write_groups
-    from stockpareto.session import materialize
     as_of, prev_as_of = _as_ts(as_of), _as_ts(prev_as_of)
-    stored = GroupAnalysis(_warehouse_as_extracted(spark, data_dir, prev_as_of)).analysis_abc(prev_as_of)
+    stored = analysis.GroupAnalysis(_warehouse_as_extracted(spark, data_dir, prev_as_of)).analysis_abc(prev_as_of)
     stored = stored.withColumn("last_update", F.lit(prev_as_of).cast("timestamp_ntz"))
     table = _result_table(spark, results_root, "analysis_abc", stored)
     fresh = analysis_abc(spark, data_dir, as_of)
-    written = materialize(rows_to_write_groups(fresh, table.read(), as_of), "group_rows_written")
-    upsert_into(table, written, GROUP_YEAR)
+    written = materialize(analysis.rows_to_write_groups(fresh, table.read(), as_of), "group_rows_written")
+    upsert_into(table, written, analysis.GROUP_YEAR)
     return written
 
 
@@ -211,8 +205,7 @@ def group_inventory_kpis(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
 
 def group_profit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit margin of uncanceled sales per group and year, in percent."""
-    from stockpareto.plans.analysis_abc import profit_margin
-    return profit_margin(_groups(spark, data_dir).group_year_sales())
+    return analysis.profit_margin(_groups(spark, data_dir).group_year_sales())
 
 
 def _stored_group_results(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> DataFrame:
@@ -224,17 +217,15 @@ def _stored_group_results(spark: SparkSession, data_dir: str, as_of: dt.datetime
 
 def group_performance_bands(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Traffic-light bands of each group result's profit figures."""
-    from stockpareto.plans.analysis_abc import performance_bands
-    return performance_bands(_stored_group_results(spark, data_dir, _as_ts(as_of)))
+    return analysis.performance_bands(_stored_group_results(spark, data_dir, _as_ts(as_of)))
 
 
 def catalog_year_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Sales, profit, units and year-end stock per catalog and year, with yearly totals."""
-    from stockpareto.plans.analysis_abc import catalog_year_rollup as rollup
     company = analysis_abc(spark, data_dir, _as_ts(as_of))
     rows = company.withColumn("scope", F.col("enterprise")).unionByName(
         company.withColumn("scope", F.lit("TODO")))
-    return rollup(rows)
+    return analysis.catalog_year_rollup(rows)
 
 
 # -- warehouse tables -----------------------------------------------------------
@@ -266,7 +257,6 @@ def movement_detail_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_method_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment-form label of each current document header."""
-    from stockpareto.functions.expressions import payment_method_label
     return warehouse(spark, data_dir).movimiento_current.select(
         "enterprise", F.col("poliza_ptr_id").alias("id_admin"),
         payment_method_label(F.col("metodo_pago")).alias("payment_method"))
@@ -274,21 +264,18 @@ def payment_method_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source rows that would break warehouse keys, required values or foreign keys."""
-    from stockpareto.plans.sync import constraint_violations as violations
-    return violations(warehouse(spark, data_dir))
+    return sync.constraint_violations(warehouse(spark, data_dir))
 
 
 # -- catalogs ---------------------------------------------------------------------
 
 def catalog_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog names of the uploaded mapping, one per case/accent class."""
-    from stockpareto.plans import catalog as cat
     return cat.catalog_names(SourceTables(spark, data_dir).catalog_codes)
 
 
 def catalog_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product codes listed under each catalog of the uploaded mapping."""
-    from stockpareto.plans import catalog as cat
     return cat.catalog_code_lists(SourceTables(spark, data_dir).catalog_codes)
 
 
@@ -305,8 +292,6 @@ def catalog_upload(spark: SparkSession, data_dir: str, upload_path: str | None =
     Parquet files are accepted.  A bad file raises ``CatalogFileError`` and the
     stored mapping is left as it was.
     """
-    from stockpareto.sources.catalog_file import store_mapping, read_upload
-    from stockpareto.sources.erp import table_path
     upload = read_upload(spark, upload_path or table_path(data_dir, "catalog_codes"))
     return store_mapping(spark, upload, store_root)
 
@@ -319,28 +304,22 @@ DEFAULT_REPORT_END = "2024-06-30"
 
 def _product_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company and pooled product classes stacked with a scope column (stored once)."""
-    from stockpareto.plans.reports import stacked_product_results
-    from stockpareto.session import materialize
-    return stacked_product_results(product_abc(spark, data_dir), product_abc_pooled(spark, data_dir))
+    return reports.stacked_product_results(product_abc(spark, data_dir), product_abc_pooled(spark, data_dir))
 
 
 def min_movement_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest document header date over all companies."""
-    from stockpareto.plans import reports
     return reports.min_movement_date(warehouse(spark, data_dir))
 
 
 def validate_report_range(spark: SparkSession, data_dir: str, start: str = DEFAULT_REPORT_START) -> DataFrame:
     """Whether a report start date is present and not before the first document date."""
-    from stockpareto.plans import reports
     return reports.validate_report_range(warehouse(spark, data_dir), start)
 
 
 def group_range_totals(spark: SparkSession, data_dir: str, start: str = DEFAULT_REPORT_START,
                        end: str = DEFAULT_REPORT_END) -> DataFrame:
     """Uncanceled sales, profit and units per group between two dates."""
-    from stockpareto.functions.expressions import as_date
-    from stockpareto.plans import reports
     ga = _groups(spark, data_dir)
     return reports.group_range_totals(ga.members, ga.complete_groups(), ga.wh, as_date(start), as_date(end))
 
@@ -350,7 +329,6 @@ def product_abc_report(spark: SparkSession, data_dir: str, start: str = DEFAULT_
                        subfamily: str = "", brand: str = "", catalog: str = "", page=1, per_page: int = 10,
                        grain: str = "group") -> DataFrame:
     """Filtered, paged product report with the group's range totals and yearly statistics."""
-    from stockpareto.plans import reports
     ga = _groups(spark, data_dir)
     wh = ga.wh
     results = _product_results(spark, data_dir)
@@ -368,7 +346,6 @@ def analysis_abc_report(spark: SparkSession, data_dir: str, company: str | None
                         family: str = "", subfamily: str = "", top_product: str = "", page=1,
                         per_page: int = 10, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Filtered, paged group report over stored group results."""
-    from stockpareto.plans import reports
     results = _stored_group_results(spark, data_dir, _as_ts(as_of))
     return reports.analysis_abc_report(warehouse(spark, data_dir), results, company, year, family,
                                        subfamily, top_product, page, per_page)
@@ -378,7 +355,6 @@ def product_catalog_report(spark: SparkSession, data_dir: str, company: str | No
                            subfamily: str = "", brand: str = "", catalog: str = "", description: str = "",
                            page=1, per_page: int = 10) -> DataFrame:
     """Filtered, paged product search."""
-    from stockpareto.plans import reports
     ga = _groups(spark, data_dir)
     return reports.product_catalog_report(ga.wh, ga.product_links, company, family, subfamily, brand,
                                           catalog, description, page, per_page)
@@ -402,20 +378,17 @@ def group_drilldown_products(spark: SparkSession, data_dir: str, enterprise: str
 
 def product_abc_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored year of each product's classes and shares, as one map per product and scope."""
-    from stockpareto.plans import reports
     return reports.product_history(_product_results(spark, data_dir))
 
 
 def product_abc_history_wide(spark: SparkSession, data_dir: str, years=(2022, 2023, 2024)) -> DataFrame:
     """Product classes and shares of several years side by side."""
-    from stockpareto.plans import reports
     return reports.product_history_wide(_product_results(spark, data_dir), years)
 
 
 def report_json_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                        out_path: str | None = None) -> DataFrame:
     """Stored group results as JSON documents (and written to ``out_path`` when given)."""
-    from stockpareto.plans import reports
     as_of = _as_ts(as_of)
     rows = _stored_group_results(spark, data_dir, as_of).withColumn(
         "last_update", F.lit(as_of).cast("timestamp_ntz"))
@@ -431,34 +404,29 @@ def report_json_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 def facet_families(spark: SparkSession, data_dir: str, company: str | None = "") -> DataFrame:
     """Family names used by at least one product of the chosen company."""
-    from stockpareto.plans import reports
     return reports.facet_families(warehouse(spark, data_dir), company)
 
 
 def facet_subfamilies(spark: SparkSession, data_dir: str, company: str | None = "",
                       family: str | None = "") -> DataFrame:
     """Subfamily names of products whose family name matches the family term."""
-    from stockpareto.plans import reports
     ga = _groups(spark, data_dir)
     return reports.facet_subfamilies(ga.wh, ga.product_links, company, family)
 
 
 def facet_brands(spark: SparkSession, data_dir: str, company: str | None = "") -> DataFrame:
     """Every brand name of the chosen company, used or not."""
-    from stockpareto.plans import reports
     return reports.facet_brands(warehouse(spark, data_dir), company)
 
 
 def facet_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog names shared by all companies."""
-    from stockpareto.plans import reports
     return reports.facet_catalogs(catalog_names(spark, data_dir))
 
 
 def facet_top_flags(spark: SparkSession, data_dir: str, company: str | None = "", year=None,
                     family: str = "", subfamily: str = "") -> DataFrame:
     """Top-product flag values present among the stored product results matching the filters."""
-    from stockpareto.plans import reports
     return reports.facet_top_flags(warehouse(spark, data_dir), _product_results(spark, data_dir),
                                    company, year, family, subfamily)
 
@@ -472,35 +440,30 @@ def facet_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest load per company and table, and whether the next load is a full one."""
-    from stockpareto.plans import sync
     src = SourceTables(spark, data_dir)
     return sync.last_load_time(src.tenants, src.table_update)
 
 
 def changed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products created or modified after the company's last product load."""
-    from stockpareto.plans import sync
     wh = warehouse(spark, data_dir)
     return sync.changed_products(wh.producto_current, wh.src.table_update)
 
 
 def lookback_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headers dated after the last header load minus five days."""
-    from stockpareto.plans import sync
     wh = warehouse(spark, data_dir)
     return sync.lookback_headers(wh.headers, wh.src.table_update)
 
 
 def lookback_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines dated after the last line load minus five days."""
-    from stockpareto.plans import sync
     wh = warehouse(spark, data_dir)
     return sync.lookback_lines(wh.lines_current, wh.src.table_update)
 
 
 def load_log_after_sync(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The load log after a full sync of every company at ``as_of``."""
-    from stockpareto.plans import sync
     wh = warehouse(spark, data_dir)
     return sync.load_log_after_sync(wh.src.table_update, wh, _as_ts(as_of))
 
@@ -523,19 +486,15 @@ def refresh_tenant(spark: SparkSession, data_dir: str, company: str | None = Non
     Without a store, one is started from what the past loads in the load log
     had seen.  Returns rows written per warehouse table.
     """
-    from stockpareto.plans.pipeline import ExtractStore, refresh_tenant as refresh
-    from stockpareto.session import scratch_path
     root = state_root or scratch_path(spark, "warehouse")
     company = company if company is not None else _default_company(spark, data_dir)
-    return refresh(spark, SourceTables(spark, data_dir), ExtractStore(spark, root), company,
+    return pipeline.refresh_tenant(spark, SourceTables(spark, data_dir), pipeline.ExtractStore(spark, root), company,
                    update_all, _as_ts(as_of))
 
 
 def full_rebuild(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Nightly rebuild: sync every company, recompute all classes, switch the result tables."""
-    from stockpareto.plans.pipeline import full_rebuild as rebuild
-    from stockpareto.session import scratch_path
-    return rebuild(spark, SourceTables(spark, data_dir), root or scratch_path(spark, "nightly"), _as_ts(as_of))
+    return pipeline.full_rebuild(spark, SourceTables(spark, data_dir), root or scratch_path(spark, "nightly"), _as_ts(as_of))
 
 
 def approx_product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
