@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpareto.functions.expressions import is_sale, line_profit, stock_sign, times
+from stockpareto.operators.joins import left_lookup
 
 TODO_SCOPE = "TODO"
 
@@ -29,7 +30,7 @@ def lines_with_headers(lines_current: DataFrame, headers: DataFrame) -> DataFram
         F.col("pendiente").alias("h_pending"),
         F.col("es_entrada").alias("h_input"),
         F.col("es_salida").alias("h_output"))
-    return lines_current.join(h, ["enterprise", "movimiento_id"], "left")
+    return left_lookup(lines_current, h, ["enterprise", "movimiento_id"])
 
 
 def month_facts(lines_hdr: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def resolve_products(facts: DataFrame, product_keys: DataFrame) -> DataFrame:
     """Replace source product ids by warehouse product ids (NULL when unknown)."""
     pk = product_keys.select("enterprise", F.col("id_admin").alias("producto_id"),
                              F.col("id_admin").alias("product_id"))
-    return facts.join(pk, ["enterprise", "producto_id"], "left").drop("producto_id")
+    return left_lookup(facts, pk, ["enterprise", "producto_id"]).drop("producto_id")
 
 
 def header_years(headers: DataFrame) -> DataFrame:

@@ -109,3 +109,13 @@ def test_monthly_wide_has_48_named_columns(spark):
     assert len([c for c in wide.columns if c != "id"]) == 48
     row = wide.first()
     assert float(row[f"month_sale_u_{MONTH_NAMES[11]}"]) == 12 and not math.isnan(float(row["month_sale_u_january"]))
+
+
+def test_left_lookup_equals_a_left_join_with_null_keys(spark):
+    from stockpareto.operators.joins import left_lookup
+    rows = spark.createDataFrame([("a", 1, 10), ("a", None, 11), (None, 2, 12), ("b", 3, 13), ("a", 1, 14)],
+                                 "e string, k long, v int")
+    lookup = spark.createDataFrame([("a", 1, "x"), ("b", 9, "y")], "e string, k long, name string")
+    got = left_lookup(rows, lookup, ["e", "k"])
+    exp = rows.join(lookup, ["e", "k"], "left")
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
