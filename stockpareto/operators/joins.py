@@ -25,3 +25,35 @@ def left_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFr
     unmatched = df.where(~has_key).select(
         *df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in added])
     return matched.unionByName(unmatched)
+
+
+def skew_split_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left",
+                    hot_fraction: float = 0.001) -> DataFrame:
+    """Join ``df`` to a lookup with one row per key, with the heaviest keys joined by broadcast.
+
+    A key holding more than ``hot_fraction`` of ``df``'s rows is hot.  There
+    are at most ``1 / hot_fraction`` such keys, so the hot keys and their lookup
+    rows have a proven size bound and are broadcast; their rows never go
+    through the shuffle, where one key would otherwise fill one task.  The
+    other rows take an ordinary shuffle join.  ``how`` is 'left', 'inner' or
+    'left_anti'; rows with a NULL key are routed around the join as in
+    ``left_lookup``.
+    """
+    keys = list(keys)
+    has_key = F.lit(True)
+    for k in keys:
+        has_key = has_key & F.col(k).isNotNull()
+    keyed = df.where(has_key)
+    total = keyed.count()
+    limit = max(1, int(total * hot_fraction))
+    # Fewer than 1 / hot_fraction keys can each hold more than that share of the rows.
+    hot = F.broadcast(keyed.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
+    hot_rows = keyed.join(hot, keys, "left_semi")
+    cold_rows = keyed.join(hot, keys, "left_anti")
+    hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
+    joined = hot_rows.join(hot_lookup, keys, how).unionByName(cold_rows.join(lookup, keys, how))
+    if how == "inner":
+        return joined
+    added = [f for f in lookup.schema.fields if f.name not in keys] if how == "left" else []
+    null_rows = df.where(~has_key).select(*df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in added])
+    return joined.unionByName(null_rows)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpareto.operators.joins import skew_split_join
 from stockpareto.operators.versions import distinct_keys
 from stockpareto.plans.warehouse import Warehouse
 
@@ -122,9 +123,10 @@ def constraint_violations(wh: Warehouse) -> DataFrame:
         m.select("enterprise", F.col("poliza_ptr_id").alias("movimiento_id")),
         ["enterprise", "movimiento_id"], "left_anti"), "unknown_header", "id")
     null_product = rule(ln.where(F.col("producto_id").isNull()), "null_product", "id")
-    unknown_product = rule(ln.where(F.col("producto_id").isNotNull()).join(
-        p.select("enterprise", F.col("id").alias("producto_id")),
-        ["enterprise", "producto_id"], "left_anti"), "unknown_product", "id")
+    unknown_product = rule(skew_split_join(
+        ln.where(F.col("producto_id").isNotNull()),
+        p.select("enterprise", F.col("id").alias("producto_id")).distinct(),
+        ["enterprise", "producto_id"], how="left_anti"), "unknown_product", "id")
     parts = [null_create, dup_code, unknown_family, unknown_sub, unknown_brand, missing_ledger,
              null_header, unknown_header, null_product, unknown_product]
     out = parts[0]

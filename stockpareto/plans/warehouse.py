@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from stockpareto.functions.expressions import base_quantity, payment_method_label
 from stockpareto.plans import facts as _facts
 from stockpareto.session import materialize
-from stockpareto.operators.joins import left_lookup
+from stockpareto.operators.joins import left_lookup, skew_split_join
 from stockpareto.operators.versions import distinct_keys, latest_versions
 from stockpareto.sources.erp import VERSION_KEYS, SourceTables
 
@@ -171,8 +171,9 @@ def line_table(lines_current: DataFrame, header_keys: DataFrame, product_keys: D
                              F.col("id_admin").alias("product_id"))
     units = distinct_keys(um, ["enterprise", "id"]).select(
         "enterprise", F.col("id").alias("um_id"), F.col("nombre").alias("um"))
-    resolved = left_lookup(left_lookup(lines_current, hk, ["enterprise", "movimiento_id"]),
-                           pk, ["enterprise", "producto_id"])
+    # One product can hold a large share of all lines: its rows join by broadcast.
+    resolved = skew_split_join(left_lookup(lines_current, hk, ["enterprise", "movimiento_id"]),
+                               pk, ["enterprise", "producto_id"])
     return (resolved
             .join(units, ["enterprise", "um_id"], "left")
             .select("enterprise",

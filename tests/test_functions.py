@@ -119,3 +119,14 @@ def test_left_lookup_equals_a_left_join_with_null_keys(spark):
     got = left_lookup(rows, lookup, ["e", "k"])
     exp = rows.join(lookup, ["e", "k"], "left")
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_skew_split_join_equals_a_plain_join_with_a_hot_key(spark, how):
+    from stockpareto.operators.joins import skew_split_join
+    rows = [("a", 1, i) for i in range(400)] + [("a", k, k) for k in range(2, 60)] + [("a", None, 0), (None, 5, 1)]
+    df = spark.createDataFrame(rows, "e string, k long, v int")
+    lookup = spark.createDataFrame([("a", k, f"n{k}") for k in range(1, 40)], "e string, k long, name string")
+    got = skew_split_join(df, lookup, ["e", "k"], how=how, hot_fraction=0.1)
+    exp = df.join(lookup, ["e", "k"], how)
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
