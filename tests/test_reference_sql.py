@@ -47,6 +47,10 @@ KEYS = {
     "facet_families": ["name"],
     "facet_catalogs": ["name"],
     "min_movement_date": [],
+    "product_abc_report_product_grain": ["scope", "enterprise", "product_id", "year"],
+    "product_abc_history": ["scope", "enterprise", "product_id"],
+    "product_abc_history_wide": ["scope", "enterprise", "product_id"],
+    "facet_top_flags": ["top_products"],
     "product_abc_report": ["scope", "enterprise", "product_id", "year"],
     "product_catalog_report": ["enterprise", "product_id"],
     "group_drilldown_products": ["enterprise", "product_id"],
