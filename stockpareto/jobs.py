@@ -87,11 +87,11 @@ def product_abc_rank_each_measure(spark: SparkSession, data_dir: str) -> DataFra
     return pabc.product_abc_rank_each_measure(warehouse(spark, data_dir))
 
 
-def _result_table(spark: SparkSession, results_root: str | None, name: str, stored: DataFrame):
-    """The stored result table to upsert into; a fresh one holding ``stored`` when no root is given."""
+def _result_table(spark: SparkSession, results_root: str | None, name: str, build_stored):
+    """The stored result table to upsert into, started from ``build_stored()`` when it does not exist."""
     table = SnapshotTable(spark, results_root or scratch_path(spark, "results"), name)
     if table.read() is None:
-        table.write(stored)
+        table.write(build_stored())
     return table
 
 
@@ -105,8 +105,8 @@ def product_abc_incremental(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     """
     as_of, prev_as_of = _as_ts(as_of), _as_ts(prev_as_of)
     keys = ["enterprise", "product_id", "year"]
-    stored = pabc.stamped(pabc.product_abc(_warehouse_as_extracted(spark, data_dir, prev_as_of)), prev_as_of)
-    table = _result_table(spark, results_root, "product_abc", stored)
+    table = _result_table(spark, results_root, "product_abc", lambda: pabc.stamped(
+        pabc.product_abc(_warehouse_as_extracted(spark, data_dir, prev_as_of)), prev_as_of))
     fresh = product_abc(spark, data_dir)
     written = materialize(pabc.rows_to_write_products(fresh, table.read(), as_of, keys), "product_rows_written")
     upsert_into(table, written, keys)
@@ -163,8 +163,10 @@ def analysis_abc_incremental(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     and returned.
     """
     as_of, prev_as_of = _as_ts(as_of), _as_ts(prev_as_of)
-    stored = analysis.GroupAnalysis(_warehouse_as_extracted(spark, data_dir, prev_as_of)).analysis_abc(prev_as_of)
-    stored = stored.withColumn("last_update", F.lit(prev_as_of).cast("timestamp_ntz"))
+    def stored():
+        previous = analysis.GroupAnalysis(_warehouse_as_extracted(spark, data_dir, prev_as_of))
+        return previous.analysis_abc(prev_as_of).withColumn(
+            "last_update", F.lit(prev_as_of).cast("timestamp_ntz"))
     table = _result_table(spark, results_root, "analysis_abc", stored)
     fresh = analysis_abc(spark, data_dir, as_of)
     written = materialize(analysis.rows_to_write_groups(fresh, table.read(), as_of), "group_rows_written")
