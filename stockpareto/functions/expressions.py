@@ -128,6 +128,12 @@ def contains_ci_ai(value: Column, term: str | None) -> Column | None:
     return F.coalesce(ci_ai(value).contains(F.lit(str(term).strip())), F.lit(False))
 
 
+def ntz(value) -> Column:
+    """A timestamp literal without time zone, built from ISO text so no session zone applies."""
+    ts = as_timestamp(value)
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def as_date(value: str | dt.date | dt.datetime) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpareto.functions.expressions import as_date, as_timestamp, payment_method_label
+from stockpareto.functions.expressions import as_date, as_timestamp, ntz, payment_method_label
 from stockpareto.operators.merge import SnapshotTable, upsert_into
 from stockpareto.operators.versions import versions_up_to
 from stockpareto.plans import analysis_abc as analysis
@@ -166,7 +166,7 @@ def analysis_abc_incremental(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     def stored():
         previous = analysis.GroupAnalysis(_warehouse_as_extracted(spark, data_dir, prev_as_of))
         return previous.analysis_abc(prev_as_of).withColumn(
-            "last_update", F.lit(prev_as_of).cast("timestamp_ntz"))
+            "last_update", ntz(prev_as_of))
     table = _result_table(spark, results_root, "analysis_abc", stored)
     fresh = analysis_abc(spark, data_dir, as_of)
     written = materialize(analysis.rows_to_write_groups(fresh, table.read(), as_of), "group_rows_written")
@@ -393,7 +393,7 @@ def report_json_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """Stored group results as JSON documents (and written to ``out_path`` when given)."""
     as_of = _as_ts(as_of)
     rows = _stored_group_results(spark, data_dir, as_of).withColumn(
-        "last_update", F.lit(as_of).cast("timestamp_ntz"))
+        "last_update", ntz(as_of))
     cols = ["scope", "enterprise", "catalog", "family_id", "subfamily_id", "year"]
     rows = rows.select(*cols, *[c for c in rows.columns if c not in cols])
     docs = reports.json_documents(rows, cols)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpareto.functions.expressions import ntz
+
 
 def latest_versions(df: DataFrame, keys: Sequence[str], version_col: str = "extracted_at") -> DataFrame:
     """One row per key: the row with the greatest ``version_col``.
@@ -30,7 +32,7 @@ def latest_versions(df: DataFrame, keys: Sequence[str], version_col: str = "extr
 
 def versions_up_to(df: DataFrame, cutoff, version_col: str = "extracted_at") -> DataFrame:
     """The log as it stood at ``cutoff``: batches extracted after it are unseen."""
-    return df.where(F.col(version_col) <= F.lit(cutoff))
+    return df.where(F.col(version_col) <= ntz(cutoff))
 
 
 def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpareto.functions.expressions import (SUM5, months_elapsed, pct5, round_half_away_int,
+from stockpareto.functions.expressions import (SUM5, months_elapsed, ntz, pct5, round_half_away_int,
                                                safe_div)
 from stockpareto.operators import pareto
 from stockpareto.plans import catalog as cat
@@ -251,7 +251,7 @@ def rows_to_write_groups(new_rows: DataFrame, stored: DataFrame, as_of: dt.datet
     return (new_rows.join(s, GROUP_YEAR, "left")
                     .where(F.col("_stored_year").isNull() | (F.col("_stored_year") <= F.col("year")))
                     .drop("_stored_year")
-                    .withColumn("last_update", F.lit(as_of).cast("timestamp_ntz")))
+                    .withColumn("last_update", ntz(as_of)))
 
 
 def profit_margin(sales: DataFrame) -> DataFrame:

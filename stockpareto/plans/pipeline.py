@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpareto.functions.expressions import ntz
 from stockpareto.operators.merge import SnapshotTable
 from stockpareto.operators.versions import latest_versions, versions_up_to
 from stockpareto.plans.reports import registered_company
@@ -79,17 +80,17 @@ def read_changes(seen: SourceTables, company: str, since: dict[str, dt.datetime
     prod = wh.producto_current.where((F.col("enterprise") == company) & F.col("creado").isNotNull())
     s = since["product"]
     if s is not None and not update_all:
-        prod = prod.where((F.col("creado") > F.lit(s)) | F.coalesce(F.col("modificado") > F.lit(s), F.lit(False)))
+        prod = prod.where((F.col("creado") > ntz(s)) | F.coalesce(F.col("modificado") > ntz(s), F.lit(False)))
     heads = wh.movimiento_current.where(F.col("enterprise") == company)
     ledger = wh.headers.where(F.col("enterprise") == company).select("enterprise", "poliza_ptr_id", "movement_date")
     s = since["movements"]
     if s is not None and not update_all:
-        ledger = ledger.where(F.col("movement_date") > F.lit(s - lookback))
+        ledger = ledger.where(F.col("movement_date") > ntz(s - lookback))
     heads = heads.join(ledger.select("enterprise", "poliza_ptr_id"), ["enterprise", "poliza_ptr_id"], "left_semi")
     lines = wh.lines_current.where(F.col("enterprise") == company)
     s = since["movements_detail"]
     if s is not None and not update_all:
-        lines = lines.where(F.col("fecha") > F.lit(s - lookback))
+        lines = lines.where(F.col("fecha") > ntz(s - lookback))
     return {"producto": prod, "movimiento": heads, "movimientodetalle": lines}
 
 
@@ -145,7 +146,7 @@ def full_rebuild(spark: SparkSession, base: SourceTables, root: str, as_of: dt.d
         refresh_tenant(spark, base, store, r["schema_name"], False, as_of)
     seen = base.override(**{t: versions_up_to(getattr(base, t), as_of) for t in LOG_TABLE})
     wh = Warehouse(store.sources(seen))
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = ntz(as_of)
     products = (pabc.product_abc(wh).withColumn("scope", F.col("enterprise"))
                 .unionByName(pabc.product_abc_pooled(wh)).withColumn("last_update", stamp))
     ga = GroupAnalysis(wh)

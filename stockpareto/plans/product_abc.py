@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpareto.functions.expressions import SUM5
+from stockpareto.functions.expressions import SUM5, ntz
 from stockpareto.operators import pareto
 from stockpareto.plans.facts import TODO_SCOPE
 from stockpareto.plans.warehouse import Warehouse
@@ -186,7 +186,7 @@ def product_abc_pooled(wh: Warehouse, n_blocks: int | None = None) -> DataFrame:
 
 
 def stamped(df: DataFrame, as_of: dt.datetime) -> DataFrame:
-    return df.withColumn("last_update", F.lit(as_of).cast("timestamp_ntz"))
+    return df.withColumn("last_update", ntz(as_of))
 
 
 def rows_to_write_products(new_rows: DataFrame, stored: DataFrame, as_of: dt.datetime,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockpareto.functions.expressions import (SUM5, ci_ai, contains_ci_ai, is_sale, line_profit)
+from stockpareto.functions.expressions import SUM5, ci_ai, contains_ci_ai, is_sale, line_profit, ntz
 from stockpareto.operators.paging import paginate, paginate_clamped
 from stockpareto.plans.facts import TODO_SCOPE
 from stockpareto.plans.warehouse import Warehouse
@@ -88,7 +88,7 @@ def range_sale_lines(wh: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
     """Current sale lines dated from start 00:00 up to, not including, the day after end."""
     lo = dt.datetime(start.year, start.month, start.day)
     hi = dt.datetime(end.year, end.month, end.day) + dt.timedelta(days=1)
-    lines = wh.lines_current.where((F.col("fecha") >= F.lit(lo)) & (F.col("fecha") < F.lit(hi)))
+    lines = wh.lines_current.where((F.col("fecha") >= ntz(lo)) & (F.col("fecha") < ntz(hi)))
     h = wh.headers.select("enterprise", F.col("poliza_ptr_id").alias("movimiento_id"),
                           F.col("tipo_movimiento").alias("h_type"), F.col("cancelado").alias("h_canceled"))
     return (lines.join(h, ["enterprise", "movimiento_id"], "inner")

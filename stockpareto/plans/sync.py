@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpareto.functions.expressions import ntz
 from stockpareto.operators.joins import skew_split_join
 from stockpareto.operators.versions import distinct_keys
 from stockpareto.plans.warehouse import Warehouse
@@ -80,7 +81,7 @@ def load_counts(wh: Warehouse) -> DataFrame:
 def log_entries(counts: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Load log rows for per-table counts, only where rows were written."""
     return (counts.where(F.col("count") > 0)
-                  .select("enterprise", "table_name", F.lit(as_of).cast("timestamp_ntz").alias("created_at"),
+                  .select("enterprise", "table_name", ntz(as_of).alias("created_at"),
                           F.col("count").cast("int").alias("affected_rows")))
 
 

@@ -104,3 +104,28 @@ def test_bad_catalog_upload_is_rejected_and_mapping_kept(spark, small):
     again = jobs.catalog_upload(spark, small, upload_path=good, store_root=root)
     assert stored > 0
     assert [(r.catalog, r.code) for r in again.collect()] == [("Básicos", "0012")]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small):
+    from stockpareto.plans import reports, sync
+    from stockpareto.plans.analysis_abc import GroupAnalysis
+
+    def compute():
+        wh = Warehouse(SourceTables(spark, small))
+        ga = GroupAnalysis(wh)
+        totals = reports.group_range_totals(ga.members, ga.complete_groups(), wh,
+                                            dt.date(2023, 1, 1), dt.date(2023, 6, 30))
+        lines = sync.lookback_lines(wh.lines_current, wh.src.table_update)
+        seen = Warehouse(SourceTables(spark, small).override(
+            movimientodetalle=SourceTables(spark, small).movimientodetalle.where(
+                F.col("extracted_at") <= F.lit("2023-06-30 12:00:00").cast("timestamp_ntz"))))
+        return [d.collect() for d in (totals, lines, pabc.stamped(pabc.product_abc(wh), AS_OF), seen.lines)]
+
+    utc = compute()
+    spark.conf.set("spark.sql.session.timeZone", "America/Mexico_City")
+    try:
+        other = compute()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for a, b in zip(utc, other):
+        assert sorted(map(tuple, a)) == sorted(map(tuple, b))
