@@ -33,6 +33,15 @@ _CMP = T.DecimalType(33, 5)
 DEFAULT_CUTS = (80, 95)
 
 
+def _default_blocks(df: DataFrame) -> int:
+    """One block per shuffle partition, or per core when the setting is not a number."""
+    spark = df.sparkSession
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return max(1, spark.sparkContext.defaultParallelism)
+
+
 def running_sums(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column],
                  measures: Sequence[str], n_blocks: int | None = None,
                  suffix: str = "_running") -> DataFrame:
@@ -41,8 +50,7 @@ def running_sums(df: DataFrame, partition_cols: Sequence[str], order: Sequence[C
     ``order`` must be a total order within a partition (end it with a unique
     key).  NULL measures count as 0.
     """
-    spark = df.sparkSession
-    n = n_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = n_blocks or _default_blocks(df)
     part = [F.col(c) for c in partition_cols]
     # The block of a row comes from a range exchange whose bounds are sampled;
     # a second execution of that exchange could draw other bounds, so the
