@@ -241,7 +241,8 @@ class Warehouse:
     @cached_property
     def lines_current(self) -> DataFrame:
         """Current line versions: the warehouse line table before key resolution, stored once."""
-        return materialize(current(self.src.movimientodetalle, "movimientodetalle"), "lines_current")
+        return materialize(current(self.src.movimientodetalle, "movimientodetalle"), "lines_current",
+                           sort_within=("enterprise", "fecha"))
 
     @cached_property
     def _products(self) -> tuple[DataFrame, DataFrame]:
@@ -260,7 +261,8 @@ class Warehouse:
     @cached_property
     def headers(self) -> DataFrame:
         """Current headers with a ledger entry (source column names plus movement_date)."""
-        return materialize(header_core(self.movimiento_current, self.src.poliza), "headers")
+        return materialize(header_core(self.movimiento_current, self.src.poliza), "headers",
+                           sort_within=("enterprise", "movement_date"))
 
     @cached_property
     def movements(self) -> DataFrame:

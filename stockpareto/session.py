@@ -68,7 +68,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
 
 
-def materialize(df, name: str = "stage"):
+def materialize(df, name: str = "stage", sort_within: tuple[str, ...] = ()):
     """Write an intermediate result as Parquet under the shared checkpoint folder and read it back.
 
     Used at natural table boundaries (monthly facts, product table, group-year
@@ -81,5 +81,9 @@ def materialize(df, name: str = "stage"):
     base = checkpoint_dir(spark).rstrip("/")
     import uuid
     path = f"{base}/tables/{name}-{uuid.uuid4().hex}"
+    if sort_within:
+        # A local sort (no shuffle) gives each file tight min/max statistics on
+        # these columns, so later range filters skip row groups.
+        df = df.sortWithinPartitions(*sort_within)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
