@@ -74,6 +74,16 @@ class SnapshotTable:
             return []
         return sorted(r["path"] for r in newest)
 
+    def part_paths(self, prefix: str = "") -> dict[str, str]:
+        """{part: path of its newest snapshot} for parts whose name starts with ``prefix``."""
+        try:
+            entries = self.spark.read.schema(self.MANIFEST_SCHEMA).json(self._manifest)
+            newest = (entries.where(F.col("part").startswith(prefix)).groupBy("part")
+                             .agg(F.max_by("path", "version").alias("path")).collect())
+        except AnalysisException:
+            return {}
+        return {r["part"]: r["path"] for r in newest}
+
     def read(self, part: str | None = None) -> DataFrame | None:
         paths = self.current_paths(part)
         if not paths:
@@ -92,17 +102,21 @@ class SnapshotTable:
         entry.coalesce(1).write.mode("append").json(self._manifest)
         return path
 
-    def write_parts(self, df: DataFrame, part_col: str, parts: Sequence[str]) -> str:
+    def write_parts(self, df: DataFrame, part_col: str, parts: Sequence[str], drop: bool = False) -> str:
         """Replace the named parts at once: one partitioned write, one manifest commit.
 
         ``parts`` lists the values of ``part_col`` being replaced (a part with no
-        rows becomes empty).  Each part's files keep ``part_col`` as a column.
+        rows becomes empty).  Each part's files keep ``part_col`` as a column
+        unless ``drop`` is set.
         """
         version = max(time.time_ns(), SnapshotTable._last_version + 1)
         SnapshotTable._last_version = version
         path = f"{self.root}/{self.name}/snapshot={version}-{uuid.uuid4().hex}"
-        df.withColumn("_part", F.col(part_col)).write.mode("errorifexists").partitionBy("_part").parquet(path)
-        schema = df.schema
+        data = df.withColumn("_part", F.col(part_col))
+        if drop:
+            data = data.drop(part_col)
+        data.write.mode("errorifexists").partitionBy("_part").parquet(path)
+        schema = data.drop("_part").schema
         rows = []
         for value in parts:
             folder = f"{path}/_part={value}"

@@ -1,8 +1,8 @@
 """Nightly jobs: incremental sync of one company and the full rebuild.
 
 The warehouse keeps, per versioned landing table, the newest extract row of
-every key it has read (``ExtractStore``), one snapshot per company, so a
-company's refresh rewrites only that company's rows.  The warehouse tables are derived from
+every key it has read (``ExtractStore``), one snapshot per company (per
+company and year for lines), so a refresh rewrites only the parts it touches.  The warehouse tables are derived from
 those rows with the full-load rules (``plans.warehouse``), so an incremental
 load and a full load apply the same matching logic.  Every stored table is
 written as a new snapshot and switched atomically; rerunning a load merges the
@@ -59,12 +59,54 @@ def _seed(store: ExtractStore, seen: SourceTables) -> None:
                     .groupBy("enterprise").agg(F.max("created_at").alias("_since")))
         rows = (getattr(seen, table).join(F.broadcast(since), ["enterprise"], "inner")
                 .where(F.col("extracted_at") <= F.col("_since")).drop("_since"))
-        companies = [r["enterprise"] for r in since.select("enterprise").collect()]
-        store.tables[table].write_parts(latest_versions(rows, VERSION_KEYS[table]), "enterprise", companies)
+        current_rows = latest_versions(rows, VERSION_KEYS[table])
+        if table == "movimientodetalle":
+            current_rows = current_rows.withColumn("_store_part", line_part(F.col("enterprise"), F.col("fecha")))
+            parts = [r[0] for r in current_rows.select("_store_part").distinct().collect()]
+            store.tables[table].write_parts(current_rows, "_store_part", parts, drop=True)
+        else:
+            companies = [r["enterprise"] for r in since.select("enterprise").collect()]
+            store.tables[table].write_parts(current_rows, "enterprise", companies)
     if not store.log.current_paths():
         store.log.write(seen.table_update)
 
 
+def line_part(enterprise, fecha):
+    """Store part of a line: its company and the year of its date."""
+    return F.concat(enterprise, F.lit("__"), F.year(fecha).cast("string"))
+
+
+def merge_line_parts(table: SnapshotTable, company: str, rows: DataFrame) -> None:
+    """Merge a company's read lines into the line store, rewriting only the (company, year) parts touched.
+
+    Touched parts are those of the read rows and those holding an older
+    version of a read key (a corrected date can move a line to another year).
+    Finding the latter reads only the key columns of the company's parts.
+    """
+    keys = VERSION_KEYS["movimientodetalle"]
+    rows = rows.withColumn("_store_part", line_part(F.col("enterprise"), F.col("fecha")))
+    existing = table.part_paths(f"{company}__")
+    spark = rows.sparkSession
+    located = None
+    for part, path in existing.items():
+        ids = spark.read.parquet(path).select(*keys).withColumn("_store_part", F.lit(part))
+        located = ids if located is None else located.unionByName(ids)
+    new_parts = {r[0] for r in rows.select("_store_part").distinct().collect()}
+    old_parts = set()
+    if located is not None:
+        old_parts = {r[0] for r in located.join(rows.select(*keys), keys, "left_semi")
+                                        .select("_store_part").distinct().collect()}
+    touched = sorted(new_parts | old_parts)
+    kept = None
+    for part in touched:
+        if part in existing:
+            old = (spark.read.parquet(existing[part]).join(rows.select(*keys), keys, "left_anti")
+                   .withColumn("_store_part", F.lit(part)))
+            kept = old if kept is None else kept.unionByName(old)
+    merged = rows if kept is None else kept.unionByName(rows.select(*kept.columns))
+    table.write_parts(merged, "_store_part", touched, drop=True)
+
+
 def _company_since(log: DataFrame, company: str) -> dict[str, dt.datetime | None]:
     rows = (log.where(F.col("enterprise") == company).groupBy("table_name")
                .agg(F.max("created_at").alias("since")).collect())
@@ -112,9 +154,12 @@ def refresh_tenant(spark: SparkSession, base: SourceTables, store: ExtractStore,
     for table, rows in changes.items():
         rows = rows.cache()
         counts[LOG_TABLE[table]] = rows.count()
-        previous = store.read(table, scope)
-        merged = rows if previous is None else latest_versions(previous.unionByName(rows), VERSION_KEYS[table])
-        store.tables[table].write(merged, part=scope)
+        if table == "movimientodetalle":
+            merge_line_parts(store.tables[table], scope, rows)
+        else:
+            previous = store.read(table, scope)
+            merged = rows if previous is None else latest_versions(previous.unionByName(rows), VERSION_KEYS[table])
+            store.tables[table].write(merged, part=scope)
         rows.unpersist()
     entries = [(scope, t, as_of, n) for t, n in counts.items() if n > 0]
     if entries:
