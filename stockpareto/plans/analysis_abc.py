@@ -64,8 +64,14 @@ class GroupAnalysis:
     @cached_property
     def _pooled_group_years(self) -> DataFrame:
         g = self.complete_groups().select(*GROUP, "first_year")
-        y = F.broadcast(self.wh.line_years.select("year").distinct())
-        gy = g.join(y, F.col("year") >= F.col("first_year"), "inner")
+        y = self.wh.line_years.select("year").distinct()
+        last = y.agg(F.max("year")).first()[0]
+        if last is None:
+            return g.withColumn("year", F.lit(None).cast("int")).where(F.lit(False)).drop("first_year")
+        # Each group's own run of years, then an equi-join to the active years.
+        own = g.withColumn("year", F.explode(F.sequence(F.col("first_year"),
+                                                        F.greatest(F.col("first_year"), F.lit(last)))))
+        gy = own.join(F.broadcast(y), ["year"], "inner").where(F.col("year") >= F.col("first_year"))
         return gy.select(*GROUP, F.col("year").cast("int").alias("year"))
 
     def group_years(self, pooled: bool = False) -> DataFrame:

@@ -92,8 +92,14 @@ def product_year_spine(products: DataFrame, years: DataFrame, pooled: bool = Fal
     p = products.select("enterprise", F.col("id_admin").alias("product_id"), "description",
                         F.year("create_date").alias("create_year"))
     if pooled:
-        y = F.broadcast(years.select("year").distinct())
-        spine = p.join(y, F.col("year") >= F.col("create_year"), "inner")
+        y = years.select("year").distinct()
+        last = y.agg(F.max("year")).first()[0]
+        if last is None:
+            return p.withColumn("year", F.lit(None).cast("int")).where(F.lit(False)).drop("create_year")
+        # Each product's own run of years, then an equi-join to the active years.
+        own = p.withColumn("year", F.explode(F.sequence(F.col("create_year"),
+                                                        F.greatest(F.col("create_year"), F.lit(last)))))
+        spine = own.join(F.broadcast(y), ["year"], "inner").where(F.col("year") >= F.col("create_year"))
     else:
         y = F.broadcast(years.select("enterprise", "year"))
         spine = p.join(y, ["enterprise"], "inner").where(F.col("year") >= F.col("create_year"))

@@ -22,14 +22,10 @@ LOADED_TABLES = ("product", "movements", "movements_detail")
 LOOKBACK = dt.timedelta(days=5)
 
 
-def loaded_tables(spark) -> DataFrame:
-    return spark.createDataFrame([(t,) for t in LOADED_TABLES], "table_name string")
-
-
 def last_load_time(tenants: DataFrame, log: DataFrame) -> DataFrame:
     """Latest load per registered company and loaded table; NULL means a full load."""
     companies = tenants.select(F.col("schema_name").alias("enterprise")).distinct()
-    grid = companies.crossJoin(F.broadcast(loaded_tables(tenants.sparkSession)))
+    grid = companies.select("enterprise", F.explode(F.array(*[F.lit(t) for t in LOADED_TABLES])).alias("table_name"))
     last = log.groupBy("enterprise", "table_name").agg(F.max("created_at").alias("last_load"))
     return (grid.join(last, ["enterprise", "table_name"], "left")
                 .select("enterprise", "table_name", "last_load",
