@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpareto.llm.quality_ledger import passes, rule_ledger
+from stockpareto.llm.simhash import near_duplicates
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +20,10 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes(F.col("failed_bits"), "base")).alias("base_failed"),
         passes(F.col("failed_bits"), "v1").alias("kept"), "failed_bits")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and the smallest document id that near fingerprints lead to."""
+    found = near_duplicates(_table(spark, data_dir, "documents"), shingle=4, radius=4)
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+                        F.col("component").alias("component_id"))
