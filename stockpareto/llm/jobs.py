@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpareto.llm.packing import pack_by_powers_of_two
 from stockpareto.llm.quality_ledger import passes, rule_ledger
 from stockpareto.llm.simhash import near_duplicates
+from stockpareto.llm.token_counts import token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A tokenizer file in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measurements, failure bits and verdict under the current quality policy."""
     ledger = rule_ledger(_table(spark, data_dir, "documents"))
@@ -27,3 +36,21 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     found = near_duplicates(_table(spark, data_dir, "documents"), shingle=4, radius=4)
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as sequences of power-of-two lengths, one row per piece with a checksum of its ids."""
+    return sequence_digests(_table(spark, data_dir, "documents"))
+
+
+def sequence_digests(docs: DataFrame) -> DataFrame:
+    """What ``packed_sequences`` returns, for any table of documents."""
+    pieces = pack_by_powers_of_two(docs, _tokenizer("word_bpe_49k.json"), end_id=1, longest=2048)
+    return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("tokens").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a context of 4,096 tokens."""
+    counts = token_counts(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+    return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
