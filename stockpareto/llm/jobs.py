@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpareto.llm.packing import pack_by_powers_of_two
+from stockpareto.llm.positional_index import build_index, covered_words, find_passages
 from stockpareto.llm.quality_ledger import passes, rule_ledger
 from stockpareto.llm.simhash import near_duplicates
 from stockpareto.llm.token_counts import token_counts
@@ -54,3 +55,19 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds a context of 4,096 tokens."""
     counts = token_counts(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
     return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document shares with the benchmark: words inside common ten-word windows, and the items they come from."""
+    return passage_digests(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def passage_digests(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """What ``benchmark_passages`` returns, for any table of documents."""
+    found = find_passages(build_index(docs), benchmark, window=10)
+    items = F.array_sort(F.array_distinct(F.filter(F.transform("phrases", lambda p: p["item"]), lambda i: i.isNotNull())))
+    hit = covered_words(F.col("phrases"))
+    return (found.select("id", "n_words", hit.alias("n_hit"), items.alias("items"), "near_items")
+            .select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                    F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                    F.size("near_items").cast("long").alias("n_near_items")))
