@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpareto.llm.credential_links import credentials
 from stockpareto.llm.packing import pack_by_powers_of_two
 from stockpareto.llm.positional_index import build_index, covered_words, find_passages
 from stockpareto.llm.quality_ledger import passes, rule_ledger
@@ -71,3 +72,18 @@ def passage_digests(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                     F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
                     F.size("near_items").cast("long").alias("n_near_items")))
+
+
+def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials: counts by kind, and all places as ``kind:start:end``."""
+    found = credentials(_table(spark, data_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(F.col("id").alias("doc_id"), number("assign"), number("access"), number("hex"),
+                        F.sha2(listed(F.filter("spans", lambda s: s["strong"])), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
