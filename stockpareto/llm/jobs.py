@@ -12,6 +12,7 @@ from stockpareto.llm.packing import pack_by_powers_of_two
 from stockpareto.llm.positional_index import build_index, covered_words, find_passages
 from stockpareto.llm.quality_ledger import passes, rule_ledger
 from stockpareto.llm.simhash import near_duplicates
+from stockpareto.llm.site_quality import site_quality
 from stockpareto.llm.token_counts import token_counts
 
 
@@ -87,3 +88,10 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), number("assign"), number("access"), number("hex"),
                         F.sha2(listed(F.filter("spans", lambda s: s["strong"])), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def site_aware_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality from its text and from its source, by language section; good ones are kept."""
+    found = site_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), label_col="quality",
+                         host_col="source", path_col="lang")
+    return found.select(F.col("id").alias("doc_id"), "p_text", "p_site", "p_quality", (F.col("p_quality") >= 0.5).alias("kept"))
