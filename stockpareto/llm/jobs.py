@@ -43,14 +43,14 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as sequences of power-of-two lengths, one row per piece with a checksum of its ids."""
-    return sequence_digests(_table(spark, data_dir, "documents"))
+    return sequences(_table(spark, data_dir, "documents")).drop("tokens")
 
 
-def sequence_digests(docs: DataFrame) -> DataFrame:
-    """What ``packed_sequences`` returns, for any table of documents."""
+def sequences(docs: DataFrame) -> DataFrame:
+    """Documents as training sequences of at most 2,048 tokens: their ids, a checksum of them and where they belong."""
     pieces = pack_by_powers_of_two(docs, _tokenizer("word_bpe_49k.json"), end_id=1, longest=2048)
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("tokens").alias("ids_crc32"),
-                         "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"))
+                         "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"), "tokens")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +61,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document shares with the benchmark: words inside common ten-word windows, and the items they come from."""
-    return passage_digests(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
-
-
-def passage_digests(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """What ``benchmark_passages`` returns, for any table of documents."""
-    found = find_passages(build_index(docs), benchmark, window=10)
+    index = build_index(_table(spark, data_dir, "documents"))
+    found = find_passages(index, _table(spark, data_dir, "benchmark"), window=10)
     items = F.array_sort(F.array_distinct(F.filter(F.transform("phrases", lambda p: p["item"]), lambda i: i.isNotNull())))
     hit = covered_words(F.col("phrases"))
     return (found.select("id", "n_words", hit.alias("n_hit"), items.alias("items"), "near_items")

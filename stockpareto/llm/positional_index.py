@@ -208,3 +208,14 @@ def covered_words(phrases: Column) -> Column:
     return F.aggregate(spans, F.struct(zero.alias("total"), zero.alias("upto")), lambda s, x: F.struct(
         (s["total"] + F.greatest(zero, x["b"] - F.greatest(x["a"], s["upto"]))).alias("total"),
         F.greatest(s["upto"], x["b"]).alias("upto")), lambda s: s["total"])
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, text_col: str = "text") -> DataFrame:
+    """The rows whose texts share no window of words with a test item, with their own columns only.
+
+    Texts are told apart by a 64-bit hash, so ids may be null or repeated.
+    """
+    key = F.xxhash64(F.col(text_col))
+    found = find_passages(build_index(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key"), items, window=window)
+    shared = found.filter(F.size("phrases") > 0).select(F.col("id").alias("shared_key")).distinct()
+    return docs.join(shared, key == F.col("shared_key"), "left_anti")

@@ -128,3 +128,9 @@ def rule_ablation(ledger: DataFrame, policy: str, rules: tuple[Rule, ...] = RULE
                  .alias("n_failed"),
                  F.sum(F.when(F.col("failed_bits").bitwiseAND(F.lit(mask)) == F.col("r.bit"), F.col("count"))
                        .otherwise(0)).alias("n_only_this_rule")))
+
+
+def keep_passing(docs: DataFrame, policy: str, text_col: str = "text") -> DataFrame:
+    """The rows whose texts meet every rule of a policy, with their own columns only."""
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+    return rule_ledger(whole, "row", "text").filter(passes(F.col("failed_bits"), policy)).select("row.*")

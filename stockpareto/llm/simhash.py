@@ -22,7 +22,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpareto.llm.components import connected_components
@@ -220,3 +220,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .select("fp", "least", F.coalesce("component", "fp").alias("group")))
     joined = named.groupBy("group").agg(F.min("least").alias("component"))
     return marked.join(named.join(joined, "group").select("fp", "component"), "fp").select("id", "fp", "component")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
+                         radius: int = 4) -> DataFrame:
+    """One row of every group of near duplicates, that of the smallest id, with its own columns only.
+
+    Of rows that repeat the id, one stays.  Rows with a null id belong to nobody's
+    copies and all stay.
+    """
+    marks = near_duplicates(docs, id_col, text_col, shingle, radius)
+    copies = marks.filter("id != component").select("id").distinct()
+    name = F.col(f"`{id_col}`")
+    content = F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind])
+    same = Window.partitionBy(F.col("row.id"), F.when(F.col("row.id").isNull(), F.col("row.content"))).orderBy("row.content")
+    rows = (docs.join(copies, name == copies["id"], "left_anti")
+            .select(F.struct(name.alias("id"), content.alias("content")).alias("row"),
+                    F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("kept")))
+    return (rows.withColumn("number", F.row_number().over(same))
+            .filter("number = 1 OR row.id IS NULL").select("kept.*"))
