@@ -11,6 +11,7 @@ or null id are packed one by one.  Other input columns are ignored.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -21,31 +22,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 BATCH = 512
+#: Words encoded in one call.
+LINE = 128
 
 
 class WordEncoder:
-    """Token ids of texts by a tokenizer that never looks across white space, word by word.
+    """Token ids of texts by a tokenizer that ignores case and never looks across white space, word by word.
 
     Words repeat, so the ids of those seen are kept, as little-endian unsigned
-    32-bit numbers.
+    32-bit numbers.  New words of letters only are encoded many to a line, which
+    costs less than one by one; the line's ids are told apart by the tokens that
+    end a word.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        suffix = json.loads(definition)["model"]["end_of_word_suffix"]
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[k for token, k in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4") for e in found]
+
+    def _learn(self, words: list[str]) -> None:
+        single = [word for word in words if not word.isalpha()]
+        plain = [word for word in words if word.isalpha()]
+        lines = [plain[k:k + LINE] for k in range(0, len(plain), LINE)]
+        for line, ids in zip(lines, self._ids([" ".join(line) for line in lines]), strict=True):
+            cuts = np.flatnonzero(self.ends[ids]) + 1
+            if len(cuts) != len(line):  # a word of several parts
+                single += line
+                continue
+            data, at = ids.tobytes(), [0, *(4 * cuts).tolist()]
+            self.known.update((word.encode(), data[a:b]) for word, a, b in zip(line, at, at[1:], strict=False))
+        self.known.update((word.encode(), ids.tobytes()) for word, ids in zip(single, self._ids(single), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        split = [text.encode().split() for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, found, strict=True))
+        split = []
+        for text in texts:
+            data = text.encode()
+            # A combining accent (U+0300 to U+036F) may join with a capital and not with its small letter.
+            split.append((data if b"\xcc" in data or b"\xcd" in data else data.lower()).split())
+        self._learn([word.decode() for word in set().union(*split).difference(self.known)])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
