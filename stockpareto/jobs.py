@@ -9,6 +9,7 @@ stream), and those report small per-table counts.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from stockpareto.plans.warehouse import Warehouse
 from stockpareto.session import materialize, scratch_path
 from stockpareto.sources.catalog_file import read_upload, store_mapping
 from stockpareto.sources.erp import SourceTables, table_path
+from stockpareto.sources.sinks import write_json
 
 DEFAULT_AS_OF = dt.datetime(2024, 7, 15)
 DEFAULT_PREV_AS_OF = dt.datetime(2024, 7, 1)
@@ -87,32 +89,55 @@ def product_abc_rank_each_measure(spark: SparkSession, data_dir: str) -> DataFra
     return pabc.product_abc_rank_each_measure(warehouse(spark, data_dir))
 
 
-def _result_table(spark: SparkSession, results_root: str | None, name: str, build_stored):
-    """The stored result table to upsert into, started from ``build_stored()`` when it does not exist."""
-    table = SnapshotTable(spark, results_root or scratch_path(spark, "results"), name)
-    if table.read() is None:
-        table.write(build_stored())
-    return table
+def _upsert_results(table: SnapshotTable, rows: DataFrame, keys: list[str]) -> None:
+    upsert_into(table, rows, ["scope", *keys])
+
+
+def _company_scope(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("scope", F.col("enterprise"))
+
+
+PRODUCT_YEAR = ["enterprise", "product_id", "year"]
 
 
 def product_abc_incremental(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                             prev_as_of=DEFAULT_PREV_AS_OF, results_root: str | None = None) -> DataFrame:
     """Product result rows a nightly run writes when results from ``prev_as_of`` are stored.
 
-    The rows are upserted into the product result table under ``results_root``
-    (started from the ``prev_as_of`` results when it does not exist yet) and
-    returned.
+    The rows are upserted into the product result table under ``results_root``, the
+    one that ``full_rebuild`` writes (started from the ``prev_as_of`` results when it
+    does not exist yet), and returned.
     """
     as_of, prev_as_of = _as_ts(as_of), _as_ts(prev_as_of)
-    keys = ["enterprise", "product_id", "year"]
-    table = _result_table(spark, results_root, "product_abc", lambda: pabc.stamped(
-        pabc.product_abc(_warehouse_as_extracted(spark, data_dir, prev_as_of)), prev_as_of))
-    fresh = product_abc(spark, data_dir)
-    written = materialize(pabc.rows_to_write_products(fresh, table.read(), as_of, keys), "product_rows_written")
-    upsert_into(table, written, keys)
+    table = pipeline.result_table(spark, results_root or scratch_path(spark, "nightly"), "product_abc")
+    if table.read() is None:
+        table.write(_company_scope(pabc.stamped(pabc.product_abc(_warehouse_as_extracted(spark, data_dir, prev_as_of)), prev_as_of)))
+    stored = table.read().where(F.col("scope") == F.col("enterprise"))
+    written = materialize(pabc.rows_to_write_products(product_abc(spark, data_dir), stored, as_of, PRODUCT_YEAR), "product_rows_written")
+    _upsert_results(table, _company_scope(written), PRODUCT_YEAR)
     return written
 
 
+def nightly_results_table(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, prev_as_of=DEFAULT_PREV_AS_OF,
+                          results_root: str | None = None) -> DataFrame:
+    """The stored product results after a rebuild at ``prev_as_of`` and an incremental run at ``as_of``.
+
+    Company and pooled rows share one table.  The second night upserts what it writes
+    and clears nothing; the group results are kept in the same way.
+    """
+    as_of, prev_as_of = _as_ts(as_of), _as_ts(prev_as_of)
+    root = results_root or scratch_path(spark, "nightly")
+    products, groups = (pipeline.result_table(spark, root, name) for name in ("product_abc", "analysis_abc"))
+    if products.read() is None:
+        before = _warehouse_as_extracted(spark, data_dir, prev_as_of)
+        pipeline.write_results(before, analysis.GroupAnalysis(before), spark, root, prev_as_of)
+    product_abc_incremental(spark, data_dir, as_of, prev_as_of, root)
+    _upsert_results(products, pabc.stamped(product_abc_pooled(spark, data_dir), as_of), PRODUCT_YEAR)
+    analysis_abc_incremental(spark, data_dir, as_of, prev_as_of, root)
+    _upsert_results(groups, pabc.stamped(analysis_abc_pooled(spark, data_dir, as_of), as_of), analysis.GROUP_YEAR)
+    return products.read().select("scope", *PRODUCT_YEAR, *pabc.RESULT_COLUMNS, "last_update")
+
+
 def abc_class_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year change of each product's sales and profit class."""
     return pabc.class_migration(product_abc(spark, data_dir))
@@ -159,18 +184,17 @@ def analysis_abc_incremental(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
                              prev_as_of=DEFAULT_PREV_AS_OF, results_root: str | None = None) -> DataFrame:
     """Group result rows a nightly run writes when results from ``prev_as_of`` are stored.
 
-    The rows are upserted into the group result table under ``results_root``
-    and returned.
+    The rows are upserted into the group result table under ``results_root``, the one
+    that ``full_rebuild`` writes, and returned.
     """
     as_of, prev_as_of = _as_ts(as_of), _as_ts(prev_as_of)
-    def stored():
+    table = pipeline.result_table(spark, results_root or scratch_path(spark, "nightly"), "analysis_abc")
+    if table.read() is None:
         previous = analysis.GroupAnalysis(_warehouse_as_extracted(spark, data_dir, prev_as_of))
-        return previous.analysis_abc(prev_as_of).withColumn(
-            "last_update", ntz(prev_as_of))
-    table = _result_table(spark, results_root, "analysis_abc", stored)
-    fresh = analysis_abc(spark, data_dir, as_of)
-    written = materialize(analysis.rows_to_write_groups(fresh, table.read(), as_of), "group_rows_written")
-    upsert_into(table, written, analysis.GROUP_YEAR)
+        table.write(_company_scope(pabc.stamped(previous.analysis_abc(prev_as_of), prev_as_of)))
+    stored = table.read().where(F.col("scope") == F.col("enterprise"))
+    written = materialize(analysis.rows_to_write_groups(analysis_abc(spark, data_dir, as_of), stored, as_of), "group_rows_written")
+    _upsert_results(table, _company_scope(written), analysis.GROUP_YEAR)
     return written
 
 
@@ -196,6 +220,11 @@ def group_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return _groups(spark, data_dir).group_stock_ledger()
 
 
+def group_stock_ledger_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end stock per group over the pooled years, those in which only another company traded included."""
+    return _groups(spark, data_dir).group_stock_ledger(pooled=True).select(F.lit(facts.TODO_SCOPE).alias("scope"), "*")
+
+
 def group_inventory_kpis(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Year-end stock, monthly averages, days of inventory and monthly ROI per group-year."""
     return _groups(spark, data_dir).group_values(_as_ts(as_of)).select(
@@ -331,12 +360,25 @@ def product_abc_report(spark: SparkSession, data_dir: str, start: str = DEFAULT_
                        subfamily: str = "", brand: str = "", catalog: str = "", page=1, per_page: int = 10,
                        grain: str = "group") -> DataFrame:
     """Filtered, paged product report with the group's range totals and yearly statistics."""
+    return _product_report(spark, data_dir, start, end, company, family, subfamily, brand, catalog,
+                           [page], per_page, grain).drop("page")
+
+
+def _product_report(spark: SparkSession, data_dir: str, start: str, end: str | None, company: str | None = "",
+                    family: str = "", subfamily: str = "", brand: str = "", catalog: str = "", pages=(1,),
+                    per_page: int = 10, grain: str = "group") -> DataFrame:
     ga = _groups(spark, data_dir)
     wh = ga.wh
     results = _product_results(spark, data_dir)
     return reports.product_abc_report(wh, results, ga.product_links, ga.members, ga.complete_groups(),
                                       start, end, company, family, subfamily, brand, catalog,
-                                      page, per_page, grain)
+                                      pages, per_page, grain)
+
+
+def product_abc_report_deep_page(spark: SparkSession, data_dir: str, start: str = "2022-01-01",
+                                 end: str = DEFAULT_REPORT_END) -> DataFrame:
+    """The middle page, the last one and the one after it of the whole product report, numbered in their order."""
+    return _product_report(spark, data_dir, start, end, pages=lambda n: [math.ceil(n / 2), n, n + 1])
 
 
 def product_abc_report_product_grain(spark: SparkSession, data_dir: str, **params) -> DataFrame:
@@ -390,15 +432,15 @@ def product_abc_history_wide(spark: SparkSession, data_dir: str, years=(2022, 20
 
 def report_json_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                        out_path: str | None = None) -> DataFrame:
-    """Stored group results as JSON documents (and written to ``out_path`` when given)."""
+    """Stored group results as JSON documents, also written as files to ``out_path``."""
     as_of = _as_ts(as_of)
     rows = _stored_group_results(spark, data_dir, as_of).withColumn(
         "last_update", ntz(as_of))
     cols = ["scope", "enterprise", "catalog", "family_id", "subfamily_id", "year"]
     rows = rows.select(*cols, *[c for c in rows.columns if c not in cols])
     docs = reports.json_documents(rows, cols)
-    if out_path:
-        docs.select("json").write.mode("overwrite").text(out_path)
+    docs = materialize(docs, "group-documents")
+    write_json(docs, out_path or scratch_path(spark, "group-json"))
     return docs
 
 
@@ -494,9 +536,11 @@ def refresh_tenant(spark: SparkSession, data_dir: str, company: str | None = Non
                    update_all, _as_ts(as_of))
 
 
-def full_rebuild(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+def full_rebuild(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None,
+                 update_all: bool = False) -> DataFrame:
     """Nightly rebuild: sync every company, recompute all classes, switch the result tables."""
-    return pipeline.full_rebuild(spark, SourceTables(spark, data_dir), root or scratch_path(spark, "nightly"), _as_ts(as_of))
+    return pipeline.full_rebuild(spark, SourceTables(spark, data_dir), root or scratch_path(spark, "nightly"),
+                                 _as_ts(as_of), update_all)
 
 
 def approx_product_abc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ writes an identical snapshot.  The merge is a union plus one shuffle on the key.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Sequence
@@ -23,21 +24,23 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
     """New table state: source rows replace target rows of the same key; others are kept.
 
     When several source rows share a key, the one with the greatest
-    ``order_col`` wins (any of them when ``order_col`` is None, for sources that
-    hold one row per key).  Columns follow the source.
+    ``order_col`` wins; without ``order_col`` the source must hold one row per key.
+    Columns follow the source.
     """
     src = source
     if order_col is not None:
         w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
         src = src.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-    else:
-        src = src.dropDuplicates(list(keys))
     if target is None:
         return src
     kept = target.select(*source.columns).join(src.select(*keys), list(keys), "left_anti")
     return kept.unionByName(src)
 
 
+class DamagedTableError(RuntimeError):
+    """A stored table whose manifest exists but lists no snapshot."""
+
+
 class SnapshotTable:
     """A table stored as immutable snapshot folders plus an append-only manifest.
 
@@ -63,27 +66,28 @@ class SnapshotTable:
     def _manifest(self) -> str:
         return f"{self.root}/{self.name}/_manifest"
 
-    def current_paths(self, part: str | None = None) -> list[str]:
-        """Path of the newest snapshot of each part (or of ``part``)."""
-        try:
-            entries = self.spark.read.schema(self.MANIFEST_SCHEMA).json(self._manifest)
-            if part is not None:
-                entries = entries.where(F.col("part") == part)
-            newest = entries.groupBy("part").agg(F.max_by("path", "version").alias("path")).collect()
-        except AnalysisException:
-            return []
-        return sorted(r["path"] for r in newest)
-
-    def part_paths(self, prefix: str = "") -> dict[str, str]:
-        """{part: path of its newest snapshot} for parts whose name starts with ``prefix``."""
+    def part_paths(self) -> dict[str, str]:
+        """{part: path of its newest snapshot}; empty for a table that was never written.
+
+        Only a missing manifest means that.  A manifest that cannot be read, or
+        lists nothing, is an error: taking it for an empty table would let the
+        next load start from nothing.
+        """
         try:
-            entries = self.spark.read.schema(self.MANIFEST_SCHEMA).json(self._manifest)
-            newest = (entries.where(F.col("part").startswith(prefix)).groupBy("part")
-                             .agg(F.max_by("path", "version").alias("path")).collect())
-        except AnalysisException:
+            entries = self.spark.read.schema(self.MANIFEST_SCHEMA).option("mode", "FAILFAST").json(self._manifest)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
+        newest = entries.groupBy("part").agg(F.max_by("path", "version").alias("path")).collect()
+        if not newest:
+            raise DamagedTableError(f"{self._manifest} lists no snapshot")
         return {r["part"]: r["path"] for r in newest}
 
+    def current_paths(self, part: str | None = None) -> list[str]:
+        """Path of the newest snapshot of each part (or of ``part``)."""
+        return sorted({path for name, path in self.part_paths().items() if part is None or name == part})
+
     def read(self, part: str | None = None) -> DataFrame | None:
         paths = self.current_paths(part)
         if not paths:
@@ -112,27 +116,23 @@ class SnapshotTable:
         version = max(time.time_ns(), SnapshotTable._last_version + 1)
         SnapshotTable._last_version = version
         path = f"{self.root}/{self.name}/snapshot={version}-{uuid.uuid4().hex}"
-        data = df.withColumn("_part", F.col(part_col))
+        data = df.withColumn("_part", F.md5(F.col(part_col)))
         if drop:
             data = data.drop(part_col)
         data.write.mode("errorifexists").partitionBy("_part").parquet(path)
-        schema = data.drop("_part").schema
-        rows = []
-        for value in parts:
-            folder = f"{path}/_part={value}"
-            try:
-                self.spark.read.parquet(folder).schema
-            except AnalysisException:
-                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
-            rows.append((version, value, folder))
+        # Folders are named by digest, so a part may have any name.
+        written = {r["_part"] for r in self.spark.read.schema(data.schema).parquet(path).select("_part").distinct().collect()}
+        folders = {value: hashlib.md5(value.encode()).hexdigest() for value in parts}
+        if unlisted := written - set(folders.values()):
+            raise ValueError(f"{len(unlisted)} parts have rows but are not among the parts to replace")
+        empty = f"{path}-empty"
+        if set(folders.values()) - written:
+            self.spark.createDataFrame([], data.drop("_part").schema).write.mode("errorifexists").parquet(empty)
+        rows = [(version, value, f"{path}/_part={folder}" if folder in written else empty)
+                for value, folder in folders.items()]
         self.spark.createDataFrame(rows, self.MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(self._manifest)
         return path
 
-    def append(self, df: DataFrame) -> str:
-        """Append-only tables (the load log) write the old rows plus the new ones."""
-        old = self.read()
-        return self.write(df if old is None else old.unionByName(df))
-
 
 def upsert_into(table: SnapshotTable, rows: DataFrame, keys: Sequence[str],
                 partition_by: Sequence[str] = ()) -> DataFrame:

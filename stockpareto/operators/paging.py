@@ -1,9 +1,9 @@
 """Ordered, paged slices of a report.
 
-A page is taken with ``orderBy().offset().limit()``, which Spark plans as a
-top-k (each task keeps only its best offset + per_page rows), and the row count
-comes from one aggregate.  Positions inside the page are numbered over at most
-``per_page`` rows, so no step needs a window over the whole report.
+A report's rows are numbered in their order without a window over the whole
+report: they are range-partitioned and sorted, and each partition's numbers start
+after the rows of the partitions before it.  A page far down the report then costs
+as much as the first one.
 """
 
 from __future__ import annotations
@@ -11,47 +11,56 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockpareto.operators.pareto import running_sums
+from stockpareto.session import materialize
+
 
 def parse_page(page) -> int:
-    """A page number; anything that is not a positive integer gives page 1."""
+    """The page asked for; anything that is not an integer asks for page 1."""
     try:
-        value = int(str(page).strip())
+        return int(str(page).strip())
     except (TypeError, ValueError):
         return 1
-    return value if value >= 1 else 1
 
 
-def _slice(df: DataFrame, order: Sequence[Column], page: int, per_page: int) -> DataFrame:
-    offset = (page - 1) * per_page
-    top = df.orderBy(*order).offset(offset).limit(per_page) if offset else df.orderBy(*order).limit(per_page)
-    w = Window.orderBy(*order)
-    return top.withColumn("position", (F.row_number().over(w) + F.lit(offset)).cast("bigint"))
+def _ranked(df: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, int]:
+    """The rows with their ``position`` from 1 in a total order, and how many there are."""
+    numbered = running_sums(df.withColumn("_one", F.lit(1).cast("bigint")), [], order, ["_one"])
+    ranked = materialize(numbered.withColumnRenamed("_one_running", "position").drop("_one"), "report")
+    return ranked, ranked.count()
+
+
+def _page(ranked: DataFrame, page: int, per_page: int) -> DataFrame:
+    return ranked.where(F.col("position").between((page - 1) * per_page + 1, page * per_page))
 
 
-def paginate(df: DataFrame, order: Sequence[Column], page=1, per_page: int = 10) -> DataFrame:
-    """Page ``page`` of the ordered report with ``position`` and ``n_pages``.
+def paginate(df: DataFrame, order: Sequence[Column], pages=(1,), per_page: int = 10) -> DataFrame:
+    """Pages of the ordered report with ``position``, ``page`` and ``n_pages``.
 
-    Past the end the page is empty; a report without rows has 0 pages.
+    ``pages`` lists the pages, or is a function of their number.  Outside the report
+    a page is empty, and a report without rows has 0 pages.
     """
-    page = parse_page(page)
-    n_rows = df.count()
-    n_pages = math.ceil(n_rows / per_page) if n_rows else 0
-    return _slice(df, order, page, per_page).withColumn("n_pages", F.lit(n_pages).cast("bigint"))
+    ranked, n_rows = _ranked(df, order)
+    n_pages = math.ceil(n_rows / per_page)
+    wanted = {parse_page(page) for page in (pages(n_pages) if callable(pages) else pages)}
+    page = F.ceil(F.col("position") / per_page).cast("bigint")
+    return (ranked.withColumn("page", page).where(F.col("page").isin(sorted(wanted)))
+            .withColumn("n_pages", F.lit(n_pages).cast("bigint")))
 
 
 def paginate_clamped(df: DataFrame, order: Sequence[Column], page=1, per_page: int = 10) -> DataFrame:
-    """Page with at least one page; an out-of-range page shows the last one.
+    """Page of a report with at least one page; any page outside the report shows the last one.
 
     Adds ``position``, ``page``, ``n_pages``, ``has_next`` and ``has_previous``.
     """
-    requested = parse_page(page)
-    n_rows = df.count()
+    ranked, n_rows = _ranked(df, order)
     n_pages = max(1, math.ceil(n_rows / per_page))
-    shown = min(requested, n_pages)
-    return (_slice(df, order, shown, per_page)
+    requested = parse_page(page)
+    shown = requested if 1 <= requested <= n_pages else n_pages
+    return (_page(ranked, shown, per_page)
             .withColumn("page", F.lit(shown).cast("int"))
             .withColumn("n_pages", F.lit(n_pages).cast("bigint"))
             .withColumn("has_next", F.lit(shown < n_pages))

@@ -6,8 +6,8 @@ company and year for lines), so a refresh rewrites only the parts it touches.  T
 those rows with the full-load rules (``plans.warehouse``), so an incremental
 load and a full load apply the same matching logic.  Every stored table is
 written as a new snapshot and switched atomically; rerunning a load merges the
-same rows again (newest version wins) and upserts the same log entries, so a
-rerun after a crash gives the same state.
+same rows again (newest version wins) and logs nothing twice, so a rerun after a
+crash gives the same state.
 """
 
 from __future__ import annotations
@@ -18,20 +18,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpareto.functions.expressions import ntz
-from stockpareto.operators.merge import SnapshotTable
+from stockpareto.operators.merge import SnapshotTable, upsert_into
 from stockpareto.operators.versions import latest_versions, versions_up_to
+from stockpareto.plans import catalog as cat
+from stockpareto.plans import product_abc as pabc
+from stockpareto.plans.analysis_abc import GroupAnalysis
 from stockpareto.plans.reports import registered_company
-from stockpareto.plans.warehouse import Warehouse
+from stockpareto.plans.sync import LOOKBACK
+from stockpareto.plans.warehouse import Warehouse, dimension_rows, product_table
+from stockpareto.session import materialize
+from stockpareto.sources.catalog_file import catalog_store
 from stockpareto.sources.erp import SCHEMAS, VERSION_KEYS, SourceTables
 
 LOG_TABLE = {"producto": "product", "movimiento": "movements", "movimientodetalle": "movements_detail"}
 
 
 class ExtractStore:
-    """Newest extract row per key of the versioned landing tables, plus the load log."""
+    """Newest extract row per key of the versioned landing tables, the load log and the warehouse tables."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.warehouse = {t: SnapshotTable(spark, root, t) for t in ("family", "subfamily", "brand", "catalog", "product")}
+        self.uploads = catalog_store(spark, root)
         self.tables = {t: SnapshotTable(spark, root, f"extract_{t}") for t in LOG_TABLE}
         self.log = SnapshotTable(spark, root, "table_update")
 
@@ -39,6 +47,11 @@ class ExtractStore:
         """Stored rows of ``table``: every company's newest snapshot, or one company's."""
         return self.tables[table].read(company)
 
+    def mapping(self, base: SourceTables) -> DataFrame:
+        """The code-to-catalog mapping in force: the stored upload, else the one among the landing tables."""
+        stored = self.uploads.read()
+        return base.catalog_codes if stored is None else stored
+
     def sources(self, base: SourceTables) -> SourceTables:
         """Landing tables where the versioned ones are the stored extracts."""
         frames = {t: (self.read(t) if self.read(t) is not None
@@ -49,6 +62,11 @@ class ExtractStore:
         return base.override(**frames)
 
 
+def result_table(spark: SparkSession, root: str, name: str) -> SnapshotTable:
+    """The stored results ``product_abc`` or ``analysis_abc``: company and pooled rows together, told apart by ``scope``."""
+    return SnapshotTable(spark, f"{root}/results", name)
+
+
 def _seed(store: ExtractStore, seen: SourceTables) -> None:
     """Start a store from what past loads saw: rows extracted up to each company's last load."""
     log = seen.table_update
@@ -73,38 +91,30 @@ def _seed(store: ExtractStore, seen: SourceTables) -> None:
 
 def line_part(enterprise, fecha):
     """Store part of a line: its company and the year of its date."""
-    return F.concat(enterprise, F.lit("__"), F.year(fecha).cast("string"))
+    return F.concat(enterprise, F.lit("__"), F.coalesce(F.year(fecha).cast("string"), F.lit("none")))
 
 
 def merge_line_parts(table: SnapshotTable, company: str, rows: DataFrame) -> None:
     """Merge a company's read lines into the line store, rewriting only the (company, year) parts touched.
 
-    Touched parts are those of the read rows and those holding an older
-    version of a read key (a corrected date can move a line to another year).
-    Finding the latter reads only the key columns of the company's parts.
+    Touched parts are those of the read rows and those holding another version
+    of a read key (a corrected date can move a line to another year).  Finding the
+    latter reads only the key columns of the company's parts.  The newest version
+    of a key stays, whichever side it is on.
     """
     keys = VERSION_KEYS["movimientodetalle"]
-    rows = rows.withColumn("_store_part", line_part(F.col("enterprise"), F.col("fecha")))
-    existing = table.part_paths(f"{company}__")
-    spark = rows.sparkSession
-    located = None
-    for part, path in existing.items():
-        ids = spark.read.parquet(path).select(*keys).withColumn("_store_part", F.lit(part))
-        located = ids if located is None else located.unionByName(ids)
-    new_parts = {r[0] for r in rows.select("_store_part").distinct().collect()}
-    old_parts = set()
-    if located is not None:
-        old_parts = {r[0] for r in located.join(rows.select(*keys), keys, "left_semi")
-                                        .select("_store_part").distinct().collect()}
-    touched = sorted(new_parts | old_parts)
-    kept = None
-    for part in touched:
-        if part in existing:
-            old = (spark.read.parquet(existing[part]).join(rows.select(*keys), keys, "left_anti")
-                   .withColumn("_store_part", F.lit(part)))
-            kept = old if kept is None else kept.unionByName(old)
-    merged = rows if kept is None else kept.unionByName(rows.select(*kept.columns))
-    table.write_parts(merged, "_store_part", touched, drop=True)
+    part = line_part(F.col("enterprise"), F.col("fecha"))
+    existing = {name: path for name, path in table.part_paths().items() if name.rpartition("__")[0] == company}
+    read = rows.sparkSession.read.schema(rows.schema)
+    touched = {r[0] for r in rows.select(part).distinct().collect()}
+    merged = rows
+    if existing:
+        stored = read.parquet(*existing.values())
+        touched |= {r[0] for r in stored.select(*keys, part.alias("_store_part")).join(rows.select(*keys), keys, "left_semi")
+                    .select("_store_part").distinct().collect()}
+        if old := [existing[name] for name in sorted(touched) if name in existing]:
+            merged = latest_versions(read.parquet(*old).unionByName(rows), keys)
+    table.write_parts(merged.withColumn("_store_part", part), "_store_part", sorted(touched), drop=True)
 
 
 def _company_since(log: DataFrame, company: str) -> dict[str, dt.datetime | None]:
@@ -114,28 +124,74 @@ def _company_since(log: DataFrame, company: str) -> dict[str, dt.datetime | None
     return {t: found.get(t) for t in LOG_TABLE.values()}
 
 
-def read_changes(seen: SourceTables, company: str, since: dict[str, dt.datetime | None],
-                 update_all: bool) -> dict[str, DataFrame]:
-    """The rows an incremental load of ``company`` reads from each versioned table."""
-    wh = Warehouse(seen)
-    lookback = dt.timedelta(days=5)
-    prod = wh.producto_current.where((F.col("enterprise") == company) & F.col("creado").isNotNull())
-    s = since["product"]
-    if s is not None and not update_all:
+def _current_among(candidates: DataFrame, versions: DataFrame, keys: list[str]) -> DataFrame:
+    """The candidate rows that are their key's newest version.
+
+    ``candidates`` are wide rows picked by a filter, ``versions`` the whole log, of
+    which only keys and extraction times are read.
+    """
+    newest = (versions.select(*keys, "extracted_at").join(candidates.select(*keys).distinct(), keys, "left_semi")
+              .groupBy(*keys).agg(F.max("extracted_at").alias("extracted_at")))
+    return latest_versions(candidates, keys).join(newest, [*keys, "extracted_at"], "left_semi")
+
+
+def read_changes(own: SourceTables, since: dict[str, dt.datetime | None], update_all: bool) -> dict[str, DataFrame]:
+    """The rows that an incremental load reads from each versioned table of one company.
+
+    Date limits reach the scans, so a nightly load reads recent lines and no history.
+    """
+    since = {name: None if update_all else time for name, time in since.items()}
+    prod = latest_versions(own.producto, VERSION_KEYS["producto"]).where(F.col("creado").isNotNull())
+    if (s := since["product"]) is not None:
         prod = prod.where((F.col("creado") > ntz(s)) | F.coalesce(F.col("modificado") > ntz(s), F.lit(False)))
-    heads = wh.movimiento_current.where(F.col("enterprise") == company)
-    ledger = wh.headers.where(F.col("enterprise") == company).select("enterprise", "poliza_ptr_id", "movement_date")
-    s = since["movements"]
-    if s is not None and not update_all:
-        ledger = ledger.where(F.col("movement_date") > ntz(s - lookback))
-    heads = heads.join(ledger.select("enterprise", "poliza_ptr_id"), ["enterprise", "poliza_ptr_id"], "left_semi")
-    lines = wh.lines_current.where(F.col("enterprise") == company)
-    s = since["movements_detail"]
-    if s is not None and not update_all:
-        lines = lines.where(F.col("fecha") > ntz(s - lookback))
+    ledger = own.poliza
+    if (s := since["movements"]) is not None:
+        ledger = ledger.where(F.col("fecha") > ntz(s - LOOKBACK))
+    heads = latest_versions(own.movimiento.join(ledger.select("enterprise", F.col("id").alias("poliza_ptr_id")),
+                                                VERSION_KEYS["movimiento"], "left_semi"), VERSION_KEYS["movimiento"])
+    if (s := since["movements_detail"]) is not None:
+        lines = _current_among(own.movimientodetalle.where(F.col("fecha") > ntz(s - LOOKBACK)), own.movimientodetalle,
+                               VERSION_KEYS["movimientodetalle"])
+    else:
+        lines = latest_versions(own.movimientodetalle, VERSION_KEYS["movimientodetalle"])
     return {"producto": prod, "movimiento": heads, "movimientodetalle": lines}
 
 
+def append_log(log: SnapshotTable, entries: DataFrame) -> None:
+    """Add load-log entries; one already logged for its company, table and time is left as it is."""
+    old = log.read()
+    new = entries.join(old, ["enterprise", "table_name", "created_at"], "left_anti").select(*old.columns)
+    if not new.isEmpty():
+        log.write(old.unionByName(new))
+
+
+def write_warehouse(store: ExtractStore, own: SourceTables, company: str) -> dict[str, int]:
+    """Bring a company's dimensions, catalog names and products with their catalogs up to date.
+
+    ``own`` has the company's landing rows.  The catalogs follow the uploaded mapping
+    that is stored, else the given one.  Returns the rows written per table.
+    """
+    counts = {}
+    dimensions = dimension_rows(own.linea, own.sublinea, own.productomarca).where(F.col("enterprise") == company)
+    for kind, n in dimensions.groupBy("kind").count().collect():
+        upsert_into(store.warehouse[kind], dimensions.where(F.col("kind") == kind).drop("kind"), ["enterprise", "id_admin"])
+        counts[kind] = n
+    mapping = store.mapping(own)
+    names = store.warehouse["catalog"]
+    known = names.read()
+    if known is None:
+        known = store.spark.createDataFrame([], "name string")
+    listed = cat.insert_catalog_names(known, mapping)
+    if n := listed.count() - known.count():
+        names.write(listed)
+        counts["catalog"] = n
+    extracts = store.read("producto", company)
+    products, _ = product_table(extracts, own.linea, own.sublinea, own.productomarca)
+    links = cat.product_catalogs(products, mapping).select("enterprise", "id_admin", "catalog")
+    store.warehouse["product"].write(products.join(links, ["enterprise", "id_admin"]), part=company)
+    return counts
+
+
 def refresh_tenant(spark: SparkSession, base: SourceTables, store: ExtractStore, company: str | None,
                    update_all: bool, as_of: dt.datetime) -> DataFrame:
     """Sync one company into the store; return (table_name, rows_written) per touched table."""
@@ -149,10 +205,9 @@ def refresh_tenant(spark: SparkSession, base: SourceTables, store: ExtractStore,
     # Only the company's rows are read: the filter reaches the Parquet scans.
     own = seen.override(**{t: getattr(seen, t).where(F.col("enterprise") == scope)
                            for t in (*LOG_TABLE, "poliza")})
-    changes = read_changes(own, scope, since, update_all)
     counts: dict[str, int] = {}
-    for table, rows in changes.items():
-        rows = rows.cache()
+    for table, rows in read_changes(own, since, update_all).items():
+        rows = materialize(rows, f"read-{table}")
         counts[LOG_TABLE[table]] = rows.count()
         if table == "movimientodetalle":
             merge_line_parts(store.tables[table], scope, rows)
@@ -160,49 +215,42 @@ def refresh_tenant(spark: SparkSession, base: SourceTables, store: ExtractStore,
             previous = store.read(table, scope)
             merged = rows if previous is None else latest_versions(previous.unionByName(rows), VERSION_KEYS[table])
             store.tables[table].write(merged, part=scope)
-        rows.unpersist()
-    entries = [(scope, t, as_of, n) for t, n in counts.items() if n > 0]
+    counts |= write_warehouse(store, own, scope)
+    entries = [(scope, t, as_of, counts[t]) for t in LOG_TABLE.values() if counts[t] > 0]
     if entries:
-        new = spark.createDataFrame(entries, SCHEMAS["table_update"])
-        log = store.log.read()
-        kept = log.join(new.select("enterprise", "table_name", "created_at"),
-                        ["enterprise", "table_name", "created_at"], "left_anti")
-        store.log.write(kept.unionByName(new))
-    dims = Warehouse(own).dimensions.where(F.col("enterprise") == scope)
-    for r in dims.groupBy("kind").count().collect():
-        counts[r["kind"]] = r["count"]
-    rows = [(t, int(n)) for t, n in counts.items()]
-    return spark.createDataFrame(rows, "table_name string, rows_written bigint")
-
-
-def full_rebuild(spark: SparkSession, base: SourceTables, root: str, as_of: dt.datetime) -> DataFrame:
+        append_log(store.log, spark.createDataFrame(entries, SCHEMAS["table_update"]))
+    return spark.createDataFrame([(t, int(n)) for t, n in counts.items()], "table_name string, rows_written bigint")
+
+
+def full_rebuild(spark: SparkSession, base: SourceTables, root: str, as_of: dt.datetime,
+                 update_all: bool = False) -> DataFrame:
     """Sync every registered company, recompute all classes and switch the result tables.
 
+    With ``update_all`` every company is reloaded in full, which also repairs what
+    incremental loads have missed.
+
     Result rows are stamped ``last_update = as_of``.  Each result table is
     written as a new snapshot and switched only when complete, so readers see
     either the previous results or the new ones.  Output: rows written per
     result table and scope.
     """
-    from stockpareto.plans import product_abc as pabc
-    from stockpareto.plans.analysis_abc import GroupAnalysis
-
     store = ExtractStore(spark, f"{root}/warehouse")
+    store.warehouse["catalog"].write(spark.createDataFrame([], "name string"))
     for r in base.tenants.select("schema_name").orderBy("schema_name").collect():
-        refresh_tenant(spark, base, store, r["schema_name"], False, as_of)
+        refresh_tenant(spark, base, store, r["schema_name"], update_all, as_of)
     seen = base.override(**{t: versions_up_to(getattr(base, t), as_of) for t in LOG_TABLE})
     wh = Warehouse(store.sources(seen))
-    stamp = ntz(as_of)
-    products = (pabc.product_abc(wh).withColumn("scope", F.col("enterprise"))
-                .unionByName(pabc.product_abc_pooled(wh)).withColumn("last_update", stamp))
-    ga = GroupAnalysis(wh)
-    groups = (ga.analysis_abc(as_of).withColumn("scope", F.col("enterprise"))
-              .unionByName(ga.analysis_abc(as_of, pooled=True)).withColumn("last_update", stamp))
+    return write_results(wh, GroupAnalysis(wh, store.mapping(seen)), spark, root, as_of)
+
+
+def write_results(wh: Warehouse, ga: GroupAnalysis, spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
+    """Replace both result tables with the classes of a warehouse; rows written per table and scope."""
+    products = pabc.product_abc(wh).withColumn("scope", F.col("enterprise")).unionByName(pabc.product_abc_pooled(wh))
+    groups = ga.analysis_abc(as_of).withColumn("scope", F.col("enterprise")).unionByName(ga.analysis_abc(as_of, pooled=True))
     out = []
-    for name, df in (("product_abc", products), ("analysis_abc", groups)):
-        table = SnapshotTable(spark, f"{root}/results", name)
-        table.write(df, partition_by=("scope",))
-        stored = table.read()
-        out.append(stored.groupBy("scope").count().select(
+    for name, rows in (("product_abc", products), ("analysis_abc", groups)):
+        table = result_table(spark, root, name)
+        table.write(pabc.stamped(rows, as_of))
+        out.append(table.read().groupBy("scope").count().select(
             F.lit(name).alias("result_table"), "scope", F.col("count").alias("rows_written")))
     return out[0].unionByName(out[1])
-

@@ -270,24 +270,22 @@ def running_sums_in_cells(placed: DataFrame, part: list[str], n_blocks: int | No
     return ranked.withColumn("running", F.col("before") + F.col("amount_in_cell")).drop("amount_in_cell")
 
 
-def approx_active_products(wh: Warehouse, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+#: Binary logarithm of the entries of a sketch.  65,536 entries keep the standard error at 0.4%,
+#: and sets of fewer members are counted exactly.
+SKETCH_SIZE = 16
+
+
+def approx_active_products(wh: Warehouse) -> DataFrame:
     """Approximate distinct products with an uncanceled sale per (scope, year), companies and 'TODO'.
 
-    Uses HyperLogLog++ sketches (``approx_count_distinct``) over the monthly
-    facts, so per-scope counts merge sketches instead of shuffling product ids.
-    Scopes whose estimate is below ``exact_below`` are small by definition and
-    are counted exactly, so small counts carry no estimation error.
+    One Theta sketch per company and year is built from the monthly facts, and the
+    pooled counts merge the companies' sketches instead of shuffling product ids.
     """
+    key = F.to_json(F.struct("enterprise", "product_id"))
     sold = (wh.facts.where(F.col("product_id").isNotNull() & (F.col("sale_lines") > 0))
-              .select("enterprise", "product_id", "year"))
-    scoped = (sold.withColumn("scope", F.col("enterprise"))
-                  .unionByName(sold.withColumn("scope", F.lit(TODO_SCOPE))))
-    est = (scoped.groupBy("scope", "year")
-                 .agg(F.approx_count_distinct(F.struct("enterprise", "product_id"), rsd).alias("n_est")))
-    small = est.where(F.col("n_est") < exact_below).select("scope", "year")
-    exact = (scoped.join(F.broadcast(small), ["scope", "year"], "left_semi")
-                   .groupBy("scope", "year")
-                   .agg(F.count_distinct("enterprise", "product_id").alias("n_exact")))
-    return (est.join(exact, ["scope", "year"], "left")
-               .select("scope", F.col("year").cast("int"),
-                       F.coalesce(F.col("n_exact"), F.col("n_est")).cast("bigint").alias("n_products")))
+              .groupBy("enterprise", "year").agg(F.theta_sketch_agg(key, SKETCH_SIZE).alias("products")))
+    pooled = sold.groupBy("year").agg(F.theta_union_agg("products", SKETCH_SIZE).alias("products"))
+    return (sold.withColumnRenamed("enterprise", "scope")
+                .unionByName(pooled.withColumn("scope", F.lit(TODO_SCOPE)))
+                .select("scope", F.col("year").cast("int"),
+                        F.theta_sketch_estimate("products").cast("bigint").alias("n_products")))

@@ -182,9 +182,12 @@ def product_history_wide(results: DataFrame, years: Sequence[int]) -> DataFrame:
 def product_abc_report(wh: Warehouse, results: DataFrame, links: DataFrame, members: DataFrame,
                        groups: DataFrame, start: str, end: str | None, company: str | None,
                        family: str | None, subfamily: str | None, brand: str | None,
-                       catalog: str | None, page=1, per_page: int = 10,
+                       catalog: str | None, pages=(1,), per_page: int = 10,
                        grain: str = "group") -> DataFrame:
-    """Filtered, paged product report with range totals and per-year statistics."""
+    """Filtered, paged product report with range totals and per-year statistics.
+
+    ``pages`` lists the pages shown, or is a function of their number.
+    """
     start_d = check_report_start(wh, start)
     end_d = dt.date.fromisoformat(str(end).strip()[:10]) if end and str(end).strip() else None
     scope = registered_company(wh.src.tenants, company)
@@ -210,17 +213,21 @@ def product_abc_report(wh: Warehouse, results: DataFrame, links: DataFrame, memb
     rows = (rows.withColumn("total_amount", F.coalesce(F.col("_a"), _zero()).cast(SUM5))
                 .withColumn("profit", F.coalesce(F.col("_p"), _zero()).cast(SUM5))
                 .withColumn("units_sold", F.coalesce(F.col("_u"), _zero()).cast(SUM5)))
+    keys = ["scope", "enterprise", "product_id", "year"]
+    measures = ["total_amount", "profit", "units_sold"]
+    order = [F.col("total_amount").desc(), F.col("_text").asc(), *[F.col(k).asc() for k in keys]]
+    # Only what the order needs is ranked; names and history are looked up for the rows shown.
+    paged = paginate(rows.select(*keys, *measures, F.lower("description").alias("_text")), order, pages, per_page).drop("_text")
     last_year = end_d.year if end_d is not None else start_d.year
-    hist = product_history(results, list(range(start_d.year, last_year + 1)) if last_year >= start_d.year else [])
-    rows = rows.join(hist, ["scope", "enterprise", "product_id"], "left").withColumn(
-        "stats", F.coalesce(F.col("stats"), F.create_map().cast(
-            T.MapType(T.IntegerType(), hist.schema["stats"].dataType.valueType))))
-    order = [F.col("total_amount").desc(), F.lower(F.col("description")).asc(), F.col("scope").asc(),
-             F.col("enterprise").asc(), F.col("product_id").asc(), F.col("year").asc()]
-    paged = paginate(rows, order, page, per_page)
-    return paged.select("scope", "enterprise", "product_id", F.col("year").cast("int"), "code",
-                        "description", "family_name", "subfamily_name", "brand_name", "catalog_name",
-                        "total_amount", "profit", "units_sold", "stats", "position", "n_pages")
+    shown = F.broadcast(paged.select("scope", "enterprise", "product_id").distinct())
+    hist = product_history(results.join(shown, ["scope", "enterprise", "product_id"], "left_semi"),
+                           list(range(start_d.year, last_year + 1)))
+    none = F.create_map().cast(hist.schema["stats"].dataType)
+    return (F.broadcast(paged).join(names, ["enterprise", "product_id"])
+            .join(hist, ["scope", "enterprise", "product_id"], "left")
+            .select("scope", "enterprise", "product_id", F.col("year").cast("int"), "code",
+                    "description", "family_name", "subfamily_name", "brand_name", "catalog_name", *measures,
+                    F.coalesce("stats", none).alias("stats"), "position", "page", "n_pages"))
 
 
 def analysis_abc_report(wh: Warehouse, results: DataFrame, company: str | None, year,

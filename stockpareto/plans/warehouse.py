@@ -14,14 +14,13 @@ line grain.  Dimension tables are small and fixed-size; AQE broadcasts them.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockpareto.functions.expressions import base_quantity, payment_method_label
+from stockpareto.functions.expressions import base_quantity, payment_method_label, times
 from stockpareto.plans import facts as _facts
 from stockpareto.session import materialize
 from stockpareto.operators.joins import left_lookup, skew_split_join
@@ -32,17 +31,15 @@ DEC38_5 = T.DecimalType(38, 5)
 _SHARED: dict = {}
 
 
-def _folder_signature(data_dir: str):
-    """(name, size, mtime) of the extract files of a local folder; None when not local."""
-    path = data_dir[len("file:"):] if data_dir.startswith("file:") else data_dir
-    if "://" in path or not os.path.isdir(path):
-        return None
-    entries = []
-    for name in sorted(os.listdir(path)):
-        if name.endswith(".parquet"):
-            st = os.stat(os.path.join(path, name))
-            entries.append((name, st.st_size, st.st_mtime_ns))
-    return tuple(entries)
+def _folder_signature(spark: SparkSession, data_dir: str) -> tuple:
+    """Number of extract files and a digest of their paths, sizes and times, as Spark lists them.
+
+    Works on any file system and sees files inside table folders.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .load(data_dir))
+    digest = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum(digest)).first())
 
 
 def current(df: DataFrame, table: str) -> DataFrame:
@@ -125,8 +122,7 @@ def header_line_quantities(lines_current: DataFrame) -> DataFrame:
     return (lines_current.where(F.col("movimiento_id").isNotNull())
             .groupBy("enterprise", F.col("movimiento_id").alias("poliza_ptr_id"))
             .agg(F.sum("cantidad").cast(DEC38_5).alias("quantity"),
-                 F.sum(base_quantity(F.col("cantidad"), F.col("factor_um"))).cast(DEC38_5)
-                  .alias("total_quantity")))
+                 F.sum(times(F.col("cantidad"), F.col("factor_um"))).cast(DEC38_5).alias("total_quantity")))
 
 
 def movement_table(core: DataFrame, moneda: DataFrame, quantities: DataFrame) -> DataFrame:
@@ -214,9 +210,7 @@ class Warehouse:
         warehouse serves all reports.  A changed, added or removed extract
         file gives a new warehouse.
         """
-        key = (id(spark), os.path.abspath(data_dir), _folder_signature(data_dir))
-        if key[2] is None:
-            return cls(SourceTables(spark, data_dir))
+        key = (spark.sparkContext.applicationId, data_dir, _folder_signature(spark, data_dir))
         wh = _SHARED.get(key)
         if wh is None:
             wh = cls(SourceTables(spark, data_dir))

@@ -8,8 +8,8 @@ session time zone to UTC, the zone every stored timestamp is in.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,15 +57,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique path under the shared checkpoint folder for one run's output."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """A new path for this run's output, under one folder per application in the shared checkpoint folder.
+
+    Nothing is created here: Spark makes the folder on whatever file system the
+    path names.  When the application has ended, its folder can be removed as a whole.
+    """
+    return f"{checkpoint_dir(spark).rstrip('/')}/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df, name: str = "stage", sort_within: tuple[str, ...] = ()):
@@ -78,12 +75,10 @@ def materialize(df, name: str = "stage", sort_within: tuple[str, ...] = ()):
     exact size statistics for the join planner.
     """
     spark = df.sparkSession
-    base = checkpoint_dir(spark).rstrip("/")
-    import uuid
-    path = f"{base}/tables/{name}-{uuid.uuid4().hex}"
+    path = scratch_path(spark, name)
     if sort_within:
         # A local sort (no shuffle) gives each file tight min/max statistics on
         # these columns, so later range filters skip row groups.
         df = df.sortWithinPartitions(*sort_within)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

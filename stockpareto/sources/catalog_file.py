@@ -7,20 +7,16 @@ is written, so the stored mapping stays as it was.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpareto.operators.merge import SnapshotTable
 from stockpareto.plans.catalog import CatalogFileError, catalog_columns, clean_mapping
-from stockpareto.session import checkpoint_dir
+from stockpareto.session import scratch_path
 
 
 def read_upload(spark: SparkSession, path: str) -> DataFrame:
     """Read an uploaded mapping (CSV with a header row, JSON lines or Parquet)."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and not os.path.exists(local):
-        raise CatalogFileError(f"upload not found: {path}")
     lower = path.lower().rstrip("/")
     try:
         if lower.endswith(".csv"):
@@ -30,15 +26,17 @@ def read_upload(spark: SparkSession, path: str) -> DataFrame:
         else:
             df = spark.read.parquet(path)
         return catalog_columns(df)
-    except CatalogFileError:
-        raise
-    except Exception as exc:
-        raise CatalogFileError(f"unreadable upload {path}: {exc}") from exc
+    except PySparkException as error:
+        raise CatalogFileError(f"unreadable upload {path}: {error}") from error
+
+
+def catalog_store(spark: SparkSession, root: str) -> SnapshotTable:
+    """Where the uploaded mapping is kept; the nightly run under the same root reads it there."""
+    return SnapshotTable(spark, root, "catalog_codes")
 
 
 def store_mapping(spark: SparkSession, upload: DataFrame, store_root: str | None = None) -> DataFrame:
     """Replace the stored mapping with the cleaned upload and return the stored rows."""
-    root = store_root or f"{checkpoint_dir(spark).removeprefix('file:')}/catalog_store"
-    table = SnapshotTable(spark, root, "catalog_codes")
-    table.write(clean_mapping(upload).coalesce(1))
+    table = catalog_store(spark, store_root or scratch_path(spark, "catalogs"))
+    table.write(clean_mapping(upload))
     return table.read()
