@@ -15,9 +15,11 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockpareto.operators.versions import latest_versions
+
 
 def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
            order_col: str | None = None) -> DataFrame:
@@ -66,9 +68,11 @@ class SnapshotTable:
     def _manifest(self) -> str:
         return f"{self.root}/{self.name}/_manifest"
 
-    def part_paths(self) -> dict[str, str]:
+    def part_paths(self, below: int | None = None) -> dict[str, str]:
         """{part: path of its newest snapshot}; empty for a table that was never written.
 
+        With ``below``, the table as it was before that version.
+
         Only a missing manifest means that.  A manifest that cannot be read, or
         lists nothing, is an error: taking it for an empty table would let the
         next load start from nothing.
@@ -79,24 +83,30 @@ class SnapshotTable:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return {}
-        newest = entries.groupBy("part").agg(F.max_by("path", "version").alias("path")).collect()
-        if not newest:
+        listed = entries.groupBy("part").agg(F.max_by("path", F.when(F.col("version") < (below or 1 << 62), F.col("version")))
+                                             .alias("path")).collect()
+        if not listed:
             raise DamagedTableError(f"{self._manifest} lists no snapshot")
-        return {r["part"]: r["path"] for r in newest}
+        return {r["part"]: r["path"] for r in listed if r["path"] is not None}
 
-    def current_paths(self, part: str | None = None) -> list[str]:
+    def current_paths(self, part: str | None = None, below: int | None = None) -> list[str]:
         """Path of the newest snapshot of each part (or of ``part``)."""
-        return sorted({path for name, path in self.part_paths().items() if part is None or name == part})
+        return sorted({path for name, path in self.part_paths(below).items() if part is None or name == part})
 
-    def read(self, part: str | None = None) -> DataFrame | None:
-        paths = self.current_paths(part)
+    def read(self, part: str | None = None, below: int | None = None) -> DataFrame | None:
+        paths = self.current_paths(part, below)
         if not paths:
             return None
         return self.spark.read.option("mergeSchema", "false").parquet(*paths)
 
-    def write(self, df: DataFrame, partition_by: Sequence[str] = (), part: str = "") -> str:
-        version = max(time.time_ns(), SnapshotTable._last_version + 1)
-        SnapshotTable._last_version = version
+    @staticmethod
+    def _next_version() -> int:
+        SnapshotTable._last_version = max(time.time_ns(), SnapshotTable._last_version + 1)
+        return SnapshotTable._last_version
+
+    def write(self, df: DataFrame, partition_by: Sequence[str] = (), part: str = "", version: int | None = None) -> str:
+        """Switch a part to new rows.  Versions are times unless the writer numbers its own, always one or the other."""
+        version = self._next_version() if version is None else version
         path = f"{self.root}/{self.name}/snapshot={version}-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -106,15 +116,15 @@ class SnapshotTable:
         entry.coalesce(1).write.mode("append").json(self._manifest)
         return path
 
-    def write_parts(self, df: DataFrame, part_col: str, parts: Sequence[str], drop: bool = False) -> str:
+    def write_parts(self, df: DataFrame, part_col: str, parts: Sequence[str], drop: bool = False,
+                    version: int | None = None) -> str:
         """Replace the named parts at once: one partitioned write, one manifest commit.
 
         ``parts`` lists the values of ``part_col`` being replaced (a part with no
         rows becomes empty).  Each part's files keep ``part_col`` as a column
         unless ``drop`` is set.
         """
-        version = max(time.time_ns(), SnapshotTable._last_version + 1)
-        SnapshotTable._last_version = version
+        version = self._next_version() if version is None else version
         path = f"{self.root}/{self.name}/snapshot={version}-{uuid.uuid4().hex}"
         data = df.withColumn("_part", F.md5(F.col(part_col)))
         if drop:
@@ -140,3 +150,26 @@ def upsert_into(table: SnapshotTable, rows: DataFrame, keys: Sequence[str],
     new_state = upsert(table.read(), rows, keys)
     table.write(new_state, partition_by)
     return table.read()
+
+
+def merge_versions(table: SnapshotTable, rows: DataFrame, keys: Sequence[str], part: Column, version: int | None = None) -> None:
+    """Merge extract rows into a table split into parts, rewriting only the parts touched.
+
+    Touched parts are those of the given rows and those holding another version of
+    one of their keys (a corrected date can move a row to another part).  Finding the
+    latter reads only the stored keys.  The newest version of a key stays, whichever
+    side it is on.  A numbered ``version`` merges into the table as it was before it,
+    so a repeated merge gives the same table.
+    """
+    existing = table.part_paths(version)
+    read = rows.sparkSession.read.schema(rows.schema)
+    touched = {r[0] for r in rows.select(part).distinct().collect()}
+    merged = latest_versions(rows, keys)
+    if existing and touched:
+        stored = read.parquet(*sorted(set(existing.values())))
+        touched |= {r[0] for r in stored.select(*keys, part.alias("_store_part")).join(rows.select(*keys), list(keys), "left_semi")
+                    .select("_store_part").distinct().collect()}
+        if old := sorted({existing[name] for name in touched if name in existing}):
+            merged = latest_versions(read.parquet(*old).unionByName(rows), keys)
+    if touched:
+        table.write_parts(merged.withColumn("_store_part", part), "_store_part", sorted(touched), drop=True, version=version)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpareto.functions.expressions import ntz
-from stockpareto.operators.merge import SnapshotTable, upsert_into
+from stockpareto.operators.merge import SnapshotTable, merge_versions, upsert_into
 from stockpareto.operators.versions import latest_versions, versions_up_to
 from stockpareto.plans import catalog as cat
 from stockpareto.plans import product_abc as pabc
@@ -94,29 +94,6 @@ def line_part(enterprise, fecha):
     return F.concat(enterprise, F.lit("__"), F.coalesce(F.year(fecha).cast("string"), F.lit("none")))
 
 
-def merge_line_parts(table: SnapshotTable, company: str, rows: DataFrame) -> None:
-    """Merge a company's read lines into the line store, rewriting only the (company, year) parts touched.
-
-    Touched parts are those of the read rows and those holding another version
-    of a read key (a corrected date can move a line to another year).  Finding the
-    latter reads only the key columns of the company's parts.  The newest version
-    of a key stays, whichever side it is on.
-    """
-    keys = VERSION_KEYS["movimientodetalle"]
-    part = line_part(F.col("enterprise"), F.col("fecha"))
-    existing = {name: path for name, path in table.part_paths().items() if name.rpartition("__")[0] == company}
-    read = rows.sparkSession.read.schema(rows.schema)
-    touched = {r[0] for r in rows.select(part).distinct().collect()}
-    merged = rows
-    if existing:
-        stored = read.parquet(*existing.values())
-        touched |= {r[0] for r in stored.select(*keys, part.alias("_store_part")).join(rows.select(*keys), keys, "left_semi")
-                    .select("_store_part").distinct().collect()}
-        if old := [existing[name] for name in sorted(touched) if name in existing]:
-            merged = latest_versions(read.parquet(*old).unionByName(rows), keys)
-    table.write_parts(merged.withColumn("_store_part", part), "_store_part", sorted(touched), drop=True)
-
-
 def _company_since(log: DataFrame, company: str) -> dict[str, dt.datetime | None]:
     rows = (log.where(F.col("enterprise") == company).groupBy("table_name")
                .agg(F.max("created_at").alias("since")).collect())
@@ -210,7 +187,7 @@ def refresh_tenant(spark: SparkSession, base: SourceTables, store: ExtractStore,
         rows = materialize(rows, f"read-{table}")
         counts[LOG_TABLE[table]] = rows.count()
         if table == "movimientodetalle":
-            merge_line_parts(store.tables[table], scope, rows)
+            merge_versions(store.tables[table], rows, VERSION_KEYS[table], line_part(F.col("enterprise"), F.col("fecha")))
         else:
             previous = store.read(table, scope)
             merged = rows if previous is None else latest_versions(previous.unionByName(rows), VERSION_KEYS[table])
@@ -254,3 +231,45 @@ def write_results(wh: Warehouse, ga: GroupAnalysis, spark: SparkSession, root: s
         out.append(table.read().groupBy("scope").count().select(
             F.lit(name).alias("result_table"), "scope", F.col("count").alias("rows_written")))
     return out[0].unionByName(out[1])
+
+
+def full_reload_repairs(spark: SparkSession, base: SourceTables, root: str, as_of: dt.datetime) -> DataFrame:
+    """What a full reload of every company corrects after the nightly incremental load, and leaves in the store.
+
+    Rows: table_name, enterprise, id and the problem, ``missing`` or ``outdated``.
+    """
+    store = ExtractStore(spark, root)
+    companies = [r["schema_name"] for r in base.tenants.select("schema_name").orderBy("schema_name").collect()]
+    for company in companies:
+        refresh_tenant(spark, base, store, company, False, as_of)
+    before = {table: store.read(table) for table in LOG_TABLE}
+    for company in companies:
+        refresh_tenant(spark, base, store, company, True, as_of)
+    found = []
+    for table, keys in VERSION_KEYS.items():
+        content = F.struct(*[c for c in SCHEMAS[table].fieldNames() if c not in (*keys, "extracted_at")])
+        old = before[table].select(*keys, content.alias("old"), F.lit(True).alias("known"))
+        rows = store.read(table).select(*keys, content.alias("new")).join(old, keys, "left")
+        problem = F.when(F.col("known").isNull(), "missing").when(~F.col("new").eqNullSafe(F.col("old")), "outdated")
+        found.append(rows.select(F.lit(LOG_TABLE[table]).alias("table_name"), "enterprise", F.col(keys[1]).cast("bigint").alias("id"),
+                                 problem.alias("problem")).where(F.col("problem").isNotNull()))
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+def apply_upload(wh: Warehouse, store: ExtractStore, upload: DataFrame) -> DataFrame:
+    """Replace the stored mapping with an upload and link all products anew; the products whose catalog changes.
+
+    Columns: enterprise, product_id, code, old_catalog and new_catalog.  The new names and
+    links are stored.
+    """
+    old = cat.product_catalogs(wh.product, store.mapping(wh.src)).withColumnRenamed("catalog", "old_catalog")
+    old = materialize(old, "old-links")
+    store.uploads.write(cat.clean_mapping(upload))
+    mapping = store.mapping(wh.src)
+    store.warehouse["catalog"].write(cat.catalog_names(mapping))
+    links = materialize(cat.product_catalogs(wh.product, mapping), "new-links")
+    linked = wh.product.join(links.select("enterprise", "id_admin", "catalog"), ["enterprise", "id_admin"])
+    store.warehouse["product"].write_parts(linked, "enterprise", [r[0] for r in linked.select("enterprise").distinct().collect()])
+    return (old.join(links.select("enterprise", "id_admin", F.col("catalog").alias("new_catalog")), ["enterprise", "id_admin"])
+            .where(~F.col("old_catalog").eqNullSafe(F.col("new_catalog")))
+            .select("enterprise", F.col("id_admin").alias("product_id"), "code", "old_catalog", "new_catalog"))

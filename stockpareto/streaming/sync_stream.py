@@ -1,70 +1,46 @@
 """Streamed sync of header and line change files into the warehouse.
 
 Change files (Parquet, the landing schema of ``movimiento`` and
-``movimientodetalle``) arrive in two folders.  One streaming query reads both,
-and ``foreachBatch`` appends each micro-batch's rows to a change log: one
-folder per table and batch id, written in overwrite mode.  A replayed batch
-(after a crash between the write and the checkpoint commit) rewrites the same
-folder, so restarts neither lose nor double rows.
-
-The warehouse state is the change log reduced to each key's newest version
-(greatest ``extracted_at``), so the batch split, exact repeats and late rows do
-not change it.  The header and line tables are then derived with the same
-rules as a full load (``plans.warehouse``).  No watermark is used: a late
-correction must still be applied.
-
-``YearlyTotalsStream`` keeps the yearly sales and profit per company current:
-each batch recomputes only the (company, year) pairs its rows touch (current
-versions of just the lines and headers involved), replaces those rows of the
-result table and re-sums the pooled rows from the company rows.
+``movimientodetalle``) arrive in two folders.  One streaming query reads both, and
+``foreachBatch`` upserts each micro-batch: headers first, then lines.  The newest
+version of a key (greatest ``extracted_at``) stays, so the batch split, exact
+repeats and late rows do not change the result.  A batch rewrites only the company
+and year parts that its rows touch.
+
+Every stored table is versioned by batch.  A batch replayed after a crash starts
+from the tables as they were before it and writes them again, so restarts neither
+lose nor double rows.  No watermark is used: a late correction must still be applied.
+
+``YearlyTotalsStream`` also keeps the yearly sales and profit per company current.
+It adds to the totals what a batch changes: the new values of the lines that the
+batch or its headers touch, less their old ones.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockpareto.functions.expressions import SUM5, is_sale, line_profit
-from stockpareto.operators.merge import SnapshotTable
-from stockpareto.operators.versions import latest_versions
+from stockpareto.operators.merge import SnapshotTable, merge_versions
+from stockpareto.plans.facts import TODO_SCOPE
+from stockpareto.plans.pipeline import line_part
 from stockpareto.plans.warehouse import Warehouse, header_core
 from stockpareto.sources.erp import SCHEMAS, VERSION_KEYS, SourceTables
 
-class ChangeLog:
-    """Append-only store of streamed extract rows, one folder per table and batch."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def folder(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def write_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder(table)}/batch_id={batch_id}")
-
-    def read(self, table: str) -> DataFrame:
-        path = self.folder(table)
-        try:
-            return (self.spark.read.schema(SCHEMAS[table]).option("basePath", path)
-                    .parquet(f"{path}/batch_id=*").select(*SCHEMAS[table].fieldNames()))
-        except AnalysisException:
-            return self.spark.createDataFrame([], SCHEMAS[table])
-
-
-def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1)
+def _stream(spark: SparkSession, folder: str, table: str, files: int) -> DataFrame:
+    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files)
             .parquet(folder))
 
 
-def _combined(spark: SparkSession, headers_dir: str, lines_dir: str) -> DataFrame:
+def _combined(spark: SparkSession, headers_dir: str, lines_dir: str, files: int) -> DataFrame:
     """Both change streams as one, each row packed in the struct of its table."""
-    h = _stream(spark, headers_dir, "movimiento")
-    ln = _stream(spark, lines_dir, "movimientodetalle")
+    h = _stream(spark, headers_dir, "movimiento", files)
+    ln = _stream(spark, lines_dir, "movimientodetalle", files)
     h_cols = F.struct(*[F.col(c) for c in h.columns])
     l_cols = F.struct(*[F.col(c) for c in ln.columns])
     h_out = h.select(F.lit("movimiento").alias("table"), h_cols.alias("h"),
@@ -78,66 +54,62 @@ def _struct_type(table: str) -> str:
     return SCHEMAS[table].simpleString()
 
 
-def state_sources(static: SourceTables, log: ChangeLog) -> SourceTables:
-    """Landing tables where the streamed ones are replaced by the change log."""
-    return static.override(movimiento=log.read("movimiento"), movimientodetalle=log.read("movimientodetalle"))
-
-
-def state_warehouse(static: SourceTables, log: ChangeLog) -> Warehouse:
-    return Warehouse(state_sources(static, log))
-
-
 class SyncStream:
-    """Checkpointed stream of header and line change files into the change log.
+    """Checkpointed stream of header and line change files into stored tables.
 
     ``static`` supplies the tables that are not streamed (ledger entries,
-    currencies, units, products and dimensions).  ``on_batch`` may add work per
-    batch after the rows are stored (see ``YearlyTotalsStream``).
+    currencies, units, products and dimensions).  A batch takes up to
+    ``files_per_batch`` change files of each folder.
     """
 
     def __init__(self, spark: SparkSession, headers_dir: str, lines_dir: str, root: str,
-                 static: SourceTables):
+                 static: SourceTables, files_per_batch: int = 16):
         self.spark = spark
+        self.files_per_batch = files_per_batch
         self.headers_dir = headers_dir
         self.lines_dir = lines_dir
         self.root = root.rstrip("/")
         self.static = static
-        self.log = ChangeLog(spark, f"{self.root}/changes")
-        self.load_log = SnapshotTable(spark, self.root, "table_update")
+        self.tables = {t: SnapshotTable(spark, self.root, t) for t in ("movimiento", "movimientodetalle")}
 
     @property
     def checkpoint_location(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def _store(self, batch: DataFrame, batch_id: int) -> dict[str, int]:
+    def state(self, table: str, below: int | None = None) -> DataFrame:
+        """Current rows of a streamed table, or those before a version."""
+        rows = self.tables[table].read(below=below)
+        return self.spark.createDataFrame([], SCHEMAS[table]) if rows is None else rows
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
         batch = batch.persist()
-        counts = {}
         try:
-            for table, col in (("movimiento", "h"), ("movimientodetalle", "l")):
-                rows = batch.where(F.col("table") == table).select(f"{col}.*")
-                self.log.write_batch(table, rows, batch_id)
-                counts[table] = rows.count()
+            rows = {table: batch.where(F.col("table") == table).select(f"{col}.*")
+                    for table, col in (("movimiento", "h"), ("movimientodetalle", "l"))}
+            parts = {"movimiento": F.col("enterprise"), "movimientodetalle": line_part(F.col("enterprise"), F.col("fecha"))}
+            for table, new in rows.items():
+                merge_versions(self.tables[table], new, VERSION_KEYS[table], parts[table], version)
+            self._log(rows, batch_id)
+            self.after_batch(rows, version)
         finally:
             batch.unpersist()
-        return counts
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        counts = self._store(batch, batch_id)
-        entries = [(t, n) for t, n in (("movements", counts["movimiento"]),
-                                        ("movements_detail", counts["movimientodetalle"])) if n > 0]
+    def _log(self, rows: dict[str, DataFrame], batch_id: int) -> None:
+        """One entry per table that the batch wrote to, in a folder of the batch."""
+        names = {"movimiento": "movements", "movimientodetalle": "movements_detail"}
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        entries = [(names[t], now, n, batch_id) for t, new in rows.items() if (n := new.count())]
         if entries:
-            rows = self.spark.createDataFrame(
-                [(t, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), n, batch_id) for t, n in entries],
-                "table_name string, created_at timestamp_ntz, affected_rows int, batch_id bigint")
-            rows.write.mode("overwrite").parquet(f"{self.root}/load_log/batch_id={batch_id}")
-        self.after_batch(batch_id)
+            self.spark.createDataFrame(entries, "table_name string, created_at timestamp_ntz, affected_rows int, batch_id bigint") \
+                .write.mode("overwrite").parquet(f"{self.root}/load_log/batch_id={batch_id}")
 
-    def after_batch(self, batch_id: int) -> None:
+    def after_batch(self, rows: dict[str, DataFrame], version: int) -> None:
         """Hook for work that follows a stored batch."""
 
     def run_available(self) -> None:
         """Consume every change file present now, then stop (trigger availableNow)."""
-        query = (_combined(self.spark, self.headers_dir, self.lines_dir).writeStream
+        query = (_combined(self.spark, self.headers_dir, self.lines_dir, self.files_per_batch).writeStream
                  .foreachBatch(self.process_batch)
                  .option("checkpointLocation", self.checkpoint_location)
                  .trigger(availableNow=True)
@@ -145,11 +117,12 @@ class SyncStream:
         query.awaitTermination()
 
     def warehouse(self) -> Warehouse:
-        return state_warehouse(self.static, self.log)
+        return Warehouse(self.static.override(**{t: self.state(t) for t in self.tables}))
 
 
-# Company sums are kept unrounded so the pooled rows add exact values.
+# Sums are kept unrounded, so that adding and taking away leaves exact values.
 EXACT = T.DecimalType(38, 10)
+SUMS = ("sale_lines", "exact_amount", "exact_profit")
 
 
 class YearlyTotalsStream(SyncStream):
@@ -159,74 +132,39 @@ class YearlyTotalsStream(SyncStream):
         super().__init__(*args, **kwargs)
         self.result = SnapshotTable(self.spark, self.root, "yearly_totals")
 
-    def _touched(self, batch_id: int) -> DataFrame:
-        """(enterprise, year) pairs whose totals a batch can change.
-
-        The years of every version of a line in the batch (old versions give
-        the year a moved line leaves) and of every version of lines whose
-        header is in the batch.
-        """
-        log = self.log
-        lines_path = f"{log.folder('movimientodetalle')}/batch_id={batch_id}"
-        heads_path = f"{log.folder('movimiento')}/batch_id={batch_id}"
-        all_lines = log.read("movimientodetalle")
-        b_lines = self.spark.read.schema(SCHEMAS["movimientodetalle"]).parquet(lines_path)
-        b_heads = self.spark.read.schema(SCHEMAS["movimiento"]).parquet(heads_path)
-        keys = b_lines.select("enterprise", "id").union(
-            all_lines.join(b_heads.select("enterprise", F.col("poliza_ptr_id").alias("movimiento_id")),
-                           ["enterprise", "movimiento_id"], "left_semi").select("enterprise", "id"))
-        return (all_lines.join(keys.distinct(), ["enterprise", "id"], "left_semi")
-                         .select("enterprise", F.year("fecha").alias("year")).distinct())
-
-    def _company_totals(self, touched: DataFrame) -> DataFrame:
-        """Yearly sale totals of the touched (enterprise, year) pairs, from the current state.
-
-        Only lines with some version in a touched pair get their current version
-        computed, and only the headers those lines name, so the work follows the
-        batch rather than the whole history (the log is read as a narrow key scan).
-        """
-        pairs = F.broadcast(touched)
-        log_lines = self.log.read("movimientodetalle")
-        keys = (log_lines.select("enterprise", "id", F.year("fecha").alias("year"))
-                .join(pairs, ["enterprise", "year"], "left_semi").select("enterprise", "id").distinct())
-        lines = latest_versions(log_lines.join(keys, ["enterprise", "id"], "left_semi"), VERSION_KEYS["movimientodetalle"])
-        lines = lines.withColumn("year", F.year("fecha")).join(pairs, ["enterprise", "year"], "left_semi")
+    def _sales(self, touched: DataFrame, below: int | None, sign: int) -> DataFrame:
+        """Yearly sums over the touched lines as stored before a version, times ``sign``."""
+        lines = self.state("movimientodetalle", below).join(touched, ["enterprise", "id"], "left_semi")
         named = lines.select("enterprise", F.col("movimiento_id").alias("poliza_ptr_id")).distinct()
-        heads = latest_versions(self.log.read("movimiento").join(named, ["enterprise", "poliza_ptr_id"], "left_semi"),
-                                VERSION_KEYS["movimiento"])
-        heads = header_core(heads, self.static.poliza).select(
-            "enterprise", F.col("poliza_ptr_id").alias("movimiento_id"), "tipo_movimiento", "cancelado")
-        sales = (lines.join(heads, ["enterprise", "movimiento_id"], "inner")
-                      .where(is_sale(F.col("tipo_movimiento"), heads["cancelado"])))
-        return (sales.groupBy(F.col("enterprise").alias("scope"), "year")
-                     .agg(F.sum("importe").alias("exact_amount"),
-                          F.sum(line_profit(F.col("importe"), F.col("costo_venta"), F.col("cantidad")))
-                           .cast(EXACT).alias("exact_profit"))
-                     .select("scope", F.col("year").cast("int"), F.col("exact_amount").cast(EXACT),
-                             "exact_profit"))
-
-    def after_batch(self, batch_id: int) -> None:
-        touched = self._touched(batch_id).cache()
-        changed = self._company_totals(touched)
-        touched_scopes = touched.select(F.col("enterprise").alias("scope"), "year")
-        old = self.result.read()
-        company = changed if old is None else (
-            old.where(F.col("scope") != "TODO").join(touched_scopes, ["scope", "year"], "left_anti")
-               .unionByName(changed))
-        company = company.cache()
-        pooled = (company.groupBy("year")
-                         .agg(F.sum("exact_amount").cast(EXACT).alias("exact_amount"),
-                              F.sum("exact_profit").cast(EXACT).alias("exact_profit"))
-                         .select(F.lit("TODO").alias("scope"), "year", "exact_amount", "exact_profit"))
-        self.result.write(company.unionByName(pooled).coalesce(1))
-        company.unpersist()
+        heads = header_core(self.state("movimiento", below).join(named, ["enterprise", "poliza_ptr_id"], "left_semi"), self.static.poliza)
+        sales = heads.where(is_sale(F.col("tipo_movimiento"), F.col("cancelado"))).select(
+            "enterprise", F.col("poliza_ptr_id").alias("movimiento_id"))
+        profit = line_profit(F.col("importe"), F.col("costo_venta"), F.col("cantidad"))
+        sums = (F.count("*"), F.sum("importe").cast(EXACT), F.sum(profit).cast(EXACT))
+        return (lines.join(sales, ["enterprise", "movimiento_id"])
+                .groupBy(F.col("enterprise").alias("scope"), F.year("fecha").alias("year"))
+                .agg(*[(F.coalesce(total, F.lit(0)) * sign).cast(EXACT).alias(name) for name, total in zip(SUMS, sums)]))
+
+    def after_batch(self, rows: dict[str, DataFrame], version: int) -> None:
+        headers = rows["movimiento"].select("enterprise", F.col("poliza_ptr_id").alias("movimiento_id")).distinct()
+        moved = [self.state("movimientodetalle", below).select("enterprise", "movimiento_id", "id")
+                 .join(headers, ["enterprise", "movimiento_id"], "left_semi").select("enterprise", "id") for below in (version, version + 1)]
+        touched = reduce(DataFrame.unionByName, moved, rows["movimientodetalle"].select("enterprise", "id")).distinct().persist()
+        parts = [self._sales(touched, version, -1), self._sales(touched, version + 1, 1)]
+        old = self.result.read(below=version)
+        if old is not None:
+            parts.append(old)
+        totals = reduce(DataFrame.unionByName, parts).groupBy("scope", "year").agg(
+            *[F.sum(name).cast(EXACT).alias(name) for name in SUMS]).where(F.col("sale_lines") > 0)
+        self.result.write(totals, version=version)
         touched.unpersist()
 
     def totals(self) -> DataFrame:
-        """The maintained totals, rounded to 5 places (the stored sums are exact)."""
-        current = self.result.read()
-        if current is None:
+        """The maintained totals of companies and of all together, rounded to 5 places (the stored sums are exact)."""
+        company = self.result.read()
+        if company is None:
             return self.spark.createDataFrame(
                 [], "scope string, year int, total_amount decimal(38,5), total_profit decimal(38,5)")
-        return current.select("scope", "year", F.col("exact_amount").cast(SUM5).alias("total_amount"),
-                              F.col("exact_profit").cast(SUM5).alias("total_profit"))
+        pooled = company.groupBy("year").agg(*[F.sum(name).alias(name) for name in SUMS]).withColumn("scope", F.lit(TODO_SCOPE))
+        return company.unionByName(pooled).select("scope", "year", F.col("exact_amount").cast(SUM5).alias("total_amount"),
+                                                  F.col("exact_profit").cast(SUM5).alias("total_profit"))
