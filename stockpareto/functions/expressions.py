@@ -12,11 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Money and quantity columns are decimal(25,5).  A product of two of them would
-# be decimal(38,6) in Spark and lose digits, so operands are narrowed to
-# decimal(18,5) first: the product is then an exact decimal(37,10).  ANSI mode
-# raises instead of truncating if a value does not fit.
-NARROW = T.DecimalType(18, 5)
+#: Exact product of two decimal(25,5) values, up to 10^27.
+PRODUCT = T.DecimalType(37, 10)
 SUM5 = T.DecimalType(38, 5)
 
 # Payment-form names of the SAT payment codes, as stored in the warehouse.
@@ -58,8 +55,14 @@ def payment_method_label(code: Column) -> Column:
 
 
 def times(a: Column, b: Column) -> Column:
-    """Exact product of two decimal(25,5) values."""
-    return a.cast(NARROW) * b.cast(NARROW)
+    """Exact product of two decimal(25,5) values.
+
+    Multiplied as they are, Spark would round the product to 6 places to make room
+    for 51 digits.  The whole and the fractional part of ``a`` are multiplied apart.
+    """
+    whole = a.cast(T.DecimalType(21, 0))
+    rest = (a - whole).cast(T.DecimalType(6, 5))
+    return ((whole * b).cast(PRODUCT) + rest * b).cast(PRODUCT)
 
 
 def line_profit(amount: Column, unit_cost: Column, quantity: Column) -> Column:

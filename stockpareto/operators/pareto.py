@@ -27,9 +27,9 @@ from pyspark.sql import types as T
 
 from stockpareto.session import materialize
 
-# Exact decimal for the class comparison: sums of decimal(25,5) values stay far
-# below 10^28, and x 100 then fits decimal(37,5).
-_CMP = T.DecimalType(33, 5)
+# Exact decimal for the class comparison: sums stay below 10^24, and x 100 then
+# still fits 38 digits with all 10 places of a product.
+_CMP = T.DecimalType(34, 10)
 DEFAULT_CUTS = (80, 95)
 
 

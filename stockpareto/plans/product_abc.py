@@ -107,7 +107,7 @@ def product_year_spine(products: DataFrame, years: DataFrame, pooled: bool = Fal
 
 
 def product_year_sales(wh: Warehouse, sales_only: bool = False, pooled: bool = False) -> DataFrame:
-    """Products in every active year since their creation, with amount, profit and quantity.
+    """Products in every active year since their creation, with exact amount, profit and quantity.
 
     A sum that is 0 or empty is NULL.
     """
@@ -115,7 +115,7 @@ def product_year_sales(wh: Warehouse, sales_only: bool = False, pooled: bool = F
     m = product_year_measures(wh, sales_only=sales_only)
     out = spine.join(m, ["enterprise", "product_id", "year"], "left")
     for c in ("amount", "profit", "quantity"):
-        out = out.withColumn(c, F.nullif(F.col(c), F.lit(0)).cast(SUM5))
+        out = out.withColumn(c, F.nullif(F.col(c), F.lit(0)))
     return out
 
 

@@ -9,6 +9,7 @@ missed by design).  The load log (``table_update``) is append-only.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from stockpareto.functions.expressions import ntz
 from stockpareto.operators.joins import skew_split_join
 from stockpareto.operators.versions import distinct_keys
 from stockpareto.plans.warehouse import Warehouse
+from stockpareto.session import materialize
 
 LOADED_TABLES = ("product", "movements", "movements_detail")
 LOOKBACK = dt.timedelta(days=5)
@@ -90,43 +92,37 @@ def load_log_after_sync(log: DataFrame, wh: Warehouse, as_of: dt.datetime) -> Da
 def constraint_violations(wh: Warehouse) -> DataFrame:
     """Source rows that would break the warehouse's keys, required values and foreign keys."""
     src = wh.src
-    p = wh.producto_current
 
-    def keyset(df: DataFrame, col: str) -> DataFrame:
-        return distinct_keys(df, ["enterprise", "id"]).select("enterprise", F.col("id").alias(col))
+    def known(df: DataFrame, col: str) -> DataFrame:
+        """The keys of a dimension, small enough to look up beside each other in one pass over the products."""
+        return distinct_keys(df, ["enterprise", "id"]).select("enterprise", F.col("id").alias(col), F.lit(True).alias(f"has_{col}"))
 
     def rule(df: DataFrame, name: str, id_col: str) -> DataFrame:
         return df.select(F.lit(name).alias("rule"), "enterprise", F.col(id_col).cast("bigint").alias("id"))
 
-    null_create = rule(p.where(F.col("creado").isNull()), "null_create_date", "id")
-    first_id = p.groupBy("enterprise", "codigo").agg(F.min("id").alias("_first"))
-    dup_code = rule(p.join(first_id, ["enterprise", "codigo"]).where(F.col("id") > F.col("_first")),
-                    "duplicate_code", "id")
-    unknown_family = rule(p.where(F.col("linea_id").isNotNull())
-                          .join(keyset(src.linea, "linea_id"), ["enterprise", "linea_id"], "left_anti"),
-                          "unknown_family", "id")
-    unknown_sub = rule(p.where(F.col("sublinea_id").isNotNull())
-                       .join(keyset(src.sublinea, "sublinea_id"), ["enterprise", "sublinea_id"], "left_anti"),
-                       "unknown_subfamily", "id")
-    unknown_brand = rule(p.where(F.col("marca_id").isNotNull())
-                         .join(keyset(src.productomarca, "marca_id"), ["enterprise", "marca_id"], "left_anti"),
-                         "unknown_brand", "id")
-    m = wh.movimiento_current
-    missing_ledger = rule(m.join(keyset(src.poliza, "poliza_ptr_id"), ["enterprise", "poliza_ptr_id"], "left_anti"),
-                          "missing_ledger_entry", "poliza_ptr_id")
-    ln = wh.lines_current
-    null_header = rule(ln.where(F.col("movimiento_id").isNull()), "null_header", "id")
+    def unknown(col: str):
+        return F.col(col).isNotNull() & F.col(f"has_{col}").isNull()
+
+    p = materialize(wh.producto_current.select("enterprise", "id", "codigo", "creado", "linea_id", "sublinea_id", "marca_id"), "products")
+    first_id = p.groupBy("enterprise", "codigo").agg(F.min("id").alias("first_id"))
+    checked = p.join(first_id, ["enterprise", "codigo"], "left")
+    for table, col in ((src.linea, "linea_id"), (src.sublinea, "sublinea_id"), (src.productomarca, "marca_id")):
+        checked = checked.join(known(table, col), ["enterprise", col], "left")
+    broken = {"null_create_date": F.col("creado").isNull(), "duplicate_code": F.col("id") > F.col("first_id"),
+              "unknown_family": unknown("linea_id"), "unknown_subfamily": unknown("sublinea_id"), "unknown_brand": unknown("marca_id")}
+    products = checked.select(F.explode(F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in broken.items()]))).alias("rule"),
+                              "enterprise", F.col("id").cast("bigint").alias("id"))
+
+    m = materialize(wh.movimiento_current.select("enterprise", "poliza_ptr_id"), "header-keys")
+    ledger = distinct_keys(src.poliza, ["enterprise", "id"]).select("enterprise", F.col("id").alias("poliza_ptr_id"))
+    missing_ledger = rule(m.join(ledger, ["enterprise", "poliza_ptr_id"], "left_anti"), "missing_ledger_entry", "poliza_ptr_id")
+    ln = wh.lines_current.select("enterprise", "id", "movimiento_id", "producto_id")
     unknown_header = rule(ln.where(F.col("movimiento_id").isNotNull()).join(
-        m.select("enterprise", F.col("poliza_ptr_id").alias("movimiento_id")),
-        ["enterprise", "movimiento_id"], "left_anti"), "unknown_header", "id")
-    null_product = rule(ln.where(F.col("producto_id").isNull()), "null_product", "id")
+        m.withColumnRenamed("poliza_ptr_id", "movimiento_id"), ["enterprise", "movimiento_id"], "left_anti"), "unknown_header", "id")
     unknown_product = rule(skew_split_join(
-        ln.where(F.col("producto_id").isNotNull()),
-        p.select("enterprise", F.col("id").alias("producto_id")).distinct(),
+        ln.where(F.col("producto_id").isNotNull()), p.select("enterprise", F.col("id").alias("producto_id")),
         ["enterprise", "producto_id"], how="left_anti"), "unknown_product", "id")
-    parts = [null_create, dup_code, unknown_family, unknown_sub, unknown_brand, missing_ledger,
-             null_header, unknown_header, null_product, unknown_product]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.distinct()
+    parts = [products, missing_ledger, unknown_header, unknown_product,
+             rule(ln.where(F.col("movimiento_id").isNull()), "null_header", "id"),
+             rule(ln.where(F.col("producto_id").isNull()), "null_product", "id")]
+    return reduce(DataFrame.unionByName, parts)
