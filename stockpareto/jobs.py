@@ -14,12 +14,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpareto.functions.expressions import as_date, as_timestamp, ntz, payment_method_label
+from stockpareto.functions.expressions import SUM5, as_date, as_timestamp, ntz, payment_method_label
 from stockpareto.operators.merge import SnapshotTable, upsert_into
 from stockpareto.operators.versions import versions_up_to
 from stockpareto.plans import analysis_abc as analysis
 from stockpareto.plans import catalog as cat
-from stockpareto.plans import facts, pipeline, reports, sync
+from stockpareto.plans import facts, insights, pipeline, reports, sync
 from stockpareto.plans import product_abc as pabc
 from stockpareto.plans.warehouse import Warehouse
 from stockpareto.session import materialize, scratch_path
@@ -151,7 +151,8 @@ def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount, profit and quantity of every product in every active year since its creation."""
     return pabc.product_year_sales(warehouse(spark, data_dir)).select(
-        "enterprise", "product_id", F.col("year").cast("int"), "amount", "profit", "quantity")
+        "enterprise", "product_id", F.col("year").cast("int"),
+        *[F.col(c).cast(SUM5).alias(c) for c in ("amount", "profit", "quantity")])
 
 
 def activity_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -551,3 +552,45 @@ def approx_product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct products sold per company and year, and pooled."""
     return pabc.approx_active_products(warehouse(spark, data_dir))
+
+
+# -- buying and planning --------------------------------------------------------------------
+
+def product_stock_aging(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Stock on hand of each product with its value, last sale and class."""
+    return insights.product_stock_aging(warehouse(spark, data_dir), product_abc(spark, data_dir), _as_ts(as_of))
+
+
+def products_sold_together(spark: SparkSession, data_dir: str, min_documents: int = 5) -> DataFrame:
+    """Pairs of products bought in the same sale, and how strongly one goes with the other."""
+    return insights.products_sold_together(warehouse(spark, data_dir), min_documents)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, as_of: str | dt.date = "2024-04-01") -> DataFrame:
+    """Units of each product expected to sell in each of the next three months."""
+    return insights.demand_forecast(warehouse(spark, data_dir), as_date(as_of))
+
+
+def latest_extraction(src: SourceTables) -> dt.datetime:
+    """The time of the newest extraction batch."""
+    times = [getattr(src, t).agg(F.max("extracted_at")).first()[0] for t in pipeline.LOG_TABLE]
+    return max((t for t in times if t is not None), default=DEFAULT_AS_OF)
+
+
+def sales_mart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Flat table of every uncanceled sale line, written from the warehouse after a full sync of all companies."""
+    src, root = SourceTables(spark, data_dir), root or scratch_path(spark, "mart")
+    store = pipeline.ExtractStore(spark, root)
+    as_of = latest_extraction(src)
+    for company in src.tenants.select("schema_name").collect():
+        pipeline.refresh_tenant(spark, src, store, company[0], True, as_of)
+    dimensions = {kind: store.warehouse[kind].read() for kind in ("family", "subfamily", "brand")}
+    mart = SnapshotTable(spark, root, "sales_mart")
+    mart.write(insights.sales_mart(Warehouse(store.sources(src)), store.warehouse["product"].read(), dimensions, src.tenants))
+    return mart.read()
+
+
+def full_reload_repairs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rows that incremental loads leave missing or outdated and a full reload repairs."""
+    src = SourceTables(spark, data_dir)
+    return pipeline.full_reload_repairs(spark, src, root or scratch_path(spark, "repairs"), latest_extraction(src))

@@ -23,8 +23,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     return int(obs.get["rows"])
 
 
-def write_json(df: DataFrame, path: str, column: str = "json") -> int:
-    """Write one JSON document per row (the ``column`` text) and return the row count."""
-    obs = Observation("documents_written")
-    df.select(column).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").text(path)
-    return int(obs.get["rows"])
+def write_json(df: DataFrame, path: str, column: str = "json") -> None:
+    """Write one JSON document per row (the ``column`` text)."""
+    df.select(column).write.mode("errorifexists").text(path)
