@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -89,16 +90,22 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 
 def _places(parents: DataFrame) -> DataFrame:
-    """``(id, top, depth)``: the message at the head of each chain of replies, and the steps to it."""
-    places = materialize(parents.select("id", F.coalesce("parent", "id").alias("top"),
-                                        F.col("parent").isNotNull().cast("long").alias("depth")), "replies")
-    while True:
-        above = places.filter("depth > 0").select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        open_ = places.join(above, "top")
-        if open_.isEmpty():
-            return places
-        places = materialize(places.join(above, "top", "left").select(
-            "id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "replies")
+    """``(id, top, depth)``: the message at the head of each chain of replies, and the steps to it.
+
+    Every round doubles the steps of the messages that have not reached the head of
+    their chain, and leaves the others alone.
+    """
+    start = parents.select("id", F.coalesce("parent", "id").alias("top"), F.col("parent").isNotNull().cast("long").alias("depth"))
+    done, climbing = [start.filter("depth = 0")], start.filter("depth > 0")
+    while not climbing.isEmpty():
+        above = reduce(DataFrame.unionByName, done[1:], climbing).select(
+            F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
+        step = materialize(climbing.join(above, "top", "left").select(
+            "id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("next").isNotNull().alias("climbs")), "replies")
+        done.append(step.filter(~F.col("climbs")).drop("climbs"))
+        climbing = step.filter("climbs").drop("climbs")
+    return reduce(DataFrame.unionByName, done)
 
 
 def rebuild_conversations(messages: DataFrame, id_col: str = "message_id", time_col: str = "sent_at",
