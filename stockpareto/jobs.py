@@ -262,14 +262,40 @@ def catalog_year_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 # -- warehouse tables -----------------------------------------------------------
 
-def dimension_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def _loaded(spark: SparkSession, data_dir: str, root: str | None, name: str, rows: DataFrame, keys: list[str],
+            as_of: dt.datetime | None = None) -> DataFrame:
+    """Upsert a full load into the warehouse table ``name`` under ``root``; with ``as_of``, log the rows per company.
+
+    Without ``root`` the table is new, and a repeated call returns it as it is.
+    """
+    def load() -> DataFrame:
+        folder = root or scratch_path(spark, "warehouse")
+        table = upsert_into(SnapshotTable(spark, folder, name), rows, keys)
+        if as_of is not None:
+            counts = rows.groupBy("enterprise").count().withColumn("table_name", F.lit(name))
+            pipeline.append_log(_load_log(spark, data_dir, folder), sync.log_entries(counts, as_of))
+        return table
+
+    return load() if root else warehouse(spark, data_dir).memo(("loaded", name, as_of), load)
+
+
+def _load_log(spark: SparkSession, data_dir: str, root: str) -> SnapshotTable:
+    """The load log under ``root``, started from the one among the landing tables."""
+    log = SnapshotTable(spark, root, "table_update")
+    if log.read() is None:
+        log.write(SourceTables(spark, data_dir).table_update)
+    return log
+
+
+def dimension_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Warehouse family, subfamily and brand rows after a full sync."""
-    return warehouse(spark, data_dir).dimensions
+    rows = warehouse(spark, data_dir).dimensions
+    return _loaded(spark, data_dir, root, "dimensions", rows, ["kind", "enterprise", "id_admin"])
 
 
-def product_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Warehouse product table after a full load (products merged by code)."""
-    return warehouse(spark, data_dir).product
+    return _loaded(spark, data_dir, root, "product", warehouse(spark, data_dir).product, ["enterprise", "id_admin"], _as_ts(as_of))
 
 
 def product_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,14 +303,14 @@ def product_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse(spark, data_dir).product_quarantine
 
 
-def movement_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def movement_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Warehouse document-header table after a full load."""
-    return warehouse(spark, data_dir).movements
+    return _loaded(spark, data_dir, root, "movements", warehouse(spark, data_dir).movements, ["enterprise", "id_admin"], _as_ts(as_of))
 
 
-def movement_detail_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def movement_detail_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Warehouse document-line table after a full load."""
-    return warehouse(spark, data_dir).lines
+    return _loaded(spark, data_dir, root, "movements_detail", warehouse(spark, data_dir).lines, ["enterprise", "id_admin"], _as_ts(as_of))
 
 
 def payment_method_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,9 +327,14 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- catalogs ---------------------------------------------------------------------
 
-def catalog_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog names of the uploaded mapping, one per case/accent class."""
-    return cat.catalog_names(SourceTables(spark, data_dir).catalog_codes)
+def catalog_names(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The catalog name table after inserting the uploaded mapping's names that it lacks."""
+    table = SnapshotTable(spark, root or scratch_path(spark, "warehouse"), "catalog")
+    known = table.read()
+    if known is None:
+        known = spark.createDataFrame([], "name string")
+    table.write(cat.insert_catalog_names(known, SourceTables(spark, data_dir).catalog_codes))
+    return table.read()
 
 
 def catalog_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,10 +538,11 @@ def lookback_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.lookback_lines(wh.lines_current, wh.src.table_update)
 
 
-def load_log_after_sync(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The load log after a full sync of every company at ``as_of``."""
-    wh = warehouse(spark, data_dir)
-    return sync.load_log_after_sync(wh.src.table_update, wh, _as_ts(as_of))
+def load_log_after_sync(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """The load log after a full sync of every company at ``as_of``: its entries are kept, and new ones appended."""
+    log = _load_log(spark, data_dir, root or scratch_path(spark, "warehouse"))
+    pipeline.append_log(log, sync.log_entries(sync.load_counts(warehouse(spark, data_dir)), _as_ts(as_of)))
+    return log.read()
 
 
 # -- nightly jobs -------------------------------------------------------------------------

@@ -235,20 +235,24 @@ def rank_groups(values: DataFrame, pooled: bool = False, n_blocks: int | None =
     seller = F.col("total_amount") > 0
     totals = (values.where(seller).groupBy(*part)
                     .agg(F.sum("total_amount").alias("t_amount"), F.sum("profit").alias("t_profit")))
-    joined = values.join(F.broadcast(totals), part, "left")
     order = ([F.col("total_amount").desc(), F.col("catalog").asc(), F.col("enterprise").asc(),
               F.col("family_id").asc(), F.col("subfamily_id").asc()] if pooled else
              [F.col("total_amount").desc(), F.col("catalog").asc(),
               F.col("family_id").asc(), F.col("subfamily_id").asc()])
+    # Only sellers are ranked, without the columns that the ranking does not need.
+    sellers = values.where(seller).select(*GROUP_YEAR, "total_amount", "profit").join(F.broadcast(totals), part)
     ranked = pareto.classify(
-        joined, part, order, seller,
+        sellers, part, order, seller,
         [("total_amount", "t_amount", "sales_percentage", "sold"),
          ("profit", "t_profit", "profit_percentage", "profit")], n_blocks=n_blocks)
     ranked = ranked.withColumn("top_products", pareto.top_flag(F.col("sold_abc"), F.col("profit_abc")))
+    unranked = {"sales_percentage": 0.0, "acc_sales_percentage": 100.0, "profit_percentage": 0.0,
+                "acc_profit_percentage": 100.0, "sold_abc": "C", "profit_abc": "C"}
+    rows = values.join(ranked.select(*GROUP_YEAR, *RANK_COLUMNS), GROUP_YEAR, "left").fillna(unranked)
     cols = [*GROUP_YEAR, *VALUE_COLUMNS, *RANK_COLUMNS]
     if pooled:
-        return ranked.select(F.lit(TODO_SCOPE).alias("scope"), *cols)
-    return ranked.select(*cols)
+        return rows.select(F.lit(TODO_SCOPE).alias("scope"), *cols)
+    return rows.select(*cols)
 
 
 def rows_to_write_groups(new_rows: DataFrame, stored: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -227,7 +227,7 @@ def product_abc_report(wh: Warehouse, results: DataFrame, links: DataFrame, memb
             .join(hist, ["scope", "enterprise", "product_id"], "left")
             .select("scope", "enterprise", "product_id", F.col("year").cast("int"), "code",
                     "description", "family_name", "subfamily_name", "brand_name", "catalog_name", *measures,
-                    F.coalesce("stats", none).alias("stats"), "position", "page", "n_pages"))
+                    F.coalesce("stats", none).alias("stats"), "position", "page", "n_pages").orderBy("position"))
 
 
 def analysis_abc_report(wh: Warehouse, results: DataFrame, company: str | None, year,
@@ -262,7 +262,7 @@ def analysis_abc_report(wh: Warehouse, results: DataFrame, company: str | None,
                         "actual_inventory", "inventory_days", "monthly_roi", "sales_percentage",
                         "acc_sales_percentage", "sold_abc", "profit_percentage",
                         "acc_profit_percentage", "profit_abc", "top_products", "position", "page",
-                        "n_pages", "has_next", "has_previous")
+                        "n_pages", "has_next", "has_previous").orderBy("position")
 
 
 def product_catalog_report(wh: Warehouse, links: DataFrame, company: str | None, family: str | None,
@@ -280,7 +280,7 @@ def product_catalog_report(wh: Warehouse, links: DataFrame, company: str | None,
     paged = paginate_clamped(rows, order, page, per_page)
     return paged.select("enterprise", "product_id", "code", "description", "family_name",
                         "subfamily_name", "brand_name", "catalog_name", "position", "page", "n_pages",
-                        "has_next", "has_previous")
+                        "has_next", "has_previous").orderBy("position")
 
 
 # -- facets -----------------------------------------------------------------------------

@@ -83,12 +83,6 @@ def log_entries(counts: DataFrame, as_of: dt.datetime) -> DataFrame:
                           F.col("count").cast("int").alias("affected_rows")))
 
 
-def load_log_after_sync(log: DataFrame, wh: Warehouse, as_of: dt.datetime) -> DataFrame:
-    """The existing log unchanged plus one entry per company and loaded table with rows."""
-    return log.select("enterprise", "table_name", "created_at", "affected_rows").unionByName(
-        log_entries(load_counts(wh), as_of))
-
-
 def constraint_violations(wh: Warehouse) -> DataFrame:
     """Source rows that would break the warehouse's keys, required values and foreign keys."""
     src = wh.src

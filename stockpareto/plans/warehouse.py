@@ -167,9 +167,10 @@ def line_table(lines_current: DataFrame, header_keys: DataFrame, product_keys: D
                              F.col("id_admin").alias("product_id"))
     units = distinct_keys(um, ["enterprise", "id"]).select(
         "enterprise", F.col("id").alias("um_id"), F.col("nombre").alias("um"))
-    # One product can hold a large share of all lines: its rows join by broadcast.
-    resolved = skew_split_join(left_lookup(lines_current, hk, ["enterprise", "movimiento_id"]),
-                               pk, ["enterprise", "producto_id"])
+    # One product can hold a large share of all lines: its rows join by broadcast.  The
+    # heavy products are looked for among the stored lines, before any other join.
+    resolved = left_lookup(skew_split_join(lines_current, pk, ["enterprise", "producto_id"]),
+                           hk, ["enterprise", "movimiento_id"])
     return (resolved
             .join(units, ["enterprise", "um_id"], "left")
             .select("enterprise",

@@ -63,3 +63,25 @@ def test_blank_end_gives_zero_totals_and_start_year_stats(spark, sf001):
     assert all(float(r.total_amount) == 0 and float(r.units_sold) == 0 for r in rows)
     assert all(set(r.stats) <= {2023} for r in rows)
     assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_pages_of_one_report_join_up(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    whole = jobs.product_abc_report(spark, base, start="2022-01-01", per_page=10**6).collect()
+    n_pages = -(-len(whole) // 10)
+    middle, last = -(-n_pages // 2), n_pages
+    deep = jobs.product_abc_report_deep_page(spark, base).collect()
+    assert [r.position for r in whole] == list(range(1, len(whole) + 1))
+    assert {(r.page, r.n_pages) for r in deep} == {(middle, n_pages), (last, n_pages)}
+    wanted = [r for r in whole if (r.position - 1) // 10 + 1 in (middle, last)]
+    assert [(r.position, r.scope, r.product_id, r.year, r.stats) for r in deep] == [
+        (r.position, r.scope, r.product_id, r.year, r.stats) for r in wanted]
+
+
+def test_pages_outside_a_group_report_show_its_last_page(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    first = jobs.analysis_abc_report(spark, base, page="x").collect()
+    last = first[0].n_pages
+    assert first[0].page == 1 and last > 2
+    assert {jobs.analysis_abc_report(spark, base, page=page).first().page for page in (0, -3, last + 5)} == {last}
+    assert jobs.analysis_abc_report(spark, base, page=2).first().position == 11
