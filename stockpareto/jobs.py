@@ -272,19 +272,18 @@ def _loaded(spark: SparkSession, data_dir: str, root: str | None, name: str, row
         folder = root or scratch_path(spark, "warehouse")
         table = upsert_into(SnapshotTable(spark, folder, name), rows, keys)
         if as_of is not None:
-            counts = rows.groupBy("enterprise").count().withColumn("table_name", F.lit(name))
-            pipeline.append_log(_load_log(spark, data_dir, folder), sync.log_entries(counts, as_of))
+            counts = table.groupBy("enterprise").count().withColumn("table_name", F.lit(name))
+            _log_load(spark, data_dir, folder, sync.log_entries(counts, as_of))
         return table
 
     return load() if root else warehouse(spark, data_dir).memo(("loaded", name, as_of), load)
 
 
-def _load_log(spark: SparkSession, data_dir: str, root: str) -> SnapshotTable:
-    """The load log under ``root``, started from the one among the landing tables."""
+def _log_load(spark: SparkSession, data_dir: str, root: str, entries: DataFrame) -> DataFrame:
+    """Append to the load log under ``root``, which starts from the one among the landing tables."""
     log = SnapshotTable(spark, root, "table_update")
-    if log.read() is None:
-        log.write(SourceTables(spark, data_dir).table_update)
-    return log
+    pipeline.append_log(log, entries, SourceTables(spark, data_dir).table_update)
+    return log.read()
 
 
 def dimension_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -540,9 +539,8 @@ def lookback_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_log_after_sync(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """The load log after a full sync of every company at ``as_of``: its entries are kept, and new ones appended."""
-    log = _load_log(spark, data_dir, root or scratch_path(spark, "warehouse"))
-    pipeline.append_log(log, sync.log_entries(sync.load_counts(warehouse(spark, data_dir)), _as_ts(as_of)))
-    return log.read()
+    entries = sync.log_entries(sync.load_counts(warehouse(spark, data_dir)), _as_ts(as_of))
+    return _log_load(spark, data_dir, root or scratch_path(spark, "warehouse"), entries)
 
 
 # -- nightly jobs -------------------------------------------------------------------------

@@ -1,9 +1,8 @@
 """Ordered, paged slices of a report.
 
-A report's rows are numbered in their order without a window over the whole
-report: they are range-partitioned and sorted, and each partition's numbers start
-after the rows of the partitions before it.  A page far down the report then costs
-as much as the first one.
+A report's rows are dealt in their order into blocks, and the block sizes tell
+which blocks hold a page.  Only those are sorted and numbered, so a page far down the
+report costs as much as the first one.
 """
 
 from __future__ import annotations
@@ -11,10 +10,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpareto.operators.pareto import running_sums
+from stockpareto.operators.pareto import default_blocks
 from stockpareto.session import materialize
 
 
@@ -26,15 +25,29 @@ def parse_page(page) -> int:
         return 1
 
 
-def _ranked(df: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, int]:
-    """The rows with their ``position`` from 1 in a total order, and how many there are."""
-    numbered = running_sums(df.withColumn("_one", F.lit(1).cast("bigint")), [], order, ["_one"])
-    ranked = materialize(numbered.withColumnRenamed("_one_running", "position").drop("_one"), "report")
-    return ranked, ranked.count()
+class _Report:
+    """The rows of a report in blocks of a total order."""
 
+    def __init__(self, df: DataFrame, order: Sequence[Column]):
+        self.order = order
+        # Stored, because range bounds are sampled anew whenever the exchange runs.
+        self.rows = materialize(df.repartitionByRange(default_blocks(df), *order).withColumn("_block", F.spark_partition_id()), "report")
+        self.starts: dict[int, tuple[int, int]] = {}
+        self.n_rows = 0
+        for block, size in self.rows.groupBy("_block").count().orderBy("_block").collect():
+            self.starts[block] = (self.n_rows, size)
+            self.n_rows += size
 
-def _page(ranked: DataFrame, page: int, per_page: int) -> DataFrame:
-    return ranked.where(F.col("position").between((page - 1) * per_page + 1, page * per_page))
+    def pages(self, wanted: set[int], per_page: int) -> DataFrame:
+        """The rows of some pages with their ``position`` from 1 and their ``page``."""
+        held = {block: start for block, (start, size) in self.starts.items()
+                if any(start < page * per_page and start + size > (page - 1) * per_page for page in wanted)}
+        start = F.create_map(*[F.lit(x) for pair in (held or {0: 0}).items() for x in pair])[F.col("_block")]
+        number = F.row_number().over(Window.partitionBy("_block").orderBy(*self.order))
+        return (self.rows.where(F.col("_block").isin(list(held)))
+                .withColumn("position", (number + start).cast("bigint"))
+                .withColumn("page", F.ceil(F.col("position") / per_page).cast("bigint"))
+                .where(F.col("page").isin(sorted(wanted))).drop("_block"))
 
 
 def paginate(df: DataFrame, order: Sequence[Column], pages=(1,), per_page: int = 10) -> DataFrame:
@@ -43,12 +56,10 @@ def paginate(df: DataFrame, order: Sequence[Column], pages=(1,), per_page: int =
     ``pages`` lists the pages, or is a function of their number.  Outside the report
     a page is empty, and a report without rows has 0 pages.
     """
-    ranked, n_rows = _ranked(df, order)
-    n_pages = math.ceil(n_rows / per_page)
+    report = _Report(df, order)
+    n_pages = math.ceil(report.n_rows / per_page)
     wanted = {parse_page(page) for page in (pages(n_pages) if callable(pages) else pages)}
-    page = F.ceil(F.col("position") / per_page).cast("bigint")
-    return (ranked.withColumn("page", page).where(F.col("page").isin(sorted(wanted)))
-            .withColumn("n_pages", F.lit(n_pages).cast("bigint")))
+    return report.pages(wanted, per_page).withColumn("n_pages", F.lit(n_pages).cast("bigint"))
 
 
 def paginate_clamped(df: DataFrame, order: Sequence[Column], page=1, per_page: int = 10) -> DataFrame:
@@ -56,11 +67,11 @@ def paginate_clamped(df: DataFrame, order: Sequence[Column], page=1, per_page: i
 
     Adds ``position``, ``page``, ``n_pages``, ``has_next`` and ``has_previous``.
     """
-    ranked, n_rows = _ranked(df, order)
-    n_pages = max(1, math.ceil(n_rows / per_page))
+    report = _Report(df, order)
+    n_pages = max(1, math.ceil(report.n_rows / per_page))
     requested = parse_page(page)
     shown = requested if 1 <= requested <= n_pages else n_pages
-    return (_page(ranked, shown, per_page)
+    return (report.pages({shown}, per_page)
             .withColumn("page", F.lit(shown).cast("int"))
             .withColumn("n_pages", F.lit(n_pages).cast("bigint"))
             .withColumn("has_next", F.lit(shown < n_pages))

@@ -33,7 +33,7 @@ _CMP = T.DecimalType(34, 10)
 DEFAULT_CUTS = (80, 95)
 
 
-def _default_blocks(df: DataFrame) -> int:
+def default_blocks(df: DataFrame) -> int:
     """One block per shuffle partition, or per core when the setting is not a number."""
     spark = df.sparkSession
     try:
@@ -50,7 +50,7 @@ def running_sums(df: DataFrame, partition_cols: Sequence[str], order: Sequence[C
     ``order`` must be a total order within a partition (end it with a unique
     key).  NULL measures count as 0.
     """
-    n = n_blocks or _default_blocks(df)
+    n = n_blocks or default_blocks(df)
     part = [F.col(c) for c in partition_cols]
     # The block of a row comes from a range exchange whose bounds are sampled;
     # a second execution of that exchange could draw other bounds, so the

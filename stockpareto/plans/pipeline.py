@@ -134,11 +134,15 @@ def read_changes(own: SourceTables, since: dict[str, dt.datetime | None], update
     return {"producto": prod, "movimiento": heads, "movimientodetalle": lines}
 
 
-def append_log(log: SnapshotTable, entries: DataFrame) -> None:
-    """Add load-log entries; one already logged for its company, table and time is left as it is."""
-    old = log.read()
+def append_log(log: SnapshotTable, entries: DataFrame, start: DataFrame | None = None) -> None:
+    """Add load-log entries; one already logged for its company, table and time is left as it is.
+
+    ``start`` holds the entries that a log begins with.
+    """
+    stored = log.read()
+    old = start if stored is None else stored
     new = entries.join(old, ["enterprise", "table_name", "created_at"], "left_anti").select(*old.columns)
-    if not new.isEmpty():
+    if stored is None or not new.isEmpty():
         log.write(old.unionByName(new))
 
 
