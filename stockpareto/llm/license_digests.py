@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpareto.llm.license_texts import LICENSES
+from stockpareto.llm.long_licenses import LONG_LICENSES
 
 #: Lines that name an owner and a year, or reserve all rights.
 _OWNER_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(?:(?:copyright|\(c\)|©)[^\p{L}\p{N}\n]*(?:\(?c\)[^\p{L}\p{N}\n]*)?(?:\d{4}|year|yyyy)[^\n]*"
@@ -43,20 +44,27 @@ def canonical(text: Column) -> Column:
     return F.when(words.rlike(r"\b(?:" + "|".join(variant for variant, _ in SPELLINGS) + r")\b"), kept).otherwise(words)
 
 
+def text_digest(text: Column) -> Column:
+    """Digest of a text's canonical form, by which licences are known."""
+    return F.sha2(canonical(text), 256)
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``(license_id, text)`` of common licences, each with and without its title."""
+    """``(license_id, digest)`` of common licences, the short ones with and without their titles."""
     texts = [F.struct(F.lit(name).alias("license_id"), F.lit(opening + text).alias("text"))
              for name, title, text in LICENSES for opening in ("", title + "\n\n")]
-    return spark.range(1).select(F.inline(F.array(*texts)))
+    short = spark.range(1).select(F.inline(F.array(*texts))).select("license_id", text_digest(F.col("text")).alias("digest"))
+    digests = [F.struct(F.lit(name).alias("license_id"), F.lit(digest).alias("digest"))
+               for name, found in LONG_LICENSES.items() for digest in found]
+    return short.unionByName(spark.range(1).select(F.inline(F.array(*digests))))
 
 
 def whole_text_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, digest, license_id)`` per input row; ``license_id`` is null for a text that is no known licence.
 
-    ``known`` has ``license_id`` and ``text``.  Known texts with one digest count as
-    the first of their names.
+    ``known`` has ``license_id`` and ``digest``, the ``text_digest`` of the licence.
+    Names with one digest count as the first of them.
     """
-    digests = (known.select("license_id", F.sha2(canonical(F.col("text")), 256).alias("digest"))
-               .groupBy("digest").agg(F.min("license_id").alias("license_id")))
-    texts = docs.select(F.col(id_col).alias("id"), F.sha2(canonical(F.col(text_col)), 256).alias("digest"))
+    digests = known.groupBy("digest").agg(F.min("license_id").alias("license_id"))
+    texts = docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"))
     return texts.join(digests, "digest", "left").select("id", "digest", "license_id")

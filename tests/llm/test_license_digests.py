@@ -1,5 +1,9 @@
 """Whole-text licences in the many ways that people write them."""
 
+from pathlib import Path
+
+import pytest
+
 from stockpareto.llm.license_digests import known_licenses, whole_text_licenses
 from stockpareto.llm.license_texts import LICENSES
 
@@ -17,6 +21,19 @@ def test_every_known_text_is_found_under_its_own_name(spark):
     assert _found(spark, list(TEXTS.values())) == list(TEXTS)
 
 
+def test_long_licences_are_found_with_and_without_their_closing_instructions(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0",
+             "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    if not all((folder / name).exists() for name in names):
+        pytest.skip("no licence texts on this machine")
+    texts = [(folder / name).read_text() for name in names]
+    assert _found(spark, texts) == list(names.values())
+    short = [text.split("END OF TERMS AND CONDITIONS")[0] for text in texts]
+    assert _found(spark, [text.replace("http://", "https://") for text in short]) == list(names.values())
+    assert _found(spark, [text + " More." for text in texts]) == [None] * len(texts)
+
+
 def test_case_punctuation_owners_and_spelling_do_not_matter(spark):
     mit = TEXTS["MIT"]
     same = [mit.upper(), "MIT License\n\nCopyright (c) 2020 Some One\n\n" + mit, " ".join(mit.split()),
