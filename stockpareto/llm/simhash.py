@@ -205,6 +205,16 @@ def near_links(distinct: DataFrame, radius: int = 4) -> DataFrame:
     return sorted_cells.mapInArrow(_near_links(radius), "a long, b long").distinct()
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, radius: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(id, fp)`` per input row, ``(fp, group)`` per fingerprint, and ``(group, component)`` with the smallest id of each group."""
+    marked = materialize(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
+    distinct = materialize(marked.groupBy("fp").agg(F.min("id").alias("least")), "fingerprint-groups")
+    groups = connected_components(near_links(distinct.select("fp"), radius))
+    named = (distinct.join(groups, distinct["fp"] == groups["node"], "left")
+             .select("fp", "least", F.coalesce("component", "fp").alias("group")))
+    return marked, named.select("fp", "group"), named.groupBy("group").agg(F.min("least").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
                     radius: int = 4) -> DataFrame:
     """``(id, fp, component)`` per input row: the component is the smallest id that near fingerprints lead to.
@@ -213,12 +223,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     0.  A row with a null id gets the component of its fingerprint and never
     names one, so a component known by null ids only is null.
     """
-    marked = materialize(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    distinct = materialize(marked.groupBy("fp").agg(F.min("id").alias("least")), "fingerprint-groups")
-    groups = connected_components(near_links(distinct.select("fp"), radius))
-    named = (distinct.join(groups, distinct["fp"] == groups["node"], "left")
-             .select("fp", "least", F.coalesce("component", "fp").alias("group")))
-    joined = named.groupBy("group").agg(F.min("least").alias("component"))
+    marked, named, joined = _grouped(docs, id_col, text_col, shingle, radius)
     return marked.join(named.join(joined, "group").select("fp", "component"), "fp").select("id", "fp", "component")
 
 
@@ -226,16 +231,15 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          radius: int = 4) -> DataFrame:
     """One row of every group of near duplicates, that of the smallest id, with its own columns only.
 
-    Of rows that repeat the id, one stays.  Rows with a null id belong to nobody's
-    copies and all stay.
+    Rows are told apart by their content, so different texts under one id are judged
+    each on its own.  A row with a null id stays only if no copy of it has an id, and
+    then one of them does.
     """
-    marks = near_duplicates(docs, id_col, text_col, shingle, radius)
-    copies = marks.filter("id != component").select("id").distinct()
-    name = F.col(f"`{id_col}`")
+    name, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
     content = F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind])
-    same = Window.partitionBy(F.col("row.id"), F.when(F.col("row.id").isNull(), F.col("row.content"))).orderBy("row.content")
-    rows = (docs.join(copies, name == copies["id"], "left_anti")
-            .select(F.struct(name.alias("id"), content.alias("content")).alias("row"),
-                    F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("kept")))
-    return (rows.withColumn("number", F.row_number().over(same))
-            .filter("number = 1 OR row.id IS NULL").select("kept.*"))
+    key = F.struct(name.isNull().alias("unnamed"), name.alias("id"), F.xxhash64(text).alias("words"), content.alias("content"))
+    _, _, kept = _grouped(docs.select(key.alias("key"), text.alias("text")), "key", "text", shingle, radius)
+    rows = (docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+            .join(kept.select(F.col("component").alias("key")), "key", "left_semi"))
+    same = Window.partitionBy("key").orderBy("key")
+    return rows.withColumn("number", F.row_number().over(same)).filter("number = 1").select("row.*")

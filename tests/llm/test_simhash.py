@@ -95,3 +95,13 @@ def test_null_ids_and_empty_tables(spark):
     got = sorted((r.id or 0, r.component or 0) for r in simhash.near_duplicates(docs).collect())
     assert got == [(0, 0), (0, 5), (5, 5), (5, 5)]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_copy_of_every_text_stays_whatever_its_ids(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(40)) for x in "abc")
+    for rows, left in (([(5, a), (7, a), (5, b), (3, b)], [(3, b), (5, a)]),
+                       ([(1, a), (1, b), (1, b)], [(1, a), (1, b)]),
+                       ([(None, a), (None, a), (None, b), (9, b), (None, c)], [(None, a), (9, b), (None, c)])):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        got = [tuple(r) for r in simhash.drop_near_duplicates(docs).collect()]
+        assert sorted(got, key=str) == sorted(left, key=str)
