@@ -42,14 +42,23 @@ class Part:
     least: int = 0
 
 
+_LOGIN = r"\b(?:user(?:name)?|login|client_?id|access_?key_?id)[\"']?"
+#: A run of base64 characters with a digit: 40 of them, or 20 and more that have letters too.  With slashes it could be
+#: a path, so both cases of letters are needed then, and no host before it.  Access identifiers and login names are
+#: no secrets, or they would complete themselves.
+_RANDOM = (r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*+[0-9])(?:[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])"
+           r"|(?=[A-Za-z0-9+/]{20})(?!AKIA[A-Z0-9]{16,}+(?![a-z+/]))(?<!(?i:" + _LOGIN + r"\x20{0,9}[:=]\x20{0,9}[\"']?))"
+           r"(?:(?=[0-9+]*+[A-Za-z])[A-Za-z0-9+]{20,}+(?!/)"
+           r"|(?<!\.)(?!//)(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])[A-Za-z0-9+/]{20,}+)={0,2})")
+
 PARTS = (
     Part("assign", "secret", r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
          True, group=2, least=6),
     Part("access", "access", "AKIA[A-Z0-9]{16,}", True),
     Part("hex", "secret", "[0-9a-f]{24,}", True),
     Part("login", "access",
-         r"(?i)\b(?:user(?:name)?|login|client_?id|access_?key_?id)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9@._+-]{3,}", False),
-    Part("random", "secret", r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]{0,39}[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])", False),
+         "(?i)" + _LOGIN + r"\x20*[:=]\x20*[\"']?[A-Za-z0-9@._+-]{3,}", False),
+    Part("random", "secret", _RANDOM, False),
     Part("endpoint", "endpoint", r"(?i)\b(?:https?|ftp|s3|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis)://[^\s\"'<>]+", False),
 )
 

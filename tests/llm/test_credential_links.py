@@ -47,6 +47,17 @@ def test_weak_parts_need_their_complements(spark):
     assert {r.id: [s.kind for s in r.spans] for r in credentials(docs).collect()} == texts
 
 
+def test_unlabelled_secrets_of_any_length_count_beside_their_access_identifier(spark):
+    secrets = [("Ab3/" * 30)[:n] for n in (20, 32, 43, 64, 86)] + ["k3jx" * 8, "Ab3x" * 10 + "Ab3="]
+    texts = {f"{ACCESS} {secret}": ["access", "random"] for secret in secrets} | dict.fromkeys(secrets, [])
+    texts |= {"client_id = " + "Ab3x" * 6: [], f"{ACCESS} {ACCESS}": ["access", "access"], f"login: someone {ACCESS}": ["access"],
+              f"{ACCESS} see example.com/Reports/2021/Summary": ["access"], f"{ACCESS} " + "plainletters" * 4: ["access"]}
+    docs = spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")
+    rows = credentials(docs).collect()
+    assert {r.id: [s.kind for s in r.spans] for r in rows} == texts
+    assert all(r.spans[-1].end == len(r.id) for r in rows if len(r.spans) == 2)
+
+
 def test_masks_replace_the_spans_and_nothing_else(spark):
     texts = _texts()
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, `a.b` string")
