@@ -70,8 +70,9 @@ class WordEncoder:
         split = []
         for text in texts:
             data = text.encode()
-            # A combining accent (U+0300 to U+036F) may join with a capital and not with its small letter.
-            split.append((data if b"\xcc" in data or b"\xcd" in data else data.lower()).split())
+            # A combining accent (U+0300 to U+036F) may join with a capital and not with its small letter,
+            # and special strings such as <|endoftext|> count in small letters only.
+            split.append((data if b"\xcc" in data or b"\xcd" in data or b"<|" in data else data.lower()).split())
         self._learn([word.decode() for word in set().union(*split).difference(self.known)])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 

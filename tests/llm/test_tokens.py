@@ -53,6 +53,13 @@ def test_pieces_are_powers_of_two_and_join_to_the_documents(spark):
         assert all(r.length.bit_count() == 1 for r in own)
 
 
+def test_special_strings_count_in_small_letters_only():
+    tokenizer, encoder = Tokenizer.from_file(str(WORDS)), packing.WordEncoder(WORDS.read_text())
+    texts = ["One <|ENDOFTEXT|> two", "a<|EndOfText|>B", "<|STARTOFTEXT|>", "<|endoftext|> Three"]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize("run", [lambda d: token_counts.token_counts(d, str(PIECES)),
                                  lambda d: packing.pack_by_powers_of_two(d, str(WORDS), 1)])
 def test_repeated_rows_null_ids_and_empty_tables(spark, run):
