@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockpareto.llm.credential_links import credentials
 from stockpareto.llm.packing import pack_by_powers_of_two
+from stockpareto.llm.pair_encoding import decode_tokens, encode_texts
 from stockpareto.llm.positional_index import build_index, covered_words, find_passages
 from stockpareto.llm.quality_ledger import passes, rule_ledger
 from stockpareto.llm.simhash import near_duplicates
@@ -59,6 +60,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
 
 
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens and the text they decode to, as digests."""
+    vocabulary = _tokenizer("word_bpe_49k.json")
+    decoded = decode_tokens(encode_texts(_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    return decoded.select(F.col("id").alias("doc_id"), (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document shares with the benchmark: words inside common ten-word windows, and the items they come from."""
     index = build_index(_table(spark, data_dir, "documents"))
