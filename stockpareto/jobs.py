@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -262,21 +264,23 @@ def catalog_year_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 # -- warehouse tables -----------------------------------------------------------
 
-def _loaded(spark: SparkSession, data_dir: str, root: str | None, name: str, rows: DataFrame, keys: list[str],
-            as_of: dt.datetime | None = None) -> DataFrame:
-    """Upsert a full load into the warehouse table ``name`` under ``root``; with ``as_of``, log the rows per company.
+def _load(spark: SparkSession, data_dir: str, root: str | None, tables: tuple[str, ...], put: Callable[[pipeline.ExtractStore], None],
+          as_of: dt.datetime | None = None) -> dict[str, DataFrame]:
+    """Put a full load into the warehouse store under ``root``, the one of the nightly sync; with ``as_of``, log the rows per company.
 
-    Without ``root`` the table is new, and a repeated call returns it as it is.
+    Returns the stored ``tables``.  Without ``root`` the store is new, and a repeated call returns its tables as they are.
     """
-    def load() -> DataFrame:
+    def load() -> dict[str, DataFrame]:
         folder = root or scratch_path(spark, "warehouse")
-        table = upsert_into(SnapshotTable(spark, folder, name), rows, keys)
+        store = pipeline.ExtractStore(spark, folder)
+        put(store)
+        found = {name: store.warehouse[name].read() for name in tables}
         if as_of is not None:
-            counts = table.groupBy("enterprise").count().withColumn("table_name", F.lit(name))
+            counts = found[tables[0]].groupBy("enterprise").count().withColumn("table_name", F.lit(tables[0]))
             _log_load(spark, data_dir, folder, sync.log_entries(counts, as_of))
-        return table
+        return found
 
-    return load() if root else warehouse(spark, data_dir).memo(("loaded", name, as_of), load)
+    return load() if root else warehouse(spark, data_dir).memo(("loaded", tables, as_of), load)
 
 
 def _log_load(spark: SparkSession, data_dir: str, root: str, entries: DataFrame) -> DataFrame:
@@ -289,12 +293,29 @@ def _log_load(spark: SparkSession, data_dir: str, root: str, entries: DataFrame)
 def dimension_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Warehouse family, subfamily and brand rows after a full sync."""
     rows = warehouse(spark, data_dir).dimensions
-    return _loaded(spark, data_dir, root, "dimensions", rows, ["kind", "enterprise", "id_admin"])
+
+    def put(store: pipeline.ExtractStore) -> None:
+        for kind in pipeline.DIMENSIONS:
+            store.put_dimension(kind, rows.where(F.col("kind") == kind))
+
+    stored = _load(spark, data_dir, root, pipeline.DIMENSIONS, put)
+    return reduce(DataFrame.unionByName, [table.select(F.lit(kind).alias("kind"), "*") for kind, table in stored.items()])
+
+
+def _linked_products(spark: SparkSession, data_dir: str, as_of: dt.datetime, root: str | None) -> DataFrame:
+    """The stored products with their catalogs after a full load of products and catalog names."""
+    wh = warehouse(spark, data_dir)
+
+    def put(store: pipeline.ExtractStore) -> None:
+        store.put_catalog_names(store.mapping(wh.src))
+        store.put_products(wh.product, store.mapping(wh.src))
+
+    return _load(spark, data_dir, root, ("product",), put, as_of)["product"]
 
 
 def product_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Warehouse product table after a full load (products merged by code)."""
-    return _loaded(spark, data_dir, root, "product", warehouse(spark, data_dir).product, ["enterprise", "id_admin"], _as_ts(as_of))
+    return _linked_products(spark, data_dir, _as_ts(as_of), root).drop("catalog")
 
 
 def product_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,12 +325,14 @@ def product_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movement_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Warehouse document-header table after a full load."""
-    return _loaded(spark, data_dir, root, "movements", warehouse(spark, data_dir).movements, ["enterprise", "id_admin"], _as_ts(as_of))
+    rows = warehouse(spark, data_dir).movements
+    return _load(spark, data_dir, root, ("movements",), lambda store: store.put_documents("movements", rows), _as_ts(as_of))["movements"]
 
 
 def movement_detail_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Warehouse document-line table after a full load."""
-    return _loaded(spark, data_dir, root, "movements_detail", warehouse(spark, data_dir).lines, ["enterprise", "id_admin"], _as_ts(as_of))
+    rows, name = warehouse(spark, data_dir).lines, "movements_detail"
+    return _load(spark, data_dir, root, (name,), lambda store: store.put_documents(name, rows), _as_ts(as_of))[name]
 
 
 def payment_method_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,9 +364,9 @@ def catalog_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.catalog_code_lists(SourceTables(spark, data_dir).catalog_codes)
 
 
-def product_catalog_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog of each warehouse product after applying the uploaded mapping."""
-    return _groups(spark, data_dir).product_links
+def product_catalog_assignment(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Catalog of each warehouse product after applying the uploaded mapping; names and links are stored."""
+    return _linked_products(spark, data_dir, _as_ts(as_of), root).select("enterprise", "id_admin", "code", "catalog")
 
 
 def catalog_upload(spark: SparkSession, data_dir: str, upload_path: str | None = None,
@@ -608,18 +631,26 @@ def latest_extraction(src: SourceTables) -> dt.datetime:
 
 
 def sales_mart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Flat table of every uncanceled sale line, written from the warehouse after a full sync of all companies."""
+    """Flat table of every uncanceled sale line, written from the warehouse tables after a full sync of all companies."""
     src, root = SourceTables(spark, data_dir), root or scratch_path(spark, "mart")
     store = pipeline.ExtractStore(spark, root)
-    as_of = latest_extraction(src)
-    for company in src.tenants.select("schema_name").collect():
-        pipeline.refresh_tenant(spark, src, store, company[0], True, as_of)
-    dimensions = {kind: store.warehouse[kind].read() for kind in ("family", "subfamily", "brand")}
+    pipeline.load_companies(spark, src, store, latest_extraction(src), True)
     mart = SnapshotTable(spark, root, "sales_mart")
-    mart.write(insights.sales_mart(Warehouse(store.sources(src)), store.warehouse["product"].read(), dimensions, src.tenants))
+    mart.write(insights.sales_mart({name: table.read() for name, table in store.warehouse.items()}, src.tenants))
     return mart.read()
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """What became of every source row in a full load, after which whole snapshots were loaded into the same tables once more."""
+    src, root = SourceTables(spark, data_dir), root or scratch_path(spark, "reconciled")
+    store, as_of = pipeline.ExtractStore(spark, root), latest_extraction(src)
+    pipeline.load_companies(spark, src, store, as_of, True)
+    dimension_snapshot(spark, data_dir, root)
+    for load in (product_snapshot, movement_snapshot, movement_detail_snapshot):
+        load(spark, data_dir, as_of, root)
+    return sync.load_reconciliation(warehouse(spark, data_dir), {name: table.read() for name, table in store.warehouse.items()})
+
+
 def full_reload_repairs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rows that incremental loads leave missing or outdated and a full reload repairs."""
     src = SourceTables(spark, data_dir)

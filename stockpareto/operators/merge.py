@@ -117,12 +117,13 @@ class SnapshotTable:
         return path
 
     def write_parts(self, df: DataFrame, part_col: str, parts: Sequence[str], drop: bool = False,
-                    version: int | None = None) -> str:
+                    version: int | None = None, all_filled: bool = False) -> str:
         """Replace the named parts at once: one partitioned write, one manifest commit.
 
         ``parts`` lists the values of ``part_col`` being replaced (a part with no
         rows becomes empty).  Each part's files keep ``part_col`` as a column
-        unless ``drop`` is set.
+        unless ``drop`` is set.  ``all_filled`` tells that the parts are just those
+        that have rows, which need not be looked up then.
         """
         version = self._next_version() if version is None else version
         path = f"{self.root}/{self.name}/snapshot={version}-{uuid.uuid4().hex}"
@@ -131,8 +132,9 @@ class SnapshotTable:
             data = data.drop(part_col)
         data.write.mode("errorifexists").partitionBy("_part").parquet(path)
         # Folders are named by digest, so a part may have any name.
-        written = {r["_part"] for r in self.spark.read.schema(data.schema).parquet(path).select("_part").distinct().collect()}
         folders = {value: hashlib.md5(value.encode()).hexdigest() for value in parts}
+        written = set(folders.values()) if all_filled else {
+            r["_part"] for r in self.spark.read.schema(data.schema).parquet(path).select("_part").distinct().collect()}
         if unlisted := written - set(folders.values()):
             raise ValueError(f"{len(unlisted)} parts have rows but are not among the parts to replace")
         empty = f"{path}-empty"
@@ -152,24 +154,40 @@ def upsert_into(table: SnapshotTable, rows: DataFrame, keys: Sequence[str],
     return table.read()
 
 
-def merge_versions(table: SnapshotTable, rows: DataFrame, keys: Sequence[str], part: Column, version: int | None = None) -> None:
-    """Merge extract rows into a table split into parts, rewriting only the parts touched.
+#: Ids of one part.  Ids grow with time, so a night's rows lie in the last parts.
+PART_IDS = 1 << 18
 
-    Touched parts are those of the given rows and those holding another version of
-    one of their keys (a corrected date can move a row to another part).  Finding the
-    latter reads only the stored keys.  The newest version of a key stays, whichever
-    side it is on.  A numbered ``version`` merges into the table as it was before it,
-    so a repeated merge gives the same table.
+
+def id_part(enterprise: Column, id_: Column) -> Column:
+    """Part of a row by its company and the range of its id, which never changes."""
+    return F.concat(enterprise, F.lit("__"), F.shiftright(id_.cast("bigint"), PART_IDS.bit_length() - 1).cast("string"))
+
+
+def _touched(rows: DataFrame, part: Column) -> list[str]:
+    return sorted(r[0] for r in rows.select(part).distinct().collect())
+
+
+def merge_versions(table: SnapshotTable, rows: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
+    """Merge extract rows into a table split by ``id_part``, reading and rewriting only the parts touched.
+
+    The newest version of a key stays, whichever side it is on.  A numbered ``version``
+    merges into the table as it was before it, so a repeated merge gives the same table.
     """
+    part = id_part(*[F.col(k) for k in keys])
+    if not (touched := _touched(rows, part)):
+        return
     existing = table.part_paths(version)
-    read = rows.sparkSession.read.schema(rows.schema)
-    touched = {r[0] for r in rows.select(part).distinct().collect()}
-    merged = latest_versions(rows, keys)
-    if existing and touched:
-        stored = read.parquet(*sorted(set(existing.values())))
-        touched |= {r[0] for r in stored.select(*keys, part.alias("_store_part")).join(rows.select(*keys), list(keys), "left_semi")
-                    .select("_store_part").distinct().collect()}
-        if old := sorted({existing[name] for name in touched if name in existing}):
-            merged = latest_versions(read.parquet(*old).unionByName(rows), keys)
-    if touched:
-        table.write_parts(merged.withColumn("_store_part", part), "_store_part", sorted(touched), drop=True, version=version)
+    if old := [existing[name] for name in touched if name in existing]:
+        rows = rows.sparkSession.read.schema(rows.schema).parquet(*old).unionByName(rows)
+    table.write_parts(latest_versions(rows, keys).withColumn("_store_part", part), "_store_part", touched, drop=True, version=version, all_filled=True)
+
+
+def upsert_by_id(table: SnapshotTable, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Insert or replace rows in a table split by ``id_part``; ``rows`` has one row per key and is read twice."""
+    part = id_part(*[F.col(k) for k in keys])
+    if not (touched := _touched(rows, part)):
+        return
+    existing = table.part_paths()
+    if old := [existing[name] for name in touched if name in existing]:
+        rows = upsert(rows.sparkSession.read.schema(rows.schema).parquet(*old), rows, keys)
+    table.write_parts(rows.withColumn("_store_part", part), "_store_part", touched, drop=True, all_filled=True)

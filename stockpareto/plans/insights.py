@@ -86,21 +86,20 @@ def demand_forecast(wh: Warehouse, as_of: dt.date, months: int = 3) -> DataFrame
             .select(*PRODUCT, F.explode(ahead).alias("month"), "forecast_units"))
 
 
-def sales_mart(wh: Warehouse, products: DataFrame, dimensions: dict[str, DataFrame], tenants: DataFrame) -> DataFrame:
+def sales_mart(stored: dict[str, DataFrame], tenants: DataFrame) -> DataFrame:
     """Every uncanceled sale line with its document, product, family, subfamily, brand and catalog.
 
-    ``products`` are the warehouse's, with their catalogs; ``dimensions`` maps family,
-    subfamily and brand to the warehouse's tables.
+    ``stored`` maps the names of the warehouse's tables to them.
     """
-    named = products.select("enterprise", F.col("id_admin").alias("product_id"), "code", "description",
+    named = stored["product"].select("enterprise", F.col("id_admin").alias("product_id"), "code", "description",
                             "family_id", "subfamily_id", "brand_id", F.col("catalog").alias("catalog_name"))
-    for kind, table in dimensions.items():
-        named = named.join(table.select("enterprise", F.col("id_admin").alias(f"{kind}_id"), F.col("name").alias(f"{kind}_name")),
+    for kind in ("family", "subfamily", "brand"):
+        named = named.join(stored[kind].select("enterprise", F.col("id_admin").alias(f"{kind}_id"), F.col("name").alias(f"{kind}_name")),
                            ["enterprise", f"{kind}_id"], "left")
-    sales = wh.movements.where(is_sale(F.col("movement_type"), F.col("canceled"))).select(
+    sales = stored["movements"].where(is_sale(F.col("movement_type"), F.col("canceled"))).select(
         "enterprise", F.col("id_admin").alias("movement_id"), "payment_method", "currency")
     companies = tenants.select(F.col("schema_name").alias("enterprise"), F.col("display_name").alias("company"))
-    lines = wh.lines.drop("canceled").join(sales, ["enterprise", "movement_id"]).join(F.broadcast(companies), "enterprise")
+    lines = stored["movements_detail"].drop("canceled").join(sales, ["enterprise", "movement_id"]).join(F.broadcast(companies), "enterprise")
     profit = F.round(line_profit(F.col("amount"), F.col("cost_of_sale"), F.col("quantity")), 5).cast(SUM5)
     return left_lookup(lines, named.drop("family_id", "subfamily_id", "brand_id"), PRODUCT).select(
         "enterprise", "id_admin", "company", "movement_id", "movement_detail_date", "payment_method", "currency", "product_id",

@@ -1,51 +1,75 @@
 """Nightly jobs: incremental sync of one company and the full rebuild.
 
 The warehouse keeps, per versioned landing table, the newest extract row of
-every key it has read (``ExtractStore``), one snapshot per company (per
-company and year for lines), so a refresh rewrites only the parts it touches.  The warehouse tables are derived from
-those rows with the full-load rules (``plans.warehouse``), so an incremental
-load and a full load apply the same matching logic.  Every stored table is
-written as a new snapshot and switched atomically; rerunning a load merges the
-same rows again (newest version wins) and logs nothing twice, so a rerun after a
-crash gives the same state.
+every key it has read, and the warehouse tables derived from them with the
+full-load rules (``plans.warehouse``): dimensions, catalog names, products,
+document headers and lines (``ExtractStore``).  Extracts, headers and lines are
+split by company and range of ids, so a refresh rewrites only the ranges it
+touches.  A full load of whole tables goes into the same tables through the same
+functions.  Every stored table is written as a new snapshot and switched
+atomically; rerunning a load merges the same rows again (newest version wins) and
+logs nothing twice, so a rerun after a crash gives the same state.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpareto.functions.expressions import ntz
-from stockpareto.operators.merge import SnapshotTable, merge_versions, upsert_into
+from stockpareto.operators.keys import assign_ids
+from stockpareto.operators.merge import SnapshotTable, merge_versions, upsert, upsert_by_id
 from stockpareto.operators.versions import latest_versions, versions_up_to
 from stockpareto.plans import catalog as cat
 from stockpareto.plans import product_abc as pabc
 from stockpareto.plans.analysis_abc import GroupAnalysis
 from stockpareto.plans.reports import registered_company
 from stockpareto.plans.sync import LOOKBACK
-from stockpareto.plans.warehouse import Warehouse, dimension_rows, product_table
+from stockpareto.plans.warehouse import (Warehouse, dimension_rows, header_core, header_line_quantities, line_table,
+                                         movement_table, product_table)
 from stockpareto.session import materialize
 from stockpareto.sources.catalog_file import catalog_store
 from stockpareto.sources.erp import SCHEMAS, VERSION_KEYS, SourceTables
 
+T = TypeVar("T")
 LOG_TABLE = {"producto": "product", "movimiento": "movements", "movimientodetalle": "movements_detail"}
 
 
+DIMENSIONS = ("family", "subfamily", "brand")
+KEY = ["enterprise", "id_admin"]
+
+
 class ExtractStore:
     """Newest extract row per key of the versioned landing tables, the load log and the warehouse tables."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.warehouse = {t: SnapshotTable(spark, root, t) for t in ("family", "subfamily", "brand", "catalog", "product")}
+        self.warehouse = {t: SnapshotTable(spark, root, t)
+                          for t in (*DIMENSIONS, "catalog", "product", "movements", "movements_detail")}
         self.uploads = catalog_store(spark, root)
         self.tables = {t: SnapshotTable(spark, root, f"extract_{t}") for t in LOG_TABLE}
         self.log = SnapshotTable(spark, root, "table_update")
+        self.ids = SnapshotTable(spark, root, "warehouse_ids")
 
     def read(self, table: str, company: str | None = None) -> DataFrame | None:
-        """Stored rows of ``table``: every company's newest snapshot, or one company's."""
-        return self.tables[table].read(company)
+        """Stored extract rows of ``table``, of every company or of one."""
+        return self._rows(self.tables[table], company)
+
+    def stored(self, table: str, company: str | None = None) -> DataFrame | None:
+        """Stored rows of a warehouse table, of every company or of one."""
+        return self._rows(self.warehouse[table], company)
+
+    def _rows(self, table: SnapshotTable, company: str | None) -> DataFrame | None:
+        if company is None:
+            return table.read()
+        paths = sorted({path for name, path in table.part_paths().items() if name == company or name.startswith(f"{company}__")})
+        return self.spark.read.parquet(*paths).where(F.col("enterprise") == company) if paths else None
 
     def mapping(self, base: SourceTables) -> DataFrame:
         """The code-to-catalog mapping in force: the stored upload, else the one among the landing tables."""
@@ -61,6 +85,45 @@ class ExtractStore:
             frames["table_update"] = log
         return base.override(**frames)
 
+    # -- writes of the warehouse tables, shared by every kind of load ------------
+
+    def put_dimension(self, kind: str, rows: DataFrame) -> None:
+        """Insert new rows of ``family``, ``subfamily`` or ``brand`` and rename known ones."""
+        table = self.warehouse[kind]
+        table.write(upsert(table.read(), rows.select(*KEY, "name"), KEY))
+
+    def put_catalog_names(self, mapping: DataFrame) -> int:
+        """Insert the names that are not yet present; their number."""
+        names = self.warehouse["catalog"]
+        known = names.read()
+        if known is None:
+            known = self.spark.createDataFrame([], "name string")
+        listed = materialize(cat.insert_catalog_names(known, mapping), "catalog-names")
+        if added := listed.count() - known.count():
+            names.write(listed)
+        return added
+
+    def put_products(self, products: DataFrame, mapping: DataFrame) -> None:
+        """Replace the products of each company among the rows, which hold all of its products, and link their catalogs."""
+        links = cat.product_catalogs(products, mapping).select(*KEY, "catalog")
+        linked = materialize(products.join(links, KEY), "linked-products")
+        if companies := [r[0] for r in linked.select("enterprise").distinct().collect()]:
+            self.warehouse["product"].write_parts(linked, "enterprise", companies, all_filled=True)
+
+    def put_documents(self, table: str, rows: DataFrame) -> None:
+        """Insert or replace rows of the header table ``movements`` or the line table ``movements_detail``."""
+        upsert_by_id(self.warehouse[table], materialize(rows, table), KEY)
+
+    def number_keys(self, as_of: dt.datetime) -> None:
+        """Give every dimension, catalog, product and header without one a permanent id, gapless within its table."""
+        found = []
+        for name in (*DIMENSIONS, "catalog", "product", "movements"):
+            if (rows := self.warehouse[name].read()) is not None:
+                company, key = (F.lit(None).cast("string"), "name") if name == "catalog" else (F.col("enterprise"), "id_admin")
+                found.append(rows.select(F.lit(name).alias("table_name"), company.alias("enterprise"), F.col(key).cast("string").alias("source_key")))
+        if found:
+            assign_ids(self.ids, reduce(DataFrame.unionByName, found), "table_name", as_of)
+
 
 def result_table(spark: SparkSession, root: str, name: str) -> SnapshotTable:
     """The stored results ``product_abc`` or ``analysis_abc``: company and pooled rows together, told apart by ``scope``."""
@@ -77,23 +140,11 @@ def _seed(store: ExtractStore, seen: SourceTables) -> None:
                     .groupBy("enterprise").agg(F.max("created_at").alias("_since")))
         rows = (getattr(seen, table).join(F.broadcast(since), ["enterprise"], "inner")
                 .where(F.col("extracted_at") <= F.col("_since")).drop("_since"))
-        current_rows = latest_versions(rows, VERSION_KEYS[table])
-        if table == "movimientodetalle":
-            current_rows = current_rows.withColumn("_store_part", line_part(F.col("enterprise"), F.col("fecha")))
-            parts = [r[0] for r in current_rows.select("_store_part").distinct().collect()]
-            store.tables[table].write_parts(current_rows, "_store_part", parts, drop=True)
-        else:
-            companies = [r["enterprise"] for r in since.select("enterprise").collect()]
-            store.tables[table].write_parts(current_rows, "enterprise", companies)
+        merge_versions(store.tables[table], materialize(rows, f"seen-{table}"), VERSION_KEYS[table])
     if not store.log.current_paths():
         store.log.write(seen.table_update)
 
 
-def line_part(enterprise, fecha):
-    """Store part of a line: its company and the year of its date."""
-    return F.concat(enterprise, F.lit("__"), F.coalesce(F.year(fecha).cast("string"), F.lit("none")))
-
-
 def _company_since(log: DataFrame, company: str) -> dict[str, dt.datetime | None]:
     rows = (log.where(F.col("enterprise") == company).groupBy("table_name")
                .agg(F.max("created_at").alias("since")).collect())
@@ -152,25 +203,65 @@ def write_warehouse(store: ExtractStore, own: SourceTables, company: str) -> dic
     ``own`` has the company's landing rows.  The catalogs follow the uploaded mapping
     that is stored, else the given one.  Returns the rows written per table.
     """
-    counts = {}
     dimensions = dimension_rows(own.linea, own.sublinea, own.productomarca).where(F.col("enterprise") == company)
-    for kind, n in dimensions.groupBy("kind").count().collect():
-        upsert_into(store.warehouse[kind], dimensions.where(F.col("kind") == kind).drop("kind"), ["enterprise", "id_admin"])
-        counts[kind] = n
-    mapping = store.mapping(own)
-    names = store.warehouse["catalog"]
-    known = names.read()
-    if known is None:
-        known = store.spark.createDataFrame([], "name string")
-    listed = cat.insert_catalog_names(known, mapping)
-    if n := listed.count() - known.count():
-        names.write(listed)
-        counts["catalog"] = n
-    extracts = store.read("producto", company)
-    products, _ = product_table(extracts, own.linea, own.sublinea, own.productomarca)
-    links = cat.product_catalogs(products, mapping).select("enterprise", "id_admin", "catalog")
-    store.warehouse["product"].write(products.join(links, ["enterprise", "id_admin"]), part=company)
-    return counts
+    mapping, extracts = store.mapping(own), store.read("producto", company)
+
+    def dimension(kind: str) -> int:
+        rows = materialize(dimensions.where(F.col("kind") == kind), kind)
+        if n := rows.count():
+            store.put_dimension(kind, rows)
+        return n
+
+    def products() -> int:
+        if extracts is not None:
+            store.put_products(product_table(extracts, own.linea, own.sublinea, own.productomarca)[0], mapping)
+        return 0
+
+    steps = {kind: partial(dimension, kind) for kind in DIMENSIONS} | {"catalog": partial(store.put_catalog_names, mapping), "product": products}
+    return {name: n for name, n in zip(steps, at_once(*steps.values()), strict=True) if n}
+
+
+def at_once(*steps: Callable[[], T]) -> list[T]:
+    """Results of steps that do not depend on each other; their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [f.result() for f in [pool.submit(step) for step in steps]]
+
+
+def write_documents(store: ExtractStore, own: SourceTables, company: str, read: dict[str, DataFrame], known: DataFrame | None) -> None:
+    """Bring a company's header and line tables up to date with the rows that a load has read.
+
+    Headers are derived again if they or any of their lines were read, and lines if they
+    were read or if their header or product became known or unknown.  ``known`` are
+    the products stored before the load.  A company without stored headers is written
+    whole.  Names of currencies and units are those of the day a document was written.
+    """
+    spark = store.spark
+
+    def rows(found: DataFrame | None, schema) -> DataFrame:
+        return spark.createDataFrame([], schema) if found is None else found
+
+    def among(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+        return table.join(keys.toDF("enterprise", column), ["enterprise", column], "left_semi")
+
+    heads, lines = (rows(store.read(t, company), SCHEMAS[t]) for t in ("movimiento", "movimientodetalle"))
+    keys = "enterprise string, id_admin long"
+    products, known = (rows(found, keys).select(*KEY) for found in (store.stored("product", company), known))
+    old_heads, old_lines = store.stored("movements", company), store.stored("movements_detail", company)
+    quantified = lines
+    if old_heads is not None:
+        read_heads = read["movimiento"].select("enterprise", "poliza_ptr_id")
+        read_lines = read["movimientodetalle"].select("enterprise", "id")
+        left = among(rows(old_lines, f"{keys}, movement_id long"), read_lines, "id_admin").select("enterprise", "movement_id")
+        touched = materialize(reduce(DataFrame.union, [read_heads, read["movimientodetalle"].select("enterprise", "movimiento_id"), left])
+                              .where("poliza_ptr_id IS NOT NULL").distinct(), "touched-headers")
+        new_heads = read_heads.toDF(*KEY).join(old_heads, KEY, "left_anti")
+        other_products = products.join(known, KEY, "left_anti").union(known.join(products, KEY, "left_anti"))
+        again = [read_lines, among(lines, new_heads, "movimiento_id").select("enterprise", "id"),
+                 among(lines, other_products, "producto_id").select("enterprise", "id")]
+        heads, quantified = among(heads, touched, "poliza_ptr_id"), among(lines, touched, "movimiento_id")
+        lines = materialize(among(lines, reduce(DataFrame.union, again).distinct(), "id"), "touched-lines")
+    store.put_documents("movements", movement_table(header_core(heads, own.poliza), own.moneda, header_line_quantities(quantified)))
+    store.put_documents("movements_detail", line_table(lines, rows(store.stored("movements", company), keys), products, own.um))
 
 
 def refresh_tenant(spark: SparkSession, base: SourceTables, store: ExtractStore, company: str | None,
@@ -187,22 +278,32 @@ def refresh_tenant(spark: SparkSession, base: SourceTables, store: ExtractStore,
     own = seen.override(**{t: getattr(seen, t).where(F.col("enterprise") == scope)
                            for t in (*LOG_TABLE, "poliza")})
     counts: dict[str, int] = {}
-    for table, rows in read_changes(own, since, update_all).items():
+
+    def merge(table: str, rows: DataFrame) -> DataFrame:
         rows = materialize(rows, f"read-{table}")
         counts[LOG_TABLE[table]] = rows.count()
-        if table == "movimientodetalle":
-            merge_versions(store.tables[table], rows, VERSION_KEYS[table], line_part(F.col("enterprise"), F.col("fecha")))
-        else:
-            previous = store.read(table, scope)
-            merged = rows if previous is None else latest_versions(previous.unionByName(rows), VERSION_KEYS[table])
-            store.tables[table].write(merged, part=scope)
+        merge_versions(store.tables[table], rows, VERSION_KEYS[table])
+        return rows
+
+    changes = read_changes(own, since, update_all)
+    read = dict(zip(changes, at_once(*[partial(merge, *change) for change in changes.items()]), strict=True))
+    known = store.stored("product", scope)
     counts |= write_warehouse(store, own, scope)
+    write_documents(store, own, scope, read, known)
     entries = [(scope, t, as_of, counts[t]) for t in LOG_TABLE.values() if counts[t] > 0]
     if entries:
         append_log(store.log, spark.createDataFrame(entries, SCHEMAS["table_update"]))
     return spark.createDataFrame([(t, int(n)) for t, n in counts.items()], "table_name string, rows_written bigint")
 
 
+def load_companies(spark: SparkSession, base: SourceTables, store: ExtractStore, as_of: dt.datetime, update_all: bool = False) -> None:
+    """One night's load: clear the catalog names, sync every registered company and give new keys their ids."""
+    store.warehouse["catalog"].write(spark.createDataFrame([], "name string"))
+    for r in base.tenants.select("schema_name").orderBy("schema_name").collect():
+        refresh_tenant(spark, base, store, r["schema_name"], update_all, as_of)
+    store.number_keys(as_of)
+
+
 def full_rebuild(spark: SparkSession, base: SourceTables, root: str, as_of: dt.datetime,
                  update_all: bool = False) -> DataFrame:
     """Sync every registered company, recompute all classes and switch the result tables.
@@ -216,9 +317,7 @@ def full_rebuild(spark: SparkSession, base: SourceTables, root: str, as_of: dt.d
     result table and scope.
     """
     store = ExtractStore(spark, f"{root}/warehouse")
-    store.warehouse["catalog"].write(spark.createDataFrame([], "name string"))
-    for r in base.tenants.select("schema_name").orderBy("schema_name").collect():
-        refresh_tenant(spark, base, store, r["schema_name"], update_all, as_of)
+    load_companies(spark, base, store, as_of, update_all)
     seen = base.override(**{t: versions_up_to(getattr(base, t), as_of) for t in LOG_TABLE})
     wh = Warehouse(store.sources(seen))
     return write_results(wh, GroupAnalysis(wh, store.mapping(seen)), spark, root, as_of)
@@ -271,9 +370,8 @@ def apply_upload(wh: Warehouse, store: ExtractStore, upload: DataFrame) -> DataF
     store.uploads.write(cat.clean_mapping(upload))
     mapping = store.mapping(wh.src)
     store.warehouse["catalog"].write(cat.catalog_names(mapping))
-    links = materialize(cat.product_catalogs(wh.product, mapping), "new-links")
-    linked = wh.product.join(links.select("enterprise", "id_admin", "catalog"), ["enterprise", "id_admin"])
-    store.warehouse["product"].write_parts(linked, "enterprise", [r[0] for r in linked.select("enterprise").distinct().collect()])
+    store.put_products(wh.product, mapping)
+    links = store.warehouse["product"].read()
     return (old.join(links.select("enterprise", "id_admin", F.col("catalog").alias("new_catalog")), ["enterprise", "id_admin"])
             .where(~F.col("old_catalog").eqNullSafe(F.col("new_catalog")))
             .select("enterprise", F.col("id_admin").alias("product_id"), "code", "old_catalog", "new_catalog"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpareto.functions.expressions import ntz
@@ -120,3 +120,40 @@ def constraint_violations(wh: Warehouse) -> DataFrame:
              rule(ln.where(F.col("movimiento_id").isNull()), "null_header", "id"),
              rule(ln.where(F.col("producto_id").isNull()), "null_product", "id")]
     return reduce(DataFrame.unionByName, parts)
+
+
+def load_reconciliation(wh: Warehouse, stored: dict[str, DataFrame]) -> DataFrame:
+    """Per registered company and warehouse table: source keys, and where they went.
+
+    ``stored`` maps the names of the warehouse's tables to them.  A source key is stored,
+    not loadable (a product without a creation time, a header without a ledger entry),
+    rejected with its quarantined code, or merged into another product of its code.
+    """
+    src, keys = wh.src, ["enterprise", "table_name"]
+
+    def counted(table: DataFrame, name: str, **counts: Column) -> DataFrame:
+        return table.groupBy("enterprise").agg(*[c.cast("bigint").alias(n) for n, c in counts.items()]).withColumn("table_name", F.lit(name))
+
+    def stacked(parts: list[DataFrame]) -> DataFrame:
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    every = F.count("*")
+    rejected = wh.product_quarantine.select("enterprise", F.col("code").alias("codigo"), F.lit(True).alias("rejected"))
+    products = (wh.producto_current.join(rejected, ["enterprise", "codigo"], "left")
+                .join(stored["product"].select("enterprise", F.col("id_admin").alias("id"), F.lit(True).alias("kept")), ["enterprise", "id"], "left"))
+    live = F.col("creado").isNotNull()
+    source = [counted(distinct_keys(table, ["enterprise", "id"]), name, source_keys=every)
+              for name, table in (("family", src.linea), ("subfamily", src.sublinea), ("brand", src.productomarca))]
+    source += [counted(products, "product", source_keys=every, not_loaded=F.count_if(~live), rejected=F.count_if(live & F.col("rejected").isNotNull()),
+                       merged=F.count_if(live & F.col("rejected").isNull() & F.col("kept").isNull())),
+               counted(wh.movimiento_current.join(distinct_keys(src.poliza, ["enterprise", "id"]).select(
+                   "enterprise", F.col("id").alias("poliza_ptr_id"), F.lit(True).alias("dated")), ["enterprise", "poliza_ptr_id"], "left"),
+                       "movements", source_keys=every, not_loaded=F.count_if(F.col("dated").isNull())),
+               counted(wh.lines_current, "movements_detail", source_keys=every)]
+    linked = {"product": F.count("catalog"), "movements_detail": F.count_if(F.col("movement_id").isNotNull() & F.col("product_id").isNotNull())}
+    found = stacked([counted(table, name, stored_rows=every, **({"linked_rows": linked[name]} if name in linked else {}))
+                     for name, table in stored.items() if name != "catalog"])
+    companies = src.tenants.select(F.col("schema_name").alias("enterprise"))
+    return (stacked(source).join(F.broadcast(companies), "enterprise", "left_semi").join(found, keys, "left")
+            .select(*keys, "source_keys", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("stored_rows", "not_loaded", "rejected", "merged")],
+                    F.when(F.col("table_name").isin(list(linked)), F.coalesce("linked_rows", F.lit(0))).cast("bigint").alias("linked_rows")))

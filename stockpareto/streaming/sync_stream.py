@@ -4,8 +4,8 @@ Change files (Parquet, the landing schema of ``movimiento`` and
 ``movimientodetalle``) arrive in two folders.  One streaming query reads both, and
 ``foreachBatch`` upserts each micro-batch: headers first, then lines.  The newest
 version of a key (greatest ``extracted_at``) stays, so the batch split, exact
-repeats and late rows do not change the result.  A batch rewrites only the company
-and year parts that its rows touch.
+repeats and late rows do not change the result.  A batch reads and rewrites only the
+ranges of ids that its rows touch.
 
 Every stored table is versioned by batch.  A batch replayed after a crash starts
 from the tables as they were before it and writes them again, so restarts neither
@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 from stockpareto.functions.expressions import SUM5, is_sale, line_profit
 from stockpareto.operators.merge import SnapshotTable, merge_versions
 from stockpareto.plans.facts import TODO_SCOPE
-from stockpareto.plans.pipeline import line_part
 from stockpareto.plans.warehouse import Warehouse, header_core
 from stockpareto.sources.erp import SCHEMAS, VERSION_KEYS, SourceTables
 
@@ -87,9 +86,8 @@ class SyncStream:
         try:
             rows = {table: batch.where(F.col("table") == table).select(f"{col}.*")
                     for table, col in (("movimiento", "h"), ("movimientodetalle", "l"))}
-            parts = {"movimiento": F.col("enterprise"), "movimientodetalle": line_part(F.col("enterprise"), F.col("fecha"))}
             for table, new in rows.items():
-                merge_versions(self.tables[table], new, VERSION_KEYS[table], parts[table], version)
+                merge_versions(self.tables[table], new, VERSION_KEYS[table], version)
             self._log(rows, batch_id)
             self.after_batch(rows, version)
         finally:

@@ -12,7 +12,7 @@ from stockpareto import jobs
 from stockpareto.operators.merge import DamagedTableError, SnapshotTable, merge_versions
 from stockpareto.plans import catalog as cat
 from stockpareto.plans import sync
-from stockpareto.plans.pipeline import ExtractStore, append_log, line_part, refresh_tenant
+from stockpareto.plans.pipeline import ExtractStore, append_log, refresh_tenant
 from stockpareto.plans.warehouse import Warehouse
 from stockpareto.sources.catalog_file import store_mapping
 from stockpareto.sources.erp import SCHEMAS, SourceTables
@@ -63,7 +63,7 @@ def test_the_newest_version_of_a_line_stays(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "lines")
 
     def merge(*version):
-        merge_versions(table, line(*version), ["enterprise", "id"], line_part(F.col("enterprise"), F.col("fecha")))
+        merge_versions(table, line(*version), ["enterprise", "id"])
 
     merge(dt.datetime(2024, 1, 1), 5, Decimal(5))
     merge(dt.datetime(2023, 1, 1), 4, Decimal(4))
