@@ -217,5 +217,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, text_
     """
     key = F.xxhash64(F.col(text_col))
     found = find_passages(build_index(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key"), items, window=window)
-    shared = found.filter(F.size("phrases") > 0).select(F.col("id").alias("shared_key")).distinct()
-    return docs.join(shared, key == F.col("shared_key"), "left_anti")
+    # Stored, so that its size is known and a short list is sent to the texts, not the texts to the list.
+    shared = materialize(found.filter(F.size("phrases") > 0).select(F.col("id").alias("key")).distinct(), "contaminated")
+    rows = docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return rows.join(shared, "key", "left_anti").select("row.*")

@@ -80,7 +80,10 @@ def _digest(words: str) -> bytes:
 
 def _parents(parsed: DataFrame) -> DataFrame:
     """``(id, parent)`` of every message with an id; the parent is null for one that replies to no known message."""
-    said = parsed.filter("id IS NOT NULL AND time IS NOT NULL").select("id", "time", F.explode("passages").alias("p")).select("id", "time", "p.*")
+    known = parsed.filter("id IS NOT NULL AND time IS NOT NULL")
+    # One time per id, so that replies lead backwards in time and never in a circle.
+    times = known.groupBy("id").agg(F.min("time").alias("time"))
+    said = known.select("id", F.explode("passages").alias("p")).select("id", "p.*").join(times, "id")
     first = said.filter("level = 0").groupBy("hash").agg(F.min(F.struct("time", "id")).alias("origin"))
     votes = (said.filter("level > 0").join(first, "hash").filter(F.col("origin") < F.struct("time", "id"))
              .groupBy("id", "level", "origin").agg(F.sum("words").alias("words")))
@@ -116,7 +119,8 @@ def rebuild_conversations(messages: DataFrame, id_col: str = "message_id", time_
     ``time`` and ``text``.  A reply is later than what it quotes; messages of one time
     are ordered by id.  A message without a time quotes nobody and is quoted by
     nobody, and one without an id is in no conversation.  Rows that repeat an id are
-    one message to the others and a row each in the result.
+    one message to the others, sent at the earliest of their times, and a row each in
+    the result.
     """
     parsed = _parsed(messages.select(F.col(id_col).alias("id"), F.col(time_col).alias("time"), F.col(text_col).alias("text")))
     parents = materialize(_parents(parsed), "parents")

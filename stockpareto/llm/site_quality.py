@@ -24,6 +24,8 @@ from stockpareto.session import materialize
 LABELLED = 20_000
 #: Text evidence is kept within these log odds, so that no document is beyond doubt.
 MOST_SURE = 8.0
+#: Bounds of the documents that a prior is worth.
+LEAST_WORTH, MOST_WORTH = 1e-3, 1e6
 
 
 def text_features(text: Column) -> dict[str, Column]:
@@ -54,7 +56,7 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, label_col: str, id_col: s
               .select(F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("double").alias("label"))
               .orderBy(F.xxhash64("id"), "id", "label").limit(labelled))
     features = text_features(F.col("text"))
-    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sample, "id")
+    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(materialize(sample, "labels")), "id")
     rows = materialize(known.select("label", *[c.alias(n) for n, c in features.items()]), "labelled")
     if rows.select("label").distinct().count() < 2:
         return F.lit(0.0)
@@ -63,17 +65,18 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, label_col: str, id_col: s
     return sum((F.col(n) * float(w) for n, w in zip(features, model.coefficients, strict=True)), F.lit(float(model.intercept)))
 
 
-def _strength(groups: DataFrame, total: str, size: str, prior: Column) -> float:
+def _strength(groups: DataFrame, level: str, prior: Column) -> float:
     """How many documents the prior is worth, by the method of moments.
 
-    With prior means m and group means g of n documents, g has the variance
-    m (1 - m) (1 + (n - 1) r) / n, where r is 1 / (strength + 1).
+    Documents vary within their groups by w, which the sums of squares tell.  The mean
+    of n documents then lies n (mean - prior)^2 = w + n b from its prior on average,
+    where b is how much groups truly differ.  The prior is worth w / b documents.
     """
-    spread = prior * (1 - prior)
-    n = F.col(size)
-    row = groups.filter(n > 1).agg(F.sum(n * F.pow(F.col(total) / n - prior, 2) - spread), F.sum(spread * (n - 1))).first()
-    r = min(max((row[0] or 0.0) / row[1], 1e-6), 0.999) if row[1] else 1e-6
-    return 1 / r - 1
+    total, n, squares = (F.col(f"{level}_{part}") for part in ("sum", "n", "squares"))
+    row = groups.agg(F.sum(squares - total * total / n), F.sum(n - 1), F.sum(n * F.pow(total / n - prior, 2)), F.count("*"), F.sum(n)).first()
+    within = max(row[0], 0.0) / row[1] if row[1] else 0.0
+    between = (row[2] - row[3] * within) / row[4] if row[4] else 0.0
+    return min(max(within / between, LEAST_WORTH), MOST_WORTH) if between > 0 else MOST_WORTH
 
 
 def site_quality(docs: DataFrame, labels: DataFrame, label_col: str, host_col: str, path_col: str,
@@ -92,15 +95,15 @@ def site_quality(docs: DataFrame, labels: DataFrame, label_col: str, host_col: s
 
     mean = F.lit(float(scored.agg(F.avg("p")).first()[0] or 0.5))
     paths = materialize(scored.filter("host IS NOT NULL").groupBy("host", "path")
-                        .agg(F.sum("p").alias("path_sum"), F.count("*").alias("path_n")), "sections")
-    hosts = paths.groupBy("host").agg(F.sum("path_sum").alias("host_sum"), F.sum("path_n").alias("host_n"))
-    worth = _strength(hosts, "host_sum", "host_n", mean)
+                        .agg(F.sum("p").alias("path_sum"), F.count("*").alias("path_n"), F.sum(F.col("p") * F.col("p")).alias("path_squares")), "sections")
+    hosts = paths.groupBy("host").agg(*[F.sum(f"path_{part}").alias(f"host_{part}") for part in ("sum", "n", "squares")])
+    worth = _strength(hosts, "host", mean)
     sites = paths.join(hosts, "host")
 
     def shrunk(total: Column, n: Column, prior: Column, strength: float) -> Column:
         return (prior * strength + total) / (n + strength)
 
-    path_worth = _strength(sites, "path_sum", "path_n", shrunk(F.col("host_sum"), F.col("host_n"), mean, worth))
+    path_worth = _strength(sites, "path", shrunk(F.col("host_sum"), F.col("host_n"), mean, worth))
     own = F.when(F.col("path_n").isNotNull(), F.col("p")).otherwise(0.0)
     one = F.when(F.col("path_n").isNotNull(), 1).otherwise(0)
 

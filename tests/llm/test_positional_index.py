@@ -4,7 +4,7 @@ import random
 import re
 
 from stockpareto.llm import positional_index
-from stockpareto.llm.positional_index import build_index, covered_words, find_passages
+from stockpareto.llm.positional_index import build_index, covered_words, drop_contaminated, find_passages
 
 
 def _words(text):
@@ -60,3 +60,11 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert got == [(0, 1), (1, 1), (1, 1), (2, 0)]
     assert find_passages(build_index(docs.limit(0)), tests).count() == 0
     assert [len(r.phrases) for r in find_passages(build_index(docs), tests.limit(0)).collect()] == [0] * 4
+
+
+def test_rows_without_test_passages_stay_whatever_their_columns(spark):
+    item = "one two three four five six"
+    rows = [(1, "a " + item, 1, 2), (1, "other words", 3, 4), (None, None, 5, 6), (2, item.upper(), 7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int, shared_key int")
+    kept = drop_contaminated(docs, spark.createDataFrame([("i", item)], "item_id string, text string"), window=5)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect()), key=lambda r: r[2]) == rows[1:3]

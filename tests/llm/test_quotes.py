@@ -44,6 +44,12 @@ def test_the_first_speaker_of_a_common_phrase_is_quoted(spark):
     assert got == {k: (None, k) for k in range(1, 40)} | {50: (1, 1)}
 
 
+def test_a_reply_between_two_messages_of_one_id_ends(spark):
+    rows = [(1, 1, "first words", ""), (2, 5, "> first words\nsecond words", ""), (1, 10, "> second words\nmore", "")]
+    got = sorted((r.id, r.time, r.conversation_id, r.parent) for r in rebuild_conversations(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == [(1, 1, 1, None), (1, 10, 1, None), (2, 5, 1, 1)]
+
+
 def test_nulls_repeats_and_empty_tables(spark):
     rows = [(1, 1, "hello there", ""), (1, 1, "hello there", ""), (2, None, "> hello there", ""), (3, 3, None, ""),
             (None, 4, "> hello there", ""), (5, 5, "> hello there\n" + "long " * 20000, ""), (6, 0, "> hello there", "")]
