@@ -409,22 +409,40 @@ def group_range_totals(spark: SparkSession, data_dir: str, start: str = DEFAULT_
     return reports.group_range_totals(ga.members, ga.complete_groups(), ga.wh, as_date(start), as_date(end))
 
 
+_NIGHTS: dict = {}
+
+
+def _night(spark: SparkSession, data_dir: str, root: str) -> tuple[analysis.GroupAnalysis, DataFrame, DataFrame]:
+    """The stored warehouse and the product and group results of the last ``full_rebuild`` under ``root``.
+
+    One is kept per session, until the night's results are replaced.
+    """
+    tables = [pipeline.result_table(spark, root, name) for name in ("product_abc", "analysis_abc")]
+    key = (spark.sparkContext.applicationId, data_dir, *[path for table in tables for path in table.current_paths()])
+    if key not in _NIGHTS:
+        wh = pipeline.StoredWarehouse(pipeline.ExtractStore(spark, f"{root}/warehouse"), SourceTables(spark, data_dir))
+        _NIGHTS.clear()
+        _NIGHTS[key] = (analysis.GroupAnalysis(wh, links=wh.links), *[table.read() for table in tables])
+    return _NIGHTS[key]
+
+
 def product_abc_report(spark: SparkSession, data_dir: str, start: str = DEFAULT_REPORT_START,
                        end: str | None = DEFAULT_REPORT_END, company: str | None = "", family: str = "",
                        subfamily: str = "", brand: str = "", catalog: str = "", page=1, per_page: int = 10,
-                       grain: str = "group") -> DataFrame:
-    """Filtered, paged product report with the group's range totals and yearly statistics."""
+                       grain: str = "group", night: str | None = None) -> DataFrame:
+    """Filtered, paged product report with the group's range totals and yearly statistics.
+
+    With ``night``, the folder of a ``full_rebuild``, it is answered from what that night stored.
+    """
     return _product_report(spark, data_dir, start, end, company, family, subfamily, brand, catalog,
-                           [page], per_page, grain).drop("page")
+                           [page], per_page, grain, night).drop("page")
 
 
 def _product_report(spark: SparkSession, data_dir: str, start: str, end: str | None, company: str | None = "",
                     family: str = "", subfamily: str = "", brand: str = "", catalog: str = "", pages=(1,),
-                    per_page: int = 10, grain: str = "group") -> DataFrame:
-    ga = _groups(spark, data_dir)
-    wh = ga.wh
-    results = _product_results(spark, data_dir)
-    return reports.product_abc_report(wh, results, ga.product_links, ga.members, ga.complete_groups(),
+                    per_page: int = 10, grain: str = "group", night: str | None = None) -> DataFrame:
+    ga, results = _night(spark, data_dir, night)[:2] if night else (_groups(spark, data_dir), _product_results(spark, data_dir))
+    return reports.product_abc_report(ga.wh, results, ga.product_links, ga.members, ga.complete_groups(),
                                       start, end, company, family, subfamily, brand, catalog,
                                       pages, per_page, grain)
 
@@ -442,13 +460,30 @@ def product_abc_report_product_grain(spark: SparkSession, data_dir: str, **param
 
 def analysis_abc_report(spark: SparkSession, data_dir: str, company: str | None = "", year=None,
                         family: str = "", subfamily: str = "", top_product: str = "", page=1,
-                        per_page: int = 10, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Filtered, paged group report over stored group results."""
-    results = _stored_group_results(spark, data_dir, _as_ts(as_of))
-    return reports.analysis_abc_report(warehouse(spark, data_dir), results, company, year, family,
+                        per_page: int = 10, as_of=DEFAULT_AS_OF, night: str | None = None) -> DataFrame:
+    """Filtered, paged group report over stored group results, or over those of a ``full_rebuild`` in the folder ``night``."""
+    if night:
+        ga, _, results = _night(spark, data_dir, night)
+        wh = ga.wh
+    else:
+        wh, results = warehouse(spark, data_dir), _stored_group_results(spark, data_dir, _as_ts(as_of))
+    return reports.analysis_abc_report(wh, results, company, year, family,
                                        subfamily, top_product, page, per_page)
 
 
+def morning_reports(spark: SparkSession, data_dir: str, as_of="2024-07-01", root: str | None = None) -> DataFrame:
+    """All rows of the product report as the night of ``as_of`` stored them; newer source rows wait for the next night.
+
+    The night's group report is stored beside its results.
+    """
+    as_of, root = _as_ts(as_of), root or scratch_path(spark, "nightly")
+    if pipeline.result_table(spark, root, "product_abc").read() is None:
+        full_rebuild(spark, data_dir, as_of, root, True)
+    groups = analysis_abc_report(spark, data_dir, night=root)
+    SnapshotTable(spark, f"{root}/reports", "groups").write(groups)
+    return _product_report(spark, data_dir, "2022-01-01", "2024-06-30", pages=None, night=root).drop("page", "n_pages")
+
+
 def product_catalog_report(spark: SparkSession, data_dir: str, company: str | None = "", family: str = "",
                            subfamily: str = "", brand: str = "", catalog: str = "", description: str = "",
                            page=1, per_page: int = 10) -> DataFrame:

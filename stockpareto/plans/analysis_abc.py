@@ -42,15 +42,17 @@ def _zero():
 class GroupAnalysis:
     """Group-level plans over one warehouse; properties share sub-plans."""
 
-    def __init__(self, wh: Warehouse, mapping: DataFrame | None = None):
+    def __init__(self, wh: Warehouse, mapping: DataFrame | None = None, links: DataFrame | None = None):
         self.wh = wh
+        self._links = links
         self.mapping = mapping if mapping is not None else wh.src.catalog_codes
         self._values: dict[tuple, DataFrame] = {}
 
     # -- groups -------------------------------------------------------------
     @cached_property
     def product_links(self) -> DataFrame:
-        return materialize(cat.product_catalogs(self.wh.product, self.mapping))
+        """Each product's catalog: the stored links, if given, else those that follow from the mapping."""
+        return materialize(cat.product_catalogs(self.wh.product, self.mapping)) if self._links is None else self._links
 
     @cached_property
     def members(self) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -296,6 +296,43 @@ def refresh_tenant(spark: SparkSession, base: SourceTables, store: ExtractStore,
     return spark.createDataFrame([(t, int(n)) for t, n in counts.items()], "table_name string, rows_written bigint")
 
 
+class StoredWarehouse(Warehouse):
+    """What reports need of a warehouse, read from the tables that a night stored."""
+
+    def __init__(self, store: ExtractStore, src: SourceTables):
+        super().__init__(src)
+        self.store = store
+
+    @cached_property
+    def _linked(self) -> DataFrame:
+        return self.store.stored("product")
+
+    @cached_property
+    def product(self) -> DataFrame:
+        return self._linked.drop("catalog")
+
+    @cached_property
+    def links(self) -> DataFrame:
+        return self._linked.select(*KEY, "code", "catalog")
+
+    @cached_property
+    def dimensions(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, [self.store.stored(kind).select(F.lit(kind).alias("kind"), *KEY, "name") for kind in DIMENSIONS])
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return self.store.stored("movements").select(
+            "enterprise", F.col("id_admin").alias("poliza_ptr_id"), "movement_date", F.col("movement_type").alias("tipo_movimiento"),
+            F.col("canceled").alias("cancelado"))
+
+    @cached_property
+    def lines_current(self) -> DataFrame:
+        return self.store.stored("movements_detail").select(
+            "enterprise", F.col("movement_id").alias("movimiento_id"), F.col("product_id").alias("producto_id"),
+            F.col("movement_detail_date").alias("fecha"), F.col("quantity").alias("cantidad"), F.col("amount").alias("importe"),
+            F.col("cost_of_sale").alias("costo_venta"))
+
+
 def load_companies(spark: SparkSession, base: SourceTables, store: ExtractStore, as_of: dt.datetime, update_all: bool = False) -> None:
     """One night's load: clear the catalog names, sync every registered company and give new keys their ids."""
     store.warehouse["catalog"].write(spark.createDataFrame([], "name string"))

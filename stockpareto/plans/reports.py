@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockpareto.functions.expressions import SUM5, ci_ai, contains_ci_ai, is_sale, line_profit, ntz
-from stockpareto.operators.paging import paginate, paginate_clamped
+from stockpareto.operators.paging import Report, paginate, paginate_clamped
 from stockpareto.plans.facts import TODO_SCOPE
 from stockpareto.plans.warehouse import Warehouse
 
+#: Rows of a page up to which pages are broadcast.
+PAGE_ROWS = 1000
 STAT_FIELDS = ["sales_percentage", "acc_sales_percentage", "sold_abc", "profit_percentage",
                "acc_profit_percentage", "profit_abc", "top_products"]
 def _zero():
@@ -186,18 +188,48 @@ def product_abc_report(wh: Warehouse, results: DataFrame, links: DataFrame, memb
                        grain: str = "group") -> DataFrame:
     """Filtered, paged product report with range totals and per-year statistics.
 
-    ``pages`` lists the pages shown, or is a function of their number.
+    ``pages`` lists the pages shown, is a function of their number, or is None for all.
+    All pages of one choice of filters and dates share one stored order.  Results with a
+    ``last_update`` keep it.
     """
     start_d = check_report_start(wh, start)
     end_d = dt.date.fromisoformat(str(end).strip()[:10]) if end and str(end).strip() else None
     scope = registered_company(wh.src.tenants, company)
-    rows = results if scope is None else results.where(F.col("scope") == scope)
     names = product_names(wh, links).select(
         "enterprise", F.col("id_admin").alias("product_id"), "code", "description", "family_id",
         "subfamily_id", "family_name", "subfamily_name", "brand_name", "catalog_name")
-    rows = apply_terms(rows.join(names, ["enterprise", "product_id"], "inner"),
-                       {"family_name": family, "subfamily_name": subfamily,
-                        "brand_name": brand, "catalog_name": catalog})
+    terms = {"family_name": family, "subfamily_name": subfamily, "brand_name": brand, "catalog_name": catalog}
+    keys = ["scope", "enterprise", "product_id", "year"]
+    measures = ["total_amount", "profit", "units_sold"]
+    stamp = [c for c in results.columns if c == "last_update"]
+
+    def ordered() -> Report:
+        rows = _with_range_totals(wh, results if scope is None else results.where(F.col("scope") == scope), names, terms,
+                                  members, groups, start_d, end_d, grain)
+        # Only what the order needs is ranked; names and history are looked up for the rows shown.
+        return Report(rows.select(*keys, *measures, *stamp, F.lower("description").alias("_text")),
+                      [F.col("total_amount").desc(), F.col("_text").asc(), *[F.col(k).asc() for k in keys]])
+
+    report = wh.memo(("product report", results.semanticHash(), scope, *terms.values(), start_d, end_d, grain), ordered)
+    paged = paginate(report, pages, per_page).drop("_text")
+    last_year = end_d.year if end_d is not None else start_d.year
+    # A few pages are sent to the tables that hold their names and history; many are joined like any table.
+    few = F.broadcast if pages is not None and per_page <= PAGE_ROWS else (lambda df: df)
+    shown = few(paged.select("scope", "enterprise", "product_id").distinct())
+    hist = product_history(results.join(shown, ["scope", "enterprise", "product_id"], "left_semi"),
+                           list(range(start_d.year, last_year + 1)))
+    none = F.create_map().cast(hist.schema["stats"].dataType)
+    return (few(paged).join(names, ["enterprise", "product_id"])
+            .join(hist, ["scope", "enterprise", "product_id"], "left")
+            .select("scope", "enterprise", "product_id", F.col("year").cast("int"), "code",
+                    "description", "family_name", "subfamily_name", "brand_name", "catalog_name", *measures,
+                    F.coalesce("stats", none).alias("stats"), "position", "page", "n_pages", *stamp).orderBy("position"))
+
+
+def _with_range_totals(wh: Warehouse, rows: DataFrame, names: DataFrame, terms: dict[str, str | None], members: DataFrame,
+                       groups: DataFrame, start_d: dt.date, end_d: dt.date | None, grain: str) -> DataFrame:
+    """Results that match the terms, with the sales in the range of their group, or of the product itself."""
+    rows = apply_terms(rows.join(names, ["enterprise", "product_id"], "inner"), terms)
     if grain == "product":
         totals = product_range_totals(wh, start_d, end_d).select(
             "enterprise", "product_id", F.col("total_amount").alias("_a"),
@@ -210,24 +242,9 @@ def product_abc_report(wh: Warehouse, results: DataFrame, links: DataFrame, memb
         rows = rows.join(totals, ["enterprise", "catalog_name", "family_id", "subfamily_id"], "left")
     else:
         rows = rows.withColumn("_a", _zero()).withColumn("_p", _zero()).withColumn("_u", _zero())
-    rows = (rows.withColumn("total_amount", F.coalesce(F.col("_a"), _zero()).cast(SUM5))
+    return (rows.withColumn("total_amount", F.coalesce(F.col("_a"), _zero()).cast(SUM5))
                 .withColumn("profit", F.coalesce(F.col("_p"), _zero()).cast(SUM5))
                 .withColumn("units_sold", F.coalesce(F.col("_u"), _zero()).cast(SUM5)))
-    keys = ["scope", "enterprise", "product_id", "year"]
-    measures = ["total_amount", "profit", "units_sold"]
-    order = [F.col("total_amount").desc(), F.col("_text").asc(), *[F.col(k).asc() for k in keys]]
-    # Only what the order needs is ranked; names and history are looked up for the rows shown.
-    paged = paginate(rows.select(*keys, *measures, F.lower("description").alias("_text")), order, pages, per_page).drop("_text")
-    last_year = end_d.year if end_d is not None else start_d.year
-    shown = F.broadcast(paged.select("scope", "enterprise", "product_id").distinct())
-    hist = product_history(results.join(shown, ["scope", "enterprise", "product_id"], "left_semi"),
-                           list(range(start_d.year, last_year + 1)))
-    none = F.create_map().cast(hist.schema["stats"].dataType)
-    return (F.broadcast(paged).join(names, ["enterprise", "product_id"])
-            .join(hist, ["scope", "enterprise", "product_id"], "left")
-            .select("scope", "enterprise", "product_id", F.col("year").cast("int"), "code",
-                    "description", "family_name", "subfamily_name", "brand_name", "catalog_name", *measures,
-                    F.coalesce("stats", none).alias("stats"), "position", "page", "n_pages").orderBy("position"))
 
 
 def analysis_abc_report(wh: Warehouse, results: DataFrame, company: str | None, year,
@@ -256,7 +273,8 @@ def analysis_abc_report(wh: Warehouse, results: DataFrame, company: str | None,
     order = [F.col("total_amount").desc(), F.col("scope").asc(), F.col("enterprise").asc(),
              F.col("catalog").asc(), F.col("family_id").asc(), F.col("subfamily_id").asc(),
              F.col("year").asc()]
-    paged = paginate_clamped(rows, order, page, per_page)
+    choice = ("group report", results.semanticHash(), comp, y, family, subfamily, top_product)
+    paged = paginate_clamped(wh.memo(choice, lambda: Report(rows.drop("months"), order)), page, per_page)
     return paged.select("scope", "enterprise", "catalog", "family_id", "subfamily_id", "year",
                         "family_name", "subfamily_name", "total_amount", "profit", "units_sold",
                         "actual_inventory", "inventory_days", "monthly_roi", "sales_percentage",
@@ -277,7 +295,8 @@ def product_catalog_report(wh: Warehouse, links: DataFrame, company: str | None,
                               "catalog_name": catalog, "description": description})
     rows = rows.withColumnRenamed("id_admin", "product_id")
     order = [F.lower(F.col("code")).asc(), F.col("enterprise").asc(), F.col("product_id").asc()]
-    paged = paginate_clamped(rows, order, page, per_page)
+    choice = ("product search", scope, family, subfamily, brand, catalog, description)
+    paged = paginate_clamped(wh.memo(choice, lambda: Report(rows, order)), page, per_page)
     return paged.select("enterprise", "product_id", "code", "description", "family_name",
                         "subfamily_name", "brand_name", "catalog_name", "position", "page", "n_pages",
                         "has_next", "has_previous").orderBy("position")

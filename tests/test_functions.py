@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockpareto.functions import expressions as X
-from stockpareto.operators.paging import paginate, paginate_clamped
+from stockpareto.operators.paging import Report, paginate, paginate_clamped
 from stockpareto.plans import catalog as cat
 from stockpareto.plans.analysis_abc import MONTH_NAMES, monthly_wide
 from stockpareto.sources.csv_source import read_csv
@@ -69,16 +69,16 @@ def test_paging_covers_the_report_once_and_clamps(spark):
     order = [F.col("v").desc(), F.col("id")]
     seen = []
     for page in range(1, 4):
-        rows = paginate(df, order, [page], 10).collect()
+        rows = paginate(Report(df, order), [page], 10).collect()
         assert all(r.n_pages == 3 for r in rows)
         seen += [(r.position, r.id) for r in rows]
     assert [p for p, _ in seen] == list(range(1, 24))
     assert len({i for _, i in seen}) == 23
-    assert paginate(df, order, [4], 10).count() == 0
-    last = paginate_clamped(df, order, 99, 10).collect()
+    assert paginate(Report(df, order), [4], 10).count() == 0
+    last = paginate_clamped(Report(df, order), 99, 10).collect()
     assert {(r.page, r.n_pages, r.has_next, r.has_previous) for r in last} == {(3, 3, False, True)}
-    assert paginate_clamped(df, order, "abc", 10).first().page == 1
-    empty = paginate_clamped(df.where("id < 0"), order, 1, 10)
+    assert paginate_clamped(Report(df, order), "abc", 10).first().page == 1
+    empty = paginate_clamped(Report(df.where("id < 0"), order), 1, 10)
     assert empty.count() == 0
 
 

@@ -1,10 +1,14 @@
 """Filtered reports against the reference statements with the same filters applied."""
 
+import datetime as dt
 import os
 
 import duckdb
 
 from stockpareto import jobs
+from stockpareto.plans import product_abc as pabc
+from stockpareto.plans import reports
+from stockpareto.plans.analysis_abc import GroupAnalysis
 from stockpareto.plans.sql import reference_sql
 
 from helpers import assert_same_rows, duckdb_views
@@ -85,3 +89,17 @@ def test_pages_outside_a_group_report_show_its_last_page(spark, data_root):
     assert first[0].page == 1 and last > 2
     assert {jobs.analysis_abc_report(spark, base, page=page).first().page for page in (0, -3, last + 5)} == {last}
     assert jobs.analysis_abc_report(spark, base, page=2).first().position == 11
+
+
+def test_reports_of_a_night_come_from_what_it_stored(spark, data_root, tmp_path):
+    folder, night = f"{data_root}/sf0.001", dt.datetime(2024, 7, 1)
+    served = jobs.morning_reports(spark, folder, night, str(tmp_path))
+    wh = jobs._warehouse_as_extracted(spark, folder, night)
+    ga = GroupAnalysis(wh)
+    results = reports.stacked_product_results(pabc.product_abc(wh), pabc.product_abc_pooled(wh))
+    want = reports.product_abc_report(wh, results, ga.product_links, ga.members, ga.complete_groups(), "2022-01-01", "2024-06-30",
+                                      "", "", "", "", "", None).drop("page", "n_pages")
+    assert {r.last_update for r in served.collect()} == {night}
+    assert sorted(map(tuple, served.drop("last_update").collect()), key=lambda r: r[14]) == sorted(map(tuple, want.collect()), key=lambda r: r[14])
+    second = jobs.product_abc_report(spark, folder, "2022-01-01", "2024-06-30", page=2, night=str(tmp_path))
+    assert [r.position for r in second.collect()] == list(range(11, 21))
