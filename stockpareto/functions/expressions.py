@@ -153,11 +153,6 @@ def as_timestamp(value: str | dt.date | dt.datetime) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value).strip())
 
 
-def surrogate_key(tenant_no: Column, id_admin: Column) -> Column:
-    """A stable warehouse id: the company number in the high 32 bits, the source id below."""
-    return tenant_no.cast("bigint") * F.lit(1 << 32) + id_admin.cast("bigint")
-
-
 def utc_from_zone(ts: Column, zone: str) -> Column:
     """A local wall-clock timestamp of ``zone`` as UTC (without zone)."""
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), ts)

@@ -42,12 +42,10 @@ def test_contains_ignores_case_accents_and_treats_wildcards_as_text(spark):
     assert X.contains_ci_ai(F.col("n"), "   ") is None
 
 
-def test_bands_and_keys(spark):
+def test_bands(spark):
     df = spark.createDataFrame([(-0.1,), (0.0,), (10.0,), (10.5,), (None,)], "x double")
     assert [r.b for r in df.select(X.performance_band(F.col("x")).alias("b")).collect()] == \
         ["negative", "low", "low", "high", None]
-    k = spark.range(1).select(X.surrogate_key(F.lit(2), F.lit(7)).alias("k")).first().k
-    assert k == 2 * 2 ** 32 + 7
 
 
 def test_catalog_headers_cleaning_and_insertion(spark):
