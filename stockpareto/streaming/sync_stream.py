@@ -10,36 +10,30 @@ ranges of ids that its rows touch.
 Every stored table is versioned by batch.  A batch replayed after a crash starts
 from the tables as they were before it and writes them again, so restarts neither
 lose nor double rows.  No watermark is used: a late correction must still be applied.
-
-``YearlyTotalsStream`` also keeps the yearly sales and profit per company current.
-It adds to the totals what a batch changes: the new values of the lines that the
-batch or its headers touch, less their old ones.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from stockpareto.functions.expressions import SUM5, is_sale, line_profit
 from stockpareto.operators.merge import SnapshotTable, merge_versions
-from stockpareto.plans.facts import TODO_SCOPE
-from stockpareto.plans.warehouse import Warehouse, header_core
+from stockpareto.plans.warehouse import Warehouse
 from stockpareto.sources.erp import SCHEMAS, VERSION_KEYS, SourceTables
 
-def _stream(spark: SparkSession, folder: str, table: str, files: int) -> DataFrame:
+
+def change_stream(spark: SparkSession, folder: str, table: str, files: int) -> DataFrame:
+    """The rows of a folder's change files, a number of files a batch."""
     return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files)
             .parquet(folder))
 
 
 def _combined(spark: SparkSession, headers_dir: str, lines_dir: str, files: int) -> DataFrame:
     """Both change streams as one, each row packed in the struct of its table."""
-    h = _stream(spark, headers_dir, "movimiento", files)
-    ln = _stream(spark, lines_dir, "movimientodetalle", files)
+    h = change_stream(spark, headers_dir, "movimiento", files)
+    ln = change_stream(spark, lines_dir, "movimientodetalle", files)
     h_cols = F.struct(*[F.col(c) for c in h.columns])
     l_cols = F.struct(*[F.col(c) for c in ln.columns])
     h_out = h.select(F.lit("movimiento").alias("table"), h_cols.alias("h"),
@@ -89,7 +83,6 @@ class SyncStream:
             for table, new in rows.items():
                 merge_versions(self.tables[table], new, VERSION_KEYS[table], version)
             self._log(rows, batch_id)
-            self.after_batch(rows, version)
         finally:
             batch.unpersist()
 
@@ -102,9 +95,6 @@ class SyncStream:
             self.spark.createDataFrame(entries, "table_name string, created_at timestamp_ntz, affected_rows int, batch_id bigint") \
                 .write.mode("overwrite").parquet(f"{self.root}/load_log/batch_id={batch_id}")
 
-    def after_batch(self, rows: dict[str, DataFrame], version: int) -> None:
-        """Hook for work that follows a stored batch."""
-
     def run_available(self) -> None:
         """Consume every change file present now, then stop (trigger availableNow)."""
         query = (_combined(self.spark, self.headers_dir, self.lines_dir, self.files_per_batch).writeStream
@@ -116,53 +106,3 @@ class SyncStream:
 
     def warehouse(self) -> Warehouse:
         return Warehouse(self.static.override(**{t: self.state(t) for t in self.tables}))
-
-
-# Sums are kept unrounded, so that adding and taking away leaves exact values.
-EXACT = T.DecimalType(38, 10)
-SUMS = ("sale_lines", "exact_amount", "exact_profit")
-
-
-class YearlyTotalsStream(SyncStream):
-    """Keeps yearly sales and profit per company (and pooled) current per batch."""
-
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.result = SnapshotTable(self.spark, self.root, "yearly_totals")
-
-    def _sales(self, touched: DataFrame, below: int | None, sign: int) -> DataFrame:
-        """Yearly sums over the touched lines as stored before a version, times ``sign``."""
-        lines = self.state("movimientodetalle", below).join(touched, ["enterprise", "id"], "left_semi")
-        named = lines.select("enterprise", F.col("movimiento_id").alias("poliza_ptr_id")).distinct()
-        heads = header_core(self.state("movimiento", below).join(named, ["enterprise", "poliza_ptr_id"], "left_semi"), self.static.poliza)
-        sales = heads.where(is_sale(F.col("tipo_movimiento"), F.col("cancelado"))).select(
-            "enterprise", F.col("poliza_ptr_id").alias("movimiento_id"))
-        profit = line_profit(F.col("importe"), F.col("costo_venta"), F.col("cantidad"))
-        sums = (F.count("*"), F.sum("importe").cast(EXACT), F.sum(profit).cast(EXACT))
-        return (lines.join(sales, ["enterprise", "movimiento_id"])
-                .groupBy(F.col("enterprise").alias("scope"), F.year("fecha").alias("year"))
-                .agg(*[(F.coalesce(total, F.lit(0)) * sign).cast(EXACT).alias(name) for name, total in zip(SUMS, sums)]))
-
-    def after_batch(self, rows: dict[str, DataFrame], version: int) -> None:
-        headers = rows["movimiento"].select("enterprise", F.col("poliza_ptr_id").alias("movimiento_id")).distinct()
-        moved = [self.state("movimientodetalle", below).select("enterprise", "movimiento_id", "id")
-                 .join(headers, ["enterprise", "movimiento_id"], "left_semi").select("enterprise", "id") for below in (version, version + 1)]
-        touched = reduce(DataFrame.unionByName, moved, rows["movimientodetalle"].select("enterprise", "id")).distinct().persist()
-        parts = [self._sales(touched, version, -1), self._sales(touched, version + 1, 1)]
-        old = self.result.read(below=version)
-        if old is not None:
-            parts.append(old)
-        totals = reduce(DataFrame.unionByName, parts).groupBy("scope", "year").agg(
-            *[F.sum(name).cast(EXACT).alias(name) for name in SUMS]).where(F.col("sale_lines") > 0)
-        self.result.write(totals, version=version)
-        touched.unpersist()
-
-    def totals(self) -> DataFrame:
-        """The maintained totals of companies and of all together, rounded to 5 places (the stored sums are exact)."""
-        company = self.result.read()
-        if company is None:
-            return self.spark.createDataFrame(
-                [], "scope string, year int, total_amount decimal(38,5), total_profit decimal(38,5)")
-        pooled = company.groupBy("year").agg(*[F.sum(name).alias(name) for name in SUMS]).withColumn("scope", F.lit(TODO_SCOPE))
-        return company.unionByName(pooled).select("scope", "year", F.col("exact_amount").cast(SUM5).alias("total_amount"),
-                                                  F.col("exact_profit").cast(SUM5).alias("total_profit"))
