@@ -21,7 +21,7 @@ from stockpareto.operators.merge import SnapshotTable, upsert_into
 from stockpareto.operators.versions import versions_up_to
 from stockpareto.plans import analysis_abc as analysis
 from stockpareto.plans import catalog as cat
-from stockpareto.plans import facts, insights, pipeline, reports, sync
+from stockpareto.plans import facts, forecast, insights, pipeline, reports, sync
 from stockpareto.plans import product_abc as pabc
 from stockpareto.plans.warehouse import Warehouse
 from stockpareto.session import materialize, scratch_path
@@ -656,7 +656,7 @@ def products_sold_together(spark: SparkSession, data_dir: str, min_documents: in
 
 def demand_forecast(spark: SparkSession, data_dir: str, as_of: str | dt.date = "2024-04-01") -> DataFrame:
     """Units of each product expected to sell in each of the next three months."""
-    return insights.demand_forecast(warehouse(spark, data_dir), as_date(as_of))
+    return forecast.demand_forecast(warehouse(spark, data_dir), as_date(as_of))
 
 
 def latest_extraction(src: SourceTables) -> dt.datetime:

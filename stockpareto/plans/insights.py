@@ -1,4 +1,4 @@
-"""What buyers and planners ask of the warehouse: stock aging, products bought together, forecasts and a flat sales table."""
+"""What buyers and planners ask of the warehouse: stock aging, products bought together and a flat sales table."""
 
 from __future__ import annotations
 
@@ -71,21 +71,6 @@ def products_sold_together(wh: Warehouse, min_documents: int = 5) -> DataFrame:
                     (F.col("documents").cast("double") * F.col("every") / (F.col("held_a").cast("double") * F.col("held_b"))).alias("lift")))
 
 
-def demand_forecast(wh: Warehouse, as_of: dt.date, months: int = 3) -> DataFrame:
-    """Units of every product ever sold before ``as_of`` expected in each of the next months.
-
-    The forecast is the mean of the twelve months before, those without sales
-    included.  ``as_of`` is the first day of a month.
-    """
-    number = F.col("year") * 12 + F.col("month") - 1
-    first = as_of.year * 12 + as_of.month - 1
-    sold = wh.facts.where(F.col("product_id").isNotNull() & (F.col("sale_lines") > 0) & (number < first))
-    mean = F.coalesce(F.sum(F.when(number >= first - 12, F.col("sale_qty"))), F.lit(0)).cast("double") / 12
-    ahead = F.array(*[F.lit(dt.date((first + k) // 12, (first + k) % 12 + 1, 1)) for k in range(months)])
-    return (sold.groupBy(*PRODUCT).agg(mean.alias("forecast_units"))
-            .select(*PRODUCT, F.explode(ahead).alias("month"), "forecast_units"))
-
-
 def sales_mart(stored: dict[str, DataFrame], tenants: DataFrame) -> DataFrame:
     """Every uncanceled sale line with its document, product, family, subfamily, brand and catalog.
 

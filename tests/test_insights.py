@@ -1,4 +1,4 @@
-"""Stock aging, products sold together, forecasts and quarantined products on small tables made for the test."""
+"""Stock aging, products sold together and quarantined products on small tables made for the test."""
 
 import datetime as dt
 from decimal import Decimal as D
@@ -47,12 +47,6 @@ def test_products_sold_together(wh):
     assert {(r.product_a, r.product_b) for r in insights.products_sold_together(wh, 1).collect()} == {(1, 2), (1, 3)}
 
 
-def test_demand_forecast_is_the_mean_of_twelve_months(wh):
-    got = {(r.product_id, r.month): r.forecast_units for r in insights.demand_forecast(wh, DAY.date()).collect()}
-    months = [dt.date(2024, m, 1) for m in (4, 5, 6)]
-    assert got == {(p, m): pytest.approx(units / 12) for p, units in ((1, 6), (2, 6), (3, 2)) for m in months}
-
-
 def test_a_product_of_an_unknown_family_is_quarantined(wh):
     assert [(r.id_admin, r.reason) for r in wh.product_quarantine.collect()] == [(9, "unknown_family")]
 
