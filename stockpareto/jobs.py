@@ -373,7 +373,7 @@ def catalog_upload(spark: SparkSession, data_dir: str, upload_path: str | None =
                    store_root: str | None = None) -> DataFrame:
     """Validate and clean an uploaded mapping file, replace the stored mapping, return it.
 
-    The upload defaults to the folder's ``catalog_codes`` table; CSV, JSON and
+    The upload defaults to the folder's ``catalog_codes`` table; Excel workbooks, CSV, JSON and
     Parquet files are accepted.  A bad file raises ``CatalogFileError`` and the
     stored mapping is left as it was.
     """
