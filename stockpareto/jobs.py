@@ -21,7 +21,7 @@ from stockpareto.operators.merge import SnapshotTable, upsert_into
 from stockpareto.operators.versions import versions_up_to
 from stockpareto.plans import analysis_abc as analysis
 from stockpareto.plans import catalog as cat
-from stockpareto.plans import facts, forecast, insights, pipeline, reports, sync
+from stockpareto.plans import changed_years, facts, forecast, insights, pipeline, reports, sync
 from stockpareto.plans import product_abc as pabc
 from stockpareto.plans.warehouse import Warehouse
 from stockpareto.session import materialize, scratch_path
@@ -115,7 +115,7 @@ def product_abc_incremental(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     if table.read() is None:
         table.write(_company_scope(pabc.stamped(pabc.product_abc(_warehouse_as_extracted(spark, data_dir, prev_as_of)), prev_as_of)))
     stored = table.read().where(F.col("scope") == F.col("enterprise"))
-    written = materialize(pabc.rows_to_write_products(product_abc(spark, data_dir), stored, as_of, PRODUCT_YEAR), "product_rows_written")
+    written = materialize(changed_years.due_product_rows(warehouse(spark, data_dir), stored, as_of), "product_rows_written")
     _upsert_results(table, _company_scope(written), PRODUCT_YEAR)
     return written
 
@@ -140,6 +140,12 @@ def nightly_results_table(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     return products.read().select("scope", *PRODUCT_YEAR, *pabc.RESULT_COLUMNS, "last_update")
 
 
+def nightly_class_changes(spark: SparkSession, data_dir: str, prev_as_of=DEFAULT_PREV_AS_OF) -> DataFrame:
+    """Products whose sales or profit class changed since an earlier night, and whether their own sales did."""
+    prev = _as_ts(prev_as_of)
+    return changed_years.nightly_class_changes(_warehouse_as_extracted(spark, data_dir, prev), warehouse(spark, data_dir), prev)
+
+
 def abc_class_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year change of each product's sales and profit class."""
     return pabc.class_migration(product_abc(spark, data_dir))
