@@ -21,7 +21,7 @@ from stockpareto.operators.merge import SnapshotTable, upsert_into
 from stockpareto.operators.versions import versions_up_to
 from stockpareto.plans import analysis_abc as analysis
 from stockpareto.plans import catalog as cat
-from stockpareto.plans import changed_years, facts, forecast, insights, pipeline, reports, sync
+from stockpareto.plans import changed_years, facts, forecast, insights, pipeline, purchasing, reports, sync
 from stockpareto.plans import product_abc as pabc
 from stockpareto.plans.warehouse import Warehouse
 from stockpareto.session import materialize, scratch_path
@@ -665,6 +665,26 @@ def demand_forecast(spark: SparkSession, data_dir: str, as_of: str | dt.date = "
     return forecast.demand_forecast(warehouse(spark, data_dir), as_date(as_of))
 
 
+def reorder_plan(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cover_days: int = 30) -> DataFrame:
+    """What to buy now, as the stock will not last the coming days at its recent pace."""
+    return purchasing.reorder_plan(warehouse(spark, data_dir), product_abc(spark, data_dir), _as_ts(as_of), cover_days)
+
+
+def stock_layers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Age and cost of the stock on hand, by the receipts it comes from."""
+    return purchasing.stock_layers(warehouse(spark, data_dir), _as_ts(as_of))
+
+
+def open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders not yet fully delivered, per product."""
+    return purchasing.open_orders(warehouse(spark, data_dir))
+
+
+def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each product's profit changed from one year to the next: units, price or cost."""
+    return purchasing.profit_bridge(warehouse(spark, data_dir))
+
+
 def latest_extraction(src: SourceTables) -> dt.datetime:
     """The time of the newest extraction batch."""
     times = [getattr(src, t).agg(F.max("extracted_at")).first()[0] for t in pipeline.LOG_TABLE]

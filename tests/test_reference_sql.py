@@ -64,6 +64,10 @@ KEYS = {
     "product_abc_incremental": ["enterprise", "product_id", "year"],
     "analysis_abc_incremental": [*GROUP, "year"],
     "validate_report_range": [],
+    "open_orders": ["enterprise", "order_id", "product_id"],
+    "profit_bridge": ["enterprise", "product_id", "year"],
+    "reorder_plan": ["enterprise", "product_id"],
+    "stock_layers": ["enterprise", "line_id"],
 }
 
 
