@@ -21,7 +21,7 @@ from stockpareto.operators.merge import SnapshotTable, upsert_into
 from stockpareto.operators.versions import versions_up_to
 from stockpareto.plans import analysis_abc as analysis
 from stockpareto.plans import catalog as cat
-from stockpareto.plans import changed_years, facts, forecast, insights, pipeline, purchasing, reports, sync
+from stockpareto.plans import changed_years, facts, forecast, insights, pipeline, purchasing, reports, restatement, sync
 from stockpareto.plans import product_abc as pabc
 from stockpareto.plans.warehouse import Warehouse
 from stockpareto.session import materialize, scratch_path
@@ -685,6 +685,11 @@ def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchasing.profit_bridge(warehouse(spark, data_dir))
 
 
+def restated_sales(spark: SparkSession, data_dir: str, close_days: int = 5) -> DataFrame:
+    """How much each month's sales changed after they were reported."""
+    return restatement.restated_sales(SourceTables(spark, data_dir), close_days)
+
+
 def latest_extraction(src: SourceTables) -> dt.datetime:
     """The time of the newest extraction batch."""
     times = [getattr(src, t).agg(F.max("extracted_at")).first()[0] for t in pipeline.LOG_TABLE]

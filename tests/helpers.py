@@ -65,6 +65,9 @@ def _norm(v):
         return None
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        # pandas has no dates, only times.
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict) and set(v) == {"key", "value"}:

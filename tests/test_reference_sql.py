@@ -66,6 +66,7 @@ KEYS = {
     "validate_report_range": [],
     "open_orders": ["enterprise", "order_id", "product_id"],
     "profit_bridge": ["enterprise", "product_id", "year"],
+    "restated_sales": ["enterprise", "month"],
     "reorder_plan": ["enterprise", "product_id"],
     "stock_layers": ["enterprise", "line_id"],
 }
