@@ -325,6 +325,10 @@ class StoredWarehouse(Warehouse):
             "enterprise", F.col("id_admin").alias("poliza_ptr_id"), "movement_date", F.col("movement_type").alias("tipo_movimiento"),
             F.col("canceled").alias("cancelado"))
 
+    @property
+    def monthly_sales(self) -> None:
+        return None
+
     @cached_property
     def lines_current(self) -> DataFrame:
         return self.store.stored("movements_detail").select(

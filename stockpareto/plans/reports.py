@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,10 +87,9 @@ def product_names(wh: Warehouse, links: DataFrame) -> DataFrame:
 
 # -- range totals -----------------------------------------------------------------
 
-def range_sale_lines(wh: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
-    """Current sale lines dated from start 00:00 up to, not including, the day after end."""
-    lo = dt.datetime(start.year, start.month, start.day)
-    hi = dt.datetime(end.year, end.month, end.day) + dt.timedelta(days=1)
+def range_sale_lines(wh: Warehouse, start: dt.date, until: dt.date) -> DataFrame:
+    """Current sale lines dated from start 00:00 up to, not including, ``until`` 00:00."""
+    lo, hi = (dt.datetime(day.year, day.month, day.day) for day in (start, until))
     lines = wh.lines_current.where((F.col("fecha") >= ntz(lo)) & (F.col("fecha") < ntz(hi)))
     h = wh.headers.select("enterprise", F.col("poliza_ptr_id").alias("movimiento_id"),
                           F.col("tipo_movimiento").alias("h_type"), F.col("cancelado").alias("h_canceled"))
@@ -97,19 +97,37 @@ def range_sale_lines(wh: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
                  .where(is_sale(F.col("h_type"), F.col("h_canceled"))))
 
 
+def _range_sums(amount: str | Column, profit: Column, units: str | Column) -> list[Column]:
+    return [F.sum(amount).cast(SUM5).alias("total_amount"), F.sum(profit).cast("decimal(38,10)").alias("profit"),
+            F.sum(units).cast(SUM5).alias("units_sold")]
+
+
 def product_range_totals(wh: Warehouse, start: dt.date, end: dt.date | None) -> DataFrame:
-    """Per (enterprise, product_id): sale amount, profit and units in the range."""
-    if end is None or end < start:
-        return wh.product.select("enterprise", F.col("id_admin").alias("product_id")).where(F.lit(False)) \
-                 .withColumn("total_amount", _zero()).withColumn("profit", _zero()).withColumn("units_sold", _zero())
-    pk = wh.product.select("enterprise", F.col("id_admin").alias("producto_id"))
-    return (range_sale_lines(wh, start, end)
-            .groupBy("enterprise", "producto_id")
-            .agg(F.sum("importe").alias("total_amount"),
-                 F.sum(line_profit(F.col("importe"), F.col("costo_venta"), F.col("cantidad"))).alias("profit"),
-                 F.sum("cantidad").alias("units_sold"))
-            .join(pk, ["enterprise", "producto_id"], "inner")
-            .withColumnRenamed("producto_id", "product_id"))
+    """Per (enterprise, product_id): sale amount, profit and units in the range.
+
+    Whole months come from the monthly sums where the warehouse has them; lines are read only
+    for the days before and after.
+    """
+    until = start if end is None or end < start else end + dt.timedelta(days=1)
+    # The first month begun within the range, and the one in which it ends.
+    first, last = ((day.year * 12 + day.month - 1) for day in (start - dt.timedelta(days=1), until))
+    first += 1
+    spans, parts = [(start, until)], []
+    if wh.monthly_sales is not None and first < last:
+        spans = [(start, dt.date(first // 12, first % 12 + 1, 1)), (dt.date(last // 12, last % 12 + 1, 1), until)]
+        number = F.col("year") * 12 + F.col("month") - 1
+        parts.append(wh.monthly_sales.where((number >= first) & (number < last)).groupBy("enterprise", "product_id")
+                     .agg(*_range_sums("sale_amount", F.col("sale_profit"), "sale_qty")))
+    pk = wh.product.select("enterprise", F.col("id_admin").alias("product_id"))
+    for since, before in spans:
+        if since < before or not parts:
+            profit = line_profit(F.col("importe"), F.col("costo_venta"), F.col("cantidad"))
+            parts.append(range_sale_lines(wh, since, before).groupBy("enterprise", F.col("producto_id").alias("product_id"))
+                         .agg(*_range_sums("importe", profit, "cantidad")).join(pk, ["enterprise", "product_id"]))
+    if len(parts) == 1:
+        return parts[0]
+    return reduce(DataFrame.unionByName, parts).groupBy("enterprise", "product_id").agg(
+        *_range_sums("total_amount", F.col("profit"), "units_sold"))
 
 
 def group_range_totals(members: DataFrame, groups: DataFrame, wh: Warehouse,

@@ -279,6 +279,11 @@ class Warehouse:
             _facts.month_facts(_facts.lines_with_headers(self.lines_current, self.headers)),
             self.product))
 
+    @property
+    def monthly_sales(self) -> DataFrame | None:
+        """Facts of the months in which a known product was sold; None where only lines are kept."""
+        return self.facts.where(F.col("product_id").isNotNull() & (F.col("sale_lines") > 0))
+
     @cached_property
     def header_years(self) -> DataFrame:
         return _facts.header_years(self.headers)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
 from stockpareto import jobs
 from stockpareto.plans import product_abc as pabc
@@ -103,3 +104,15 @@ def test_reports_of_a_night_come_from_what_it_stored(spark, data_root, tmp_path)
     assert sorted(map(tuple, served.drop("last_update").collect()), key=lambda r: r[14]) == sorted(map(tuple, want.collect()), key=lambda r: r[14])
     second = jobs.product_abc_report(spark, folder, "2022-01-01", "2024-06-30", page=2, night=str(tmp_path))
     assert [r.position for r in second.collect()] == list(range(11, 21))
+
+
+def test_range_totals_equal_the_sums_of_the_lines(spark, sf001):
+    wh = jobs.warehouse(spark, sf001)
+    known = wh.product.select("enterprise", F.col("id_admin").alias("producto_id"))
+    for start, end in (("2023-11-15", "2024-03-10"), ("2024-02-01", "2024-02-10"), ("2024-01-31", "2024-02-29"), ("2024-02-03", "2024-02-20"),
+                       ("2023-12-01", "2023-12-31"), ("2024-03-05", "2024-03-05"), ("2024-03-05", "2024-03-01")):
+        start, end = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+        plain = reports.range_sale_lines(wh, start, end + dt.timedelta(days=1)).join(known, ["enterprise", "producto_id"]).groupBy(
+            "enterprise", "producto_id").agg(F.sum("importe"), F.sum("cantidad"))
+        got = reports.product_range_totals(wh, start, end).select("enterprise", "product_id", "total_amount", "units_sold")
+        assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, plain.collect()))), (start, end)
