@@ -197,7 +197,7 @@ def near_links(distinct: DataFrame, radius: int = 4) -> DataFrame:
     parts = F.ceil(F.col("n") / CELL).cast("int")
     shared = keyed.groupBy("choice", "value").agg(F.count("*").alias("n")).filter("n > 1")
     own = F.pmod(F.xxhash64("fp"), parts).cast("int")
-    cells = (keyed.join(shared, ["choice", "value"])
+    cells = (keyed.join(shared.hint("merge"), ["choice", "value"])
              .select("choice", "value", "fp", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
              .select("choice", "value", (F.least("own", "other") * F.lit(1 << 16) + F.greatest("own", "other"))
                      .cast("long").alias("cell"), "fp"))
@@ -206,11 +206,14 @@ def near_links(distinct: DataFrame, radius: int = 4) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, radius: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(id, fp)`` per input row, ``(fp, group)`` per fingerprint, and ``(group, component)`` with the smallest id of each group."""
+    """``(id, fp)`` per input row, ``(fp, group)`` per fingerprint, and ``(group, component)`` with the smallest id of each group.
+
+    All of these grow with the documents, so joins with them are merge joins: a broadcast would pass through the driver.
+    """
     marked = materialize(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     distinct = materialize(marked.groupBy("fp").agg(F.min("id").alias("least")), "fingerprint-groups")
     groups = connected_components(near_links(distinct.select("fp"), radius))
-    named = (distinct.join(groups, distinct["fp"] == groups["node"], "left")
+    named = (distinct.join(groups.hint("merge"), distinct["fp"] == groups["node"], "left")
              .select("fp", "least", F.coalesce("component", "fp").alias("group")))
     return marked, named.select("fp", "group"), named.groupBy("group").agg(F.min("least").alias("component"))
 
@@ -224,7 +227,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     names one, so a component known by null ids only is null.
     """
     marked, named, joined = _grouped(docs, id_col, text_col, shingle, radius)
-    return marked.join(named.join(joined, "group").select("fp", "component"), "fp").select("id", "fp", "component")
+    found = named.join(joined.hint("merge"), "group").select("fp", "component")
+    return marked.join(found.hint("merge"), "fp").select("id", "fp", "component")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
