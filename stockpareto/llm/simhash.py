@@ -244,6 +244,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     key = F.struct(name.isNull().alias("unnamed"), name.alias("id"), F.xxhash64(text).alias("words"), content.alias("content"))
     _, _, kept = _grouped(docs.select(key.alias("key"), text.alias("text")), "key", "text", shingle, radius)
     rows = (docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-            .join(kept.select(F.col("component").alias("key")), "key", "left_semi"))
+            .join(kept.select(F.col("component").alias("key")).hint("merge"), "key", "left_semi"))
     same = Window.partitionBy("key").orderBy("key")
     return rows.withColumn("number", F.row_number().over(same)).filter("number = 1").select("row.*")

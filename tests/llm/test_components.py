@@ -19,3 +19,4 @@ def test_no_table_that_grows_is_broadcast(spark):
     assert "Broadcast" not in _plan(components._small_star(components._large_star(links)))
     docs = spark.createDataFrame([(k, f"made up words of text {k % 3}") for k in range(9)], "doc_id long, text string")
     assert "Broadcast" not in _plan(simhash.near_duplicates(docs))
+    assert "Broadcast" not in _plan(simhash.drop_near_duplicates(docs))
