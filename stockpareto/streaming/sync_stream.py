@@ -4,8 +4,8 @@ Change files (Parquet, the landing schema of ``movimiento`` and
 ``movimientodetalle``) arrive in two folders.  One streaming query reads both, and
 ``foreachBatch`` upserts each micro-batch: headers first, then lines.  The newest
 version of a key (greatest ``extracted_at``) stays, so the batch split, exact
-repeats and late rows do not change the result.  A batch reads and rewrites only the
-ranges of ids that its rows touch.
+repeats and late rows do not change the result.  A batch writes its own rows; stored
+batches are merged now and then, so the work of a batch does not grow with the table.
 
 Every stored table is versioned by batch.  A batch replayed after a crash starts
 from the tables as they were before it and writes them again, so restarts neither
@@ -19,7 +19,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpareto.operators.merge import SnapshotTable, merge_versions
+from stockpareto.operators.merge import SnapshotTable, add_batch
+from stockpareto.operators.versions import latest_versions
 from stockpareto.plans.warehouse import Warehouse
 from stockpareto.sources.erp import SCHEMAS, VERSION_KEYS, SourceTables
 
@@ -72,16 +73,15 @@ class SyncStream:
     def state(self, table: str, below: int | None = None) -> DataFrame:
         """Current rows of a streamed table, or those before a version."""
         rows = self.tables[table].read(below=below)
-        return self.spark.createDataFrame([], SCHEMAS[table]) if rows is None else rows
+        return self.spark.createDataFrame([], SCHEMAS[table]) if rows is None else latest_versions(rows, VERSION_KEYS[table])
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
         batch = batch.persist()
         try:
             rows = {table: batch.where(F.col("table") == table).select(f"{col}.*")
                     for table, col in (("movimiento", "h"), ("movimientodetalle", "l"))}
             for table, new in rows.items():
-                merge_versions(self.tables[table], new, VERSION_KEYS[table], version)
+                add_batch(self.tables[table], new, VERSION_KEYS[table], batch_id + 1)
             self._log(rows, batch_id)
         finally:
             batch.unpersist()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockpareto import jobs
-from stockpareto.operators.merge import DamagedTableError, SnapshotTable, merge_versions
+from stockpareto.operators.merge import DamagedTableError, SnapshotTable, add_batch, merge_versions
 from stockpareto.plans import catalog as cat
 from stockpareto.plans import sync
 from stockpareto.plans.pipeline import ExtractStore, append_log, refresh_tenant
@@ -72,6 +72,19 @@ def test_the_newest_version_of_a_line_stays(spark, tmp_path):
     assert [r.cantidad for r in table.read().collect()] == [6]
 
 
+def test_a_batch_leaves_most_stored_batches_alone(spark, tmp_path):
+    table, written = SnapshotTable(spark, str(tmp_path), "t"), []
+    for batch in [*range(1, 11), 10]:
+        rows = spark.createDataFrame([("e", 0, batch), ("e", batch, batch)], "enterprise string, id long, extracted_at long")
+        before = set(table.current_paths())
+        add_batch(table, rows, ["enterprise", "id"], batch)
+        written.append(spark.read.parquet(*(set(table.current_paths()) - before or before)).count())
+    assert written[:10] == [2] * 7 + [9] + [2] * 2
+    newest = table.read().groupBy("id").agg(F.max("extracted_at")).collect()
+    assert sorted(map(tuple, newest)) == [(0, 10), *[(k, k) for k in range(1, 11)]]
+    assert table.read(below=9).count() == 9
+
+
 def test_logged_entries_never_change(spark, tmp_path):
     log = SnapshotTable(spark, str(tmp_path), "log")
     first = [("e", "product", AS_OF, 124), ("e", "product", AS_OF, 124)]
