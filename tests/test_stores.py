@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockpareto import jobs
-from stockpareto.operators.merge import DamagedTableError, SnapshotTable, add_batch, merge_versions
+from stockpareto.operators.merge import PART_IDS, DamagedTableError, SnapshotTable, add_batch, merge_versions, upsert_by_id
 from stockpareto.plans import catalog as cat
 from stockpareto.plans import sync
 from stockpareto.plans.pipeline import ExtractStore, append_log, refresh_tenant
@@ -72,6 +72,21 @@ def test_the_newest_version_of_a_line_stays(spark, tmp_path):
     assert [r.cantidad for r in table.read().collect()] == [6]
 
 
+def test_a_merge_writes_one_file_for_each_range_of_ids(spark, tmp_path):
+    rows = spark.range(0, 6 * PART_IDS, PART_IDS // 50).select(F.lit("e").alias("enterprise"), "id", F.lit(1).alias("extracted_at")).repartition(4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for name, put in (("versions", merge_versions), ("upserts", upsert_by_id)):
+            table = SnapshotTable(spark, str(tmp_path), name)
+            for extracted_at in (1, 2):
+                put(table, rows.withColumn("extracted_at", F.lit(extracted_at)), ["enterprise", "id"])
+                assert {r.extracted_at for r in table.read().collect()} == {extracted_at}
+                assert table.read().count() == rows.count()
+                assert len(table.read().inputFiles()) == len(table.part_paths()) == 6
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_a_batch_leaves_most_stored_batches_alone(spark, tmp_path):
     table, written = SnapshotTable(spark, str(tmp_path), "t"), []
     for batch in [*range(1, 11), 10]:
