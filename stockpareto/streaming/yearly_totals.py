@@ -5,14 +5,16 @@ Spark's state store, so a batch reads no stored line or header:
 
 1. *Line changes* remembers the newest version of every line.  When a newer one
    arrives, it writes down what the old version counted, taken back, and what the
-   new one counts, each under its document and year.
+   new one counts, summed by document and year.
 2. *Totals* remembers for every document whether it is an uncanceled sale and the
    sums of its lines per year.  What a batch changes in them is added to the totals.
 
 Versions are told apart by ``extracted_at``: the greatest stays, whatever the batch
 split, and repeats change nothing.  There is no watermark, as a correction may come at
-any time; the state holds one small entry per line and per document.  A batch
-repeated after a crash starts from the state and the totals before it.
+any time.  A batch repeated after a crash starts from the state and the totals before it.
+
+Ids count up, so neighbours change together.  Each entry of the state holds a block of
+them, which a task brings up to date as a whole instead of line by line.
 
 A header counts once its ledger entry exists.  Entries are not streamed: each batch
 of headers looks its own up in the table as it stands then.
@@ -21,10 +23,11 @@ of headers looks its own up in the table as it stands then.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import Context, Decimal
+from decimal import Context, localcontext
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -40,48 +43,76 @@ from stockpareto.streaming.sync_stream import change_stream
 EXACT = "decimal(38,10)"
 MEASURES = {"sale_lines": "long", "amounts": "long", "amount": EXACT, "profits": "long", "profit": EXACT}
 SUMS = ", ".join(f"{name} {kind}" for name, kind in MEASURES.items())
-ZERO = (0, 0, Decimal(0), 0, Decimal(0))
+NAMES = list(MEASURES)
+# Python's own decimals would round to 28 digits.
 _DIGITS = Context(prec=38)
 
+#: Ids that share an entry of the state store.
+BLOCK_IDS = 1 << 12
+
+_SUMS = [(name, pa.int64() if kind == "long" else pa.decimal128(38, 10)) for name, kind in MEASURES.items()]
+_LINES = pa.schema([("id", pa.int64()), ("read_at", pa.int64()), ("document", pa.string()), ("year", pa.int32()), *_SUMS])
+_HEADERS = pa.schema([("document", pa.string()), ("read_at", pa.int64()), ("sale", pa.bool_())])
+_YEARS = pa.schema([("document", pa.string()), ("year", pa.int32()), *_SUMS])
+
+
+def _block(id_: Column) -> Column:
+    return F.shiftright(id_.cast("long"), BLOCK_IDS.bit_length() - 1)
+
+
+def _packed(rows: pd.DataFrame, schema: pa.Schema) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(pa.Table.from_pandas(rows, schema, preserve_index=False))
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes | None, schema: pa.Schema) -> pd.DataFrame:
+    return (schema.empty_table() if data is None else pa.ipc.open_stream(data).read_all()).to_pandas()
+
+
+def _newest(stored: pd.DataFrame, read: pd.DataFrame, key: str) -> pd.DataFrame:
+    """The newest version of each key; ``read`` tells the rows that are not the stored ones."""
+    both = pd.concat([read[stored.columns].assign(read=True), stored.assign(read=False)], ignore_index=True)
+    return both.sort_values("read_at", kind="stable").drop_duplicates(key, keep="last")
+
+
+def _summed(added: pd.DataFrame, taken: pd.DataFrame, by: list[str]) -> pd.DataFrame:
+    """Sums of the added rows less the taken ones, without those that are all zero."""
+    rows = pd.concat([added[[*by, *NAMES]], taken[by].join(-taken[NAMES])], ignore_index=True)
+    sums = rows.groupby(by, as_index=False)[NAMES].sum()
+    return sums[(sums[NAMES] != 0).any(axis=1)]
+
+
+def line_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What newer versions of a block's lines change: the old ones' measures taken back, the new ones' added."""
+    with localcontext(_DIGITS):
+        old = _unpacked(state.get[0] if state.exists else None, _LINES)
+        lines = _newest(old, pd.concat(list(batches)), "id")
+        new = lines[lines["read"]]
+        if new.empty:
+            return
+        state.update((_packed(lines, _LINES),))
+        replaced = old[old["id"].isin(new["id"])]
+        changes = _summed(new[new["document"].notna()], replaced[replaced["document"].notna()], ["document", "year"])
+    if len(changes):
+        yield changes.assign(enterprise=key[0])[["enterprise", "document", "year", *NAMES]]
+
 
-def _plus(a: tuple, b: tuple, sign: int = 1) -> tuple:
-    """Measures a + b, or a - b; Python's own decimals would round to 28 digits."""
-    return tuple(_DIGITS.add(x, _DIGITS.multiply(sign, y)) if isinstance(x, Decimal) else int(x + sign * y) for x, y in zip(a, b))
-
-
-def newest_line(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a newer version of a line changes: the old one's measures taken back, the new one's added."""
-    old = new = state.get if state.exists else None
-    for batch in batches:
-        row = batch.loc[batch["read_at"].idxmax()]
-        if new is None or row["read_at"] > new[0]:
-            new = (int(row["read_at"]), row["document"], int(row["year"]), *_plus(ZERO, tuple(row[m] for m in MEASURES)))
-    if new is old:
-        return
-    state.update(new)
-    changes = [(key[0], version[1], version[2], *_plus(ZERO, version[3:], sign))
-               for version, sign in ((old, -1), (new, 1)) if version is not None and version[1] is not None]
-    if changes and not (len(changes) == 2 and old[1:] == new[1:]):
-        yield pd.DataFrame(changes, columns=["enterprise", "document", "year", *MEASURES])
-
-
-def document_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a document's new header and line changes alter in its company's yearly sales."""
-    read_at, sale, years = state.get if state.exists else (-1, False, [])
-    lines = {year: tuple(sums) for year, *sums in years}
-    before = dict(lines) if sale else {}
-    for batch in batches:
-        for row in batch[["read_at", "sale", "year", *MEASURES]].itertuples(index=False, name=None):
-            if row[0] < 0:
-                lines[row[2]] = _plus(lines.get(row[2], ZERO), row[3:])
-            elif row[0] > read_at:
-                read_at, sale = int(row[0]), bool(row[1])
-    lines = {int(year): sums for year, sums in lines.items() if sums != ZERO}
-    state.update((read_at, sale, [(year, *sums) for year, sums in lines.items()]))
-    after = lines if sale else {}
-    changes = [(key[0], year, *_plus(after.get(year, ZERO), before.get(year, ZERO), -1)) for year in {**before, **after}]
-    if changes := [c for c in changes if c[2:] != ZERO]:
-        yield pd.DataFrame(changes, columns=["scope", "year", *MEASURES])
+def sales_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What new headers and line changes of a block's documents alter in their company's yearly sales."""
+    with localcontext(_DIGITS):
+        rows = pd.concat(list(batches))
+        packed = state.get if state.exists else (None, None)
+        old_headers, old_years = _unpacked(packed[0], _HEADERS), _unpacked(packed[1], _YEARS)
+        headers = _newest(old_headers, rows[rows["read_at"] >= 0], "document")
+        years = _summed(pd.concat([old_years, rows.loc[rows["read_at"] < 0, old_years.columns]]), old_years[:0], ["document", "year"])
+        state.update((_packed(headers, _HEADERS), _packed(years, _YEARS)))
+        before, after = (sums[sums["document"].isin(heads.loc[heads["sale"].astype(bool), "document"])]
+                         for sums, heads in ((old_years, old_headers), (years, headers)))
+        changes = _summed(after, before, ["year"])
+    if len(changes):
+        yield changes.assign(scope=key[0])[["scope", "year", *NAMES]]
 
 
 class YearlyTotalsStream:
@@ -133,14 +164,12 @@ class YearlyTotalsStream:
 
     def run_available(self) -> None:
         """Take in every change file present now, then stop."""
-        line_changes = self._line_versions().groupBy("enterprise", "id").applyInPandasWithState(
-            newest_line, f"enterprise string, document string, year int, {SUMS}", f"read_at long, document string, year int, {SUMS}",
-            "append", GroupStateTimeout.NoTimeout)
-        (line_changes.writeStream.format("parquet").option("path", f"{self.root}/line_changes")
+        lines = self._line_versions().withColumn("block", _block(F.col("id"))).groupBy("enterprise", "block").applyInPandasWithState(
+            line_changes, f"enterprise string, document string, year int, {SUMS}", "lines binary", "append", GroupStateTimeout.NoTimeout)
+        (lines.writeStream.format("parquet").option("path", f"{self.root}/line_changes")
          .option("checkpointLocation", f"{self.root}/_checkpoint/lines").trigger(availableNow=True).start().awaitTermination())
-        changes = self._document_changes().groupBy("enterprise", "document").applyInPandasWithState(
-            document_totals, f"scope string, year int, {SUMS}", f"read_at long, sale boolean, years array<struct<year int, {SUMS}>>",
-            "append", GroupStateTimeout.NoTimeout)
+        changes = self._document_changes().withColumn("block", _block(F.col("document"))).groupBy("enterprise", "block").applyInPandasWithState(
+            sales_changes, f"scope string, year int, {SUMS}", "headers binary, years binary", "append", GroupStateTimeout.NoTimeout)
         (changes.writeStream.foreachBatch(self.add_changes)
          .option("checkpointLocation", f"{self.root}/_checkpoint/totals").trigger(availableNow=True).start().awaitTermination())
 

@@ -42,3 +42,13 @@ def test_totals_equal_a_full_load_after_every_batch(spark, tmp_path):
         full = Warehouse(src.override(**{table: spark.createDataFrame(rows, SCHEMAS[table]) for table, rows in
                                          zip(("movimiento", "movimientodetalle"), read)}))
         assert sorted(map(tuple, stream.totals().collect())) == sorted(map(tuple, pabc.yearly_totals(full).collect()))
+
+
+def test_neighbouring_lines_and_documents_share_one_entry_of_the_state(spark, tmp_path):
+    src = sources(spark, tenants=[(ENT, "Acme")], poliza=[(ENT, h, dt.datetime(2023, 1, 1)) for h in range(8)])
+    folders = [f"{tmp_path}/{name}" for name in ("movimiento", "movimientodetalle")]
+    for folder, rows, table in zip(folders, _versions(random.Random(7), 0), ("movimiento", "movimientodetalle")):
+        spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.parquet(folder)
+    YearlyTotalsStream(spark, *folders, f"{tmp_path}/state", src).run_available()
+    for stream in ("lines", "totals"):
+        assert spark.read.format("statestore").load(f"{tmp_path}/state/_checkpoint/{stream}").count() == 1
