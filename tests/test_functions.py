@@ -128,3 +128,14 @@ def test_skew_split_join_equals_a_plain_join_with_a_hot_key(spark, how):
     got = skew_split_join(df, lookup, ["e", "k"], how=how, hot_fraction=0.1)
     exp = df.join(lookup, ["e", "k"], how)
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_newest_versions_sort_rows_only_after_the_shuffle(spark):
+    from stockpareto.operators.versions import latest_versions
+    rows = spark.createDataFrame([("e", 1, 1, "old"), ("e", 1, 3, "new"), ("e", 1, 3, "new"), ("e", 1, 2, None), ("e", None, 1, "x"), ("f", 1, 1, None)],
+                                 "e string, k long, extracted_at long, v string")
+    newest = latest_versions(rows, ["e", "k"])
+    assert sorted(map(str, newest.collect())) == sorted(map(str, [r for i, r in enumerate(rows.collect()) if i in (1, 4, 5)]))
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
