@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from stockpareto.operators import merge
 from stockpareto.operators.keys import assign_ids
 from stockpareto.operators.merge import SnapshotTable
+from stockpareto.plans import pipeline
 from stockpareto.plans.pipeline import ExtractStore, refresh_tenant
 from stockpareto.plans.sync import load_reconciliation
 from stockpareto.plans.warehouse import Warehouse
+from stockpareto.session import materialize
 
 DAY = dt.datetime(2024, 3, 1)
 
@@ -66,3 +68,13 @@ def test_keys_keep_their_ids_and_new_ones_follow(spark, tmp_path):
     assert first.exceptAll(second).count() == 0
     assert sorted(r.id for r in second.exceptAll(first).collect()) == list(range(51, 81))
     assert _diff(assign_ids(table, keys(3, "b"), "scope", DAY), second) == 0
+
+
+def test_loaded_lines_are_stored_once(spark, tmp_path, monkeypatch):
+    src = sources(spark, tenants=[(ENT, "Acme")], poliza=[(ENT, 1, dt.datetime(2024, 1, 1))], movimiento=[header(1, 2, False, True)],
+                  movimientodetalle=[line(n, 1, None, dt.datetime(2024, 1, 1), 1, 2, 1) for n in (1, 2)])
+    stored = []
+    monkeypatch.setattr(pipeline, "materialize", lambda rows, name="stage", **_: stored.append(name) or materialize(rows, name))
+    store = ExtractStore(spark, str(tmp_path))
+    refresh_tenant(spark, src, store, ENT, True, dt.datetime(2030, 1, 1))
+    assert store.stored("movements_detail").count() == 2 and "movements_detail" not in stored
