@@ -10,10 +10,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpareto.functions.expressions import ntz
+from stockpareto.operators.joins import spread
 from stockpareto.plans import product_abc as pabc
 from stockpareto.plans.warehouse import Warehouse
 from stockpareto.session import materialize
@@ -21,18 +22,22 @@ from stockpareto.sources.erp import VERSION_KEYS
 
 COMPANY_YEAR = ["enterprise", "year"]
 PRODUCT_YEAR = ["enterprise", "product_id", "year"]
+#: What a ranking reads of a line.
+LINE_VALUES = ["movimiento_id", "producto_id", "fecha", "cantidad", "importe", "costo_venta"]
 
 
 class YearsOnly(Warehouse):
     """A warehouse's products with only the lines and document years of the given companies and years.
 
     ``years`` has one row per company and calendar year at most, so it is broadcast.
+    ``lines`` are the warehouse's current lines where they are already at hand.
     """
 
-    def __init__(self, whole: Warehouse, years: DataFrame):
+    def __init__(self, whole: Warehouse, years: DataFrame, lines: DataFrame | None = None):
         super().__init__(whole.src)
         self.whole = whole
         self.years = years
+        self.lines_at_hand = lines
 
     @property
     def product(self) -> DataFrame:
@@ -47,7 +52,8 @@ class YearsOnly(Warehouse):
         # The span of years is given as constants too, which lets the scan skip files.
         first, last = self.years.agg(F.min("year"), F.max("year")).first()
         span = F.lit(False) if first is None else ((F.col("fecha") >= ntz(dt.datetime(first, 1, 1))) & (F.col("fecha") < ntz(dt.datetime(last + 1, 1, 1))))
-        lines = self.whole.lines_current.where(span).withColumn("year", F.year("fecha"))
+        lines = self.whole.lines_current if self.lines_at_hand is None else self.lines_at_hand
+        lines = lines.where(span).withColumn("year", F.year("fecha"))
         return lines.join(F.broadcast(self.years), COMPANY_YEAR, "left_semi").drop("year")
 
     @cached_property
@@ -65,14 +71,33 @@ def _changed(log: DataFrame, table: str, content: list[str], since: dt.datetime)
             .where(~F.col("old").eqNullSafe(F.col("new"))))
 
 
-def changed_years(before: Warehouse, now: Warehouse, since: dt.datetime) -> DataFrame:
-    """(enterprise, year) whose company ranking can differ between the extracts up to ``since`` and all of them."""
-    lines = _changed(now.src.movimientodetalle, "movimientodetalle",
-                     ["movimiento_id", "producto_id", "fecha", "cantidad", "importe", "costo_venta"], since)
+def line_states(log: DataFrame, since: dt.datetime) -> DataFrame:
+    """The lines as they stood at ``since`` (``is_old``) and as they stand now (``is_new``), in one pass over the log.
+
+    A line that was not read again since then is one row with both flags.
+    """
+    keys, read, newer = VERSION_KEYS["movimientodetalle"], F.col("extracted_at"), F.col("_newer")
+    rows = spread(log.select(*keys, *LINE_VALUES, "extracted_at"), keys, log.count())
+    return (rows.withColumn("_newer", F.lag(read).over(Window.partitionBy(*keys).orderBy(read.desc())))
+            .select(*keys, *LINE_VALUES, newer.isNull().alias("is_new"),
+                    ((read <= ntz(since)) & F.coalesce(newer > ntz(since), F.lit(True))).alias("is_old"))
+            .where("is_old OR is_new"))
+
+
+def changed_years(before: Warehouse, now: Warehouse, since: dt.datetime, states: DataFrame | None = None) -> DataFrame:
+    """(enterprise, year) whose company ranking can differ between the extracts up to ``since`` and all of them.
+
+    ``states`` are the ``line_states`` of the log, where they are already stored.
+    """
+    states = materialize(line_states(now.src.movimientodetalle, since), "line-states") if states is None else states
+    value = F.struct(*LINE_VALUES)
+    lines = (states.where("is_old != is_new").groupBy(*VERSION_KEYS["movimientodetalle"])
+             .agg(*[F.max_by(value, F.when(F.col(f"is_{side}"), 1)).alias(side) for side in ("old", "new")])
+             .where(~F.col("old").eqNullSafe(F.col("new"))))
     heads = materialize(_changed(now.src.movimiento, "movimiento", ["tipo_movimiento", "cancelado"], since)
                         .select("enterprise", "poliza_ptr_id"), "changed-headers")
     dated = now.headers.join(heads, ["enterprise", "poliza_ptr_id"], "left_semi").select("enterprise", F.year("movement_date").alias("year"))
-    held = now.lines_current.join(heads.withColumnRenamed("poliza_ptr_id", "movimiento_id"), ["enterprise", "movimiento_id"], "left_semi")
+    held = states.where("is_new").join(heads.withColumnRenamed("poliza_ptr_id", "movimiento_id"), ["enterprise", "movimiento_id"], "left_semi")
     # A product that is new or was altered can stand in every year since its creation.
     shown = ["description", "create_date"]
     old, new = (wh.product.select("enterprise", "id_admin", F.struct(*shown).alias(side)) for wh, side in ((before, "old"), (now, "new")))
@@ -90,10 +115,11 @@ def nightly_class_changes(before: Warehouse, now: Warehouse, since: dt.datetime)
 
     Only the changed years are ranked, once as they were and once as they are.
     """
-    years = changed_years(before, now, since)
+    states = materialize(line_states(now.src.movimientodetalle, since), "line-states")
+    years = changed_years(before, now, since, states)
     sides = []
     for side, wh in (("old", before), ("new", now)):
-        part = YearsOnly(wh, years)
+        part = YearsOnly(wh, years, states.where(f"is_{side}"))
         sales = pabc.product_year_sales(part).select(*PRODUCT_YEAR, F.struct("amount", "profit").alias(f"{side}_sales"))
         sides.append(pabc.product_abc(part).select(*PRODUCT_YEAR, *[F.col(c).alias(f"{side}_{c}") for c in ("sold_abc", "profit_abc")])
                      .join(sales, PRODUCT_YEAR))

@@ -47,3 +47,16 @@ def test_one_changed_line_touches_one_year(spark):
     before = Warehouse(sources(spark, **tables, movimientodetalle=[old_line, again]))
     now = Warehouse(sources(spark, **tables, movimientodetalle=[old_line, again, *newer]))
     assert [tuple(r) for r in changed_years.changed_years(before, now, read).collect()] == [(ENT, 2022)]
+
+
+def test_one_pass_gives_the_lines_of_both_nights(spark):
+    night, day = dt.datetime(2025, 1, 3), dt.timedelta(days=1)
+
+    def version(lid, amount, read):
+        return (*line(lid, 1, 1, dt.datetime(2022, 3, 1), 1, amount, 5)[:-1], read)
+
+    log = [version(1, 10, night - 2 * day), version(1, 11, night - day), version(1, 12, night + day), version(1, 13, night + 2 * day),
+           version(2, 20, night), version(2, 20, night), version(3, 30, night + day)]
+    found = changed_years.line_states(sources(spark, movimientodetalle=log).movimientodetalle, night).collect()
+    assert sorted((r.id, int(r.importe), r.is_old, r.is_new) for r in found) == [
+        (1, 11, True, False), (1, 13, False, True), (2, 20, True, True), (3, 30, False, True)]
