@@ -1,6 +1,7 @@
 """The stored warehouse tables: every kind of load writes them alike, keys keep their ids, and all source rows are accounted for."""
 
 import datetime as dt
+import os
 
 from helpers import ENT, dims, header, line, product, sources
 from pyspark.sql import functions as F
@@ -78,3 +79,28 @@ def test_loaded_lines_are_stored_once(spark, tmp_path, monkeypatch):
     store = ExtractStore(spark, str(tmp_path))
     refresh_tenant(spark, src, store, ENT, True, dt.datetime(2030, 1, 1))
     assert store.stored("movements_detail").count() == 2 and "movements_detail" not in stored
+
+
+def test_a_full_load_writes_the_rows_of_all_companies_once(spark, tmp_path, monkeypatch):
+    first, second = dt.datetime(2024, 3, 2), dt.datetime(2024, 3, 4)
+    names, stored = [ENT, "other"], []
+    lines = [_seen(line(k, k, None, DAY, k, 2, 1, ent=name), first) for k in (1, 2, 3) for name in names]
+    src = sources(spark, tenants=[(name, name.title()) for name in names], poliza=[(name, k, DAY) for k in (1, 2) for name in names],
+                  movimiento=[_seen(header(k, 2, False, True, ent=name), first) for k in (1, 2) for name in names], movimientodetalle=lines,
+                  table_update=[(ENT, "movements_detail", first, 3)])
+    monkeypatch.setattr(pipeline, "materialize", lambda rows, name="stage", **_: stored.append(name) or materialize(rows, name))
+    store = ExtractStore(spark, str(tmp_path))
+    pipeline.load_companies(spark, src, store, first, True)
+    for name in ("movements_detail", "extract_movimientodetalle", "movements", "extract_movimiento"):
+        assert len([f for f in os.listdir(tmp_path / name) if f.startswith("snapshot=")]) == 1, name
+    assert not [name for name in stored if "movimiento" in name]
+    assert _diff(store.warehouse["movements_detail"].read(), Warehouse(src).lines) == 0
+    # The log has lost a line since, and has a new version of another.
+    changed = [_seen(line(2, 1, None, DAY, 9, 2, 1), second)]
+    later = src.override(movimientodetalle=spark.createDataFrame([row for row in lines if row[:2] != (ENT, 3)] + changed, src.movimientodetalle.schema))
+    pipeline.load_companies(spark, later, store, second, True)
+    whole = Warehouse(src.override(movimientodetalle=spark.createDataFrame(lines + changed, src.movimientodetalle.schema)))
+    assert _diff(store.warehouse["movements_detail"].read(), whole.lines) == 0
+    assert _diff(store.warehouse["movements"].read(), whole.movements) == 0
+    counts = {(r.enterprise, r.table_name, r.created_at): r.affected_rows for r in store.log.read().collect()}
+    assert counts[ENT, "movements_detail", second] == 2 and counts["other", "movements_detail", second] == 3
