@@ -6,7 +6,7 @@ import os
 from helpers import ENT, dims, header, line, product, sources
 from pyspark.sql import functions as F
 
-from stockpareto.operators import merge
+from stockpareto.operators import joins, merge
 from stockpareto.operators.keys import assign_ids
 from stockpareto.operators.merge import SnapshotTable
 from stockpareto.plans import pipeline
@@ -104,3 +104,15 @@ def test_a_full_load_writes_the_rows_of_all_companies_once(spark, tmp_path, monk
     assert _diff(store.warehouse["movements"].read(), whole.movements) == 0
     counts = {(r.enterprise, r.table_name, r.created_at): r.affected_rows for r in store.log.read().collect()}
     assert counts[ENT, "movements_detail", second] == 2 and counts["other", "movements_detail", second] == 3
+
+
+def test_unknown_keys_are_left_out_whether_few_or_many(spark, monkeypatch):
+    rows = spark.createDataFrame([("e", 1), ("e", 2), ("f", 1), ("e", None), ("e", 2)], "enterprise string, head long")
+    lookup = spark.createDataFrame([("e", 2), ("f", 3)], "enterprise string, id_admin long")
+    for most, in_place in ((5, True), (0, False)):
+        monkeypatch.setattr(joins, "BROADCAST_ROWS", most)
+        known = joins.only_known(rows, lookup.withColumnRenamed("id_admin", "head"), ["enterprise", "head"])
+        assert sorted(map(tuple, known.collect())) == [("e", 2), ("e", 2)]
+        found, same_tasks = joins.without_unknown(rows, {"found": ("head", lookup)}, "enterprise")
+        assert same_tasks == in_place and {(r.enterprise, r.head, r.found) for r in found.collect()} == {
+            ("e", 1, None), ("e", 2, 2), ("f", 1, None), ("e", None, None)} and found.count() == 5
