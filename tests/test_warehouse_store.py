@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockpareto.operators import joins, merge
 from stockpareto.operators.keys import assign_ids
 from stockpareto.operators.merge import SnapshotTable
-from stockpareto.plans import pipeline
+from stockpareto.plans import pipeline, warehouse
 from stockpareto.plans.pipeline import ExtractStore, refresh_tenant
 from stockpareto.plans.sync import load_reconciliation
 from stockpareto.plans.warehouse import Warehouse
@@ -106,6 +106,18 @@ def test_a_full_load_writes_the_rows_of_all_companies_once(spark, tmp_path, monk
     assert counts[ENT, "movements_detail", second] == 2 and counts["other", "movements_detail", second] == 3
 
 
+def test_synced_extracts_are_current_without_another_pass(spark, tmp_path, monkeypatch):
+    first, second = dt.datetime(2024, 3, 2), dt.datetime(2024, 3, 4)
+    src = sources(spark, **dims(), producto=[_seen(product(1, DAY), first)], poliza=[(ENT, 1, DAY)], movimiento=[_seen(header(1, 2, False, True), first)],
+                  movimientodetalle=[_seen(line(k, 1, 1, DAY, n, 2, 1), day) for k in (1, 2) for n, day in ((3, first), (4, second))])
+    store, stored = ExtractStore(spark, str(tmp_path)), []
+    refresh_tenant(spark, src, store, ENT, True, second)
+    want = Warehouse(src).facts.collect()
+    monkeypatch.setattr(warehouse, "materialize", lambda rows, name="stage", **_: stored.append(name) or materialize(rows, name))
+    assert pipeline.SyncedWarehouse(store.sources(src)).facts.collect() == want
+    assert "lines_current" not in stored
+
+
 def test_unknown_keys_are_left_out_whether_few_or_many(spark, monkeypatch):
     rows = spark.createDataFrame([("e", 1), ("e", 2), ("f", 1), ("e", None), ("e", 2)], "enterprise string, head long")
     lookup = spark.createDataFrame([("e", 2), ("f", 3)], "enterprise string, id_admin long")
