@@ -56,6 +56,13 @@ class YearsOnly(Warehouse):
         lines = lines.where(span).withColumn("year", F.year("fecha"))
         return lines.join(F.broadcast(self.years), COMPANY_YEAR, "left_semi").drop("year")
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        """The monthly facts of the years, taken from those of the whole warehouse if it has them already."""
+        if "facts" in vars(self.whole):
+            return self.whole.facts.join(F.broadcast(self.years), COMPANY_YEAR, "left_semi")
+        return super().facts
+
     @cached_property
     def header_years(self) -> DataFrame:
         return self.whole.header_years.join(F.broadcast(self.years), COMPANY_YEAR, "left_semi")

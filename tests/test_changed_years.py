@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockpareto import jobs
-from stockpareto.plans import changed_years
+from stockpareto.plans import changed_years, warehouse
 from stockpareto.plans import product_abc as pabc
 from stockpareto.plans.warehouse import Warehouse
 
@@ -60,3 +60,15 @@ def test_one_pass_gives_the_lines_of_both_nights(spark):
     found = changed_years.line_states(sources(spark, movimientodetalle=log).movimientodetalle, night).collect()
     assert sorted((r.id, int(r.importe), r.is_old, r.is_new) for r in found) == [
         (1, 11, True, False), (1, 13, False, True), (2, 20, True, True), (3, 30, False, True)]
+
+
+def test_facts_at_hand_are_not_derived_again(spark, monkeypatch):
+    days = [dt.datetime(year, 3, 1) for year in (2022, 2023)]
+    wh = Warehouse(sources(spark, **dims(), producto=[product(1, days[0])], movimiento=[header(1, 2, False, True)], poliza=[(ENT, 1, days[0])],
+                           movimientodetalle=[line(k, 1, 1, day, k, 2, 1) for k, day in enumerate(days, 1)]))
+    years = spark.createDataFrame([(ENT, 2023)], "enterprise string, year int")
+    derived = changed_years.YearsOnly(wh, years).facts.collect()
+    assert len(derived) == 1 and wh.facts.count() == 2
+    monkeypatch.setattr(warehouse, "materialize", lambda *_, **__: pytest.fail("derived again"))
+    found = changed_years.YearsOnly(wh, years).facts
+    assert found.select(*derived[0].asDict()).collect() == derived
